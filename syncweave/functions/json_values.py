@@ -31,14 +31,34 @@ def is_scalar_string(v: Column) -> Column:
     return F.schema_of_variant(v) == "STRING"
 
 
-def value_text(v: Column) -> Column:
-    """Delivery text of a value: a string as itself, anything else as compact JSON."""
-    return F.when(is_scalar_string(v), v.cast("string")).otherwise(F.to_json(v))
+def raw_texts(text: Column) -> Column:
+    """``map<string, string>`` of each top-level value's JSON text, key order kept.
 
+    Variants store object keys sorted; this second reading keeps nested arrays
+    and objects exactly as written, in compact form.
+    """
+    return F.from_json(text, "map<string,string>")
 
-def delivery_value(v: Column) -> Column:
+
+def is_nested(v: Column) -> Column:
+    schema = F.schema_of_variant(v)
+    return schema.startswith("ARRAY") | schema.startswith("OBJECT")
+
+
+def value_text(v: Column, raw: Column | None = None) -> Column:
+    """Delivery text of a value: a string as itself, anything else as compact JSON text.
+
+    ``raw`` is the value's text from :func:`raw_texts`, used so that numbers and
+    nested values read as written (key order kept); without it the variant's
+    JSON is used.
+    """
+    written = F.to_json(v) if raw is None else F.coalesce(raw, F.to_json(v))
+    return F.when(is_scalar_string(v), v.cast("string")).otherwise(written)
+
+
+def delivery_value(v: Column, raw: Column | None = None) -> Column:
     """The value as delivered: booleans and numbers keep their type, the rest is a string."""
-    return F.when(value_kind(v) != "string", v).otherwise(value_text(v).cast("variant"))
+    return F.when(value_kind(v) != "string", v).otherwise(value_text(v, raw).cast("variant"))
 
 
 def is_json_null(v: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from syncweave import settings
 from syncweave.functions.columns import with_identity
 from syncweave.functions.json_values import (
-    delivery_value, is_json_null, json_object, value_kind, value_text,
+    delivery_value, is_json_null, json_object, raw_texts, value_kind, value_text,
 )
 from syncweave.operators.outbox import distinct_rows, pending_filter
 
@@ -66,15 +66,26 @@ def with_bag(rows: DataFrame) -> DataFrame:
 
 
 def with_mapped(rows: DataFrame, folded: DataFrame) -> DataFrame:
-    """Add ``mapped``: the bag renamed to destination keys, unmapped keys and JSON nulls dropped.
+    """Add the bag renamed to destination keys, unmapped keys and JSON nulls dropped.
 
-    Rows of an object type without a mapping get an empty map; unusable bags stay null.
+    ``mapped`` holds the values as parsed, ``texts`` their delivery text and
+    ``delivered`` their delivery form.  Rows of an object type without a
+    mapping get empty maps; unusable bags stay null.
     """
-    joined = rows.join(folded, "object_type", "left")
+    joined = rows.join(folded, "object_type", "left").withColumn("_raw", raw_texts(F.col("properties")))
     m = F.coalesce(F.col("mapping"), F.create_map().cast("map<string,string>"))
     kept = F.map_filter(F.col("bag"), lambda k, v: F.map_contains_key(m, k) & ~is_json_null(v))
-    renamed = F.transform_keys(kept, lambda k, v: F.element_at(m, k))
-    return joined.withColumn("mapped", renamed).drop("mapping")
+
+    def rename(c):
+        return F.transform_keys(c, lambda k, v: F.element_at(m, k))
+
+    raw = F.col("_raw")
+    texts = F.transform_values(kept, lambda k, v: value_text(v, F.try_element_at(raw, k)))
+    delivered = F.transform_values(kept, lambda k, v: delivery_value(v, F.try_element_at(raw, k)))
+    return (joined.withColumn("mapped", rename(kept))
+            .withColumn("texts", rename(texts))
+            .withColumn("delivered", rename(delivered))
+            .drop("mapping", "_raw"))
 
 
 def outbox_scan(outbox: DataFrame) -> DataFrame:
@@ -99,10 +110,10 @@ def map_properties(outbox: DataFrame, maps: DataFrame) -> DataFrame:
 
 def coerce_values(outbox: DataFrame, maps: DataFrame) -> DataFrame:
     """Delivery form of each mapped value: its kind and its text."""
-    return (_mapped_rows(outbox, maps)
-            .select("row_id", F.explode("mapped").alias("dest_key", "_v"))
+    rows = _mapped_rows(outbox, maps)
+    return (rows.select("row_id", "texts", F.explode("mapped").alias("dest_key", "_v"))
             .select("row_id", "dest_key", value_kind(F.col("_v")).alias("value_kind"),
-                    value_text(F.col("_v")).alias("value_text")))
+                    F.element_at(F.col("texts"), F.col("dest_key")).alias("value_text")))
 
 
 def unmapped_property_keys(outbox: DataFrame, maps: DataFrame) -> DataFrame:
@@ -125,15 +136,14 @@ def payload_frame(rows: DataFrame, maps: DataFrame) -> DataFrame:
     'bad_json', 'empty_properties', 'no_identity'.
     """
     framed = with_mapped(with_identity(with_bag(rows)), mapping_by_type(maps))
-    delivered = F.transform_values(F.col("mapped"), lambda k, v: delivery_value(v))
+    delivered = F.col("delivered")
     n_props = F.when(F.col("mapped").isNull(), F.lit(0)).otherwise(F.size(F.col("mapped")))
     skip = (F.when(F.col("bag").isNull(), F.lit("bad_json"))
             .when(n_props == 0, F.lit("empty_properties"))
             .when(F.col("target_key").isNull(), F.lit("no_identity")))
     body = F.to_json(F.struct(F.col("target_key").alias("id"), F.col("id_property").alias("idProperty"),
                               delivered.alias("properties")))
-    return (framed.withColumn("delivered", delivered)
-            .withColumn("skip_reason", skip)
+    return (framed.withColumn("skip_reason", skip)
             .withColumn("n_properties", n_props.cast("int"))
             .withColumn("payload", F.when(F.col("skip_reason").isNull(), body)))
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from syncweave import settings
 from syncweave.functions.columns import blank_to_null, ts
-from syncweave.functions.json_values import value_text
 from syncweave.operators.mapping import payload_frame
 from syncweave.operators.outbox import distinct_rows, pending_filter
 from syncweave.sources.tables import RECORD_COLUMNS
@@ -33,11 +32,11 @@ def _idp_key(c):
 def claims(payloads: DataFrame) -> DataFrame:
     """One row per payload and mapped property: (identity, dest_key, value_text, order)."""
     return (payloads.where(F.col("skip_reason").isNull())
-            .select("row_id", "object_type", "target_key", "id_property", "last_changed_at",
-                    F.explode("mapped").alias("dest_key", "_v"))
-            .withColumn("value_text", value_text(F.col("_v")))
+            .select("row_id", "object_type", "target_key", "id_property", "last_changed_at", "texts",
+                    F.explode("delivered").alias("dest_key", "_v"))
+            .withColumn("value_text", F.element_at(F.col("texts"), F.col("dest_key")))
             .withColumn("delivered_json", F.to_json(F.col("_v")))
-            .drop("_v"))
+            .drop("_v", "texts"))
 
 
 def record_index(records: DataFrame, identities: DataFrame) -> DataFrame:

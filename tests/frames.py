@@ -23,6 +23,16 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _numeric(x):
+    if isinstance(x, float) and x.is_integer():
+        return int(x)
+    if isinstance(x, list):
+        return [_numeric(i) for i in x]
+    if isinstance(x, dict):
+        return {k: _numeric(i) for k, i in x.items()}
+    return x
+
+
 def _norm(v, json_cols_value=False):
     if v is None:
         return None
@@ -46,7 +56,7 @@ def _norm(v, json_cols_value=False):
         return tuple(_norm(x) for x in v)
     if json_cols_value:
         try:
-            return ("json", json.dumps(json.loads(v), sort_keys=True))
+            return ("json", json.dumps(_numeric(json.loads(v)), sort_keys=True))
         except Exception:
             return v
     return v
