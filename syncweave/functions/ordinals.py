@@ -42,3 +42,32 @@ def ordinal_within(frame: DataFrame, group_cols: Sequence[str], order_cols: Sequ
                          ["_slice", *group_cols])
     return (joined.withColumn(name, (F.col("_offset") + F.col("_mono") - F.col("_first") + start).cast("bigint"))
             .drop("_slice", "_mono", "_offset", "_first"))
+
+
+def prefix_max_before(frame: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                      value: str, name: str, num_slices: int | None = None) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over the group's earlier rows in (order) order.
+
+    Works like :func:`ordinal_within`: each range slice reports its own maximum,
+    earlier slices' maxima give the carry-in, and a window inside the slice adds
+    the rows before the current one.  Rows with equal order keys count as
+    earlier or later in storage order, which is harmless for identical rows.
+    """
+    from syncweave.session import work_dir
+
+    spark = frame.sparkSession
+    work_dir(spark)
+    keys = [*group_cols, *order_cols]
+    n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (frame.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .withColumn("_slice", F.spark_partition_id())
+              .withColumn("_mono", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    slices = tagged.groupBy("_slice", *group_cols).agg(F.max(value).alias("_smax"))
+    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = slices.withColumn("_carry", F.max("_smax").over(before)).drop("_smax")
+    inside = Window.partitionBy("_slice", *group_cols).orderBy("_mono").rowsBetween(Window.unboundedPreceding, -1)
+    with_inside = tagged.withColumn("_inside", F.max(value).over(inside))
+    return (with_inside.join(carry, ["_slice", *group_cols], "left")
+            .withColumn(name, F.greatest("_carry", "_inside"))
+            .drop("_slice", "_mono", "_carry", "_inside"))
