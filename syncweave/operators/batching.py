@@ -28,7 +28,7 @@ def assemble_requests(batched: DataFrame) -> DataFrame:
 
     A batch holds at most ``batch_size`` payloads, so collecting one is bounded.
     """
-    entries = F.array_sort(F.collect_list(F.struct("seq", "row_id", "payload", "target_key")))
+    entries = F.array_sort(F.collect_list(F.struct("seq", "row_id", "payload", "target_key", "id_property")))
     grouped = batched.groupBy("object_type", "batch_no").agg(entries.alias("_e"))
     return grouped.select(
         "object_type", "batch_no",
@@ -38,4 +38,5 @@ def assemble_requests(batched: DataFrame) -> DataFrame:
         F.concat(F.lit('{"inputs":['), F.array_join(F.transform("_e", lambda x: x["payload"]), ","),
                  F.lit("]}")).alias("body"),
         F.transform("_e", lambda x: x["row_id"]).alias("row_ids"),
-        F.transform("_e", lambda x: x["target_key"]).alias("sent_ids"))
+        F.transform("_e", lambda x: x["target_key"]).alias("sent_ids"),
+        F.transform("_e", lambda x: x["id_property"]).alias("id_properties"))

@@ -31,34 +31,28 @@ def build_session(master: str | None = None, app_name: str = "syncweave",
     return builder.getOrCreate()
 
 
-def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        current = None
-    if current:
-        return current
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    return value or None
-
-
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and intermediate tables.
 
-    A local-mode session without ``spark.checkpoint.dir`` gets its own folder;
-    any other session without one is an error, because a machine-local folder
-    is not visible to executors on other hosts.
+    The folder is ``spark.checkpoint.dir`` of the session.  A local-mode
+    session without one gets its own folder; any other session without one is
+    an error, because a machine-local folder is not visible to executors on
+    other hosts.
     """
-    current = _configured_checkpoint_dir(spark)
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base)
+        return base.rstrip("/")
+    current = sc.getCheckpointDir()
     if current:
-        spark.sparkContext.setCheckpointDir(current)
         return current.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     folder = tempfile.mkdtemp(prefix="syncweave-")
-    spark.sparkContext.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
+    sc.setCheckpointDir(folder)
     return folder
 
 
