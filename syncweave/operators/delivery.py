@@ -177,3 +177,18 @@ def record_outcomes(log: DataFrame) -> DataFrame:
     return resolved.join(entity, "request_id").select(
         "request_id", "entity_id", (F.col("final_outcome") == "delivered").alias("succeeded"),
         F.when(F.col("final_outcome") != "delivered", F.coalesce("error", F.lit("unfinished"))).alias("message"))
+
+
+def table_record_delivery(requests: DataFrame, records: DataFrame, as_of: datetime = settings.DEFAULT_AS_OF,
+                          not_found: str = settings.NOT_FOUND_MESSAGE) -> DataFrame:
+    """Attempt log of record requests applied to a records table: 200 when the record exists, else 404."""
+    exists = records.select(F.col("target_id").alias("_tid")).distinct().withColumn("_found", F.lit(True))
+    judged = requests.join(exists, F.col("sent_ids")[0] == F.col("_tid"), "left")
+    found = F.col("_found").isNotNull()
+    return judged.select(
+        "request_id", F.lit("transition").alias("run_id") if "run_id" not in requests.columns else "run_id",
+        "object_type", F.lit(1).cast("int").alias("attempt"), ts(as_of).alias("sent_at"),
+        F.when(found, F.lit(200)).otherwise(F.lit(404)).cast("int").alias("http_status"),
+        F.lit(None).cast("string").alias("retry_after"),
+        F.when(~found, F.lit(not_found)).alias("error"), "row_ids", "sent_ids",
+        F.when(found, F.col("body")).otherwise(F.to_json(F.struct(F.lit(not_found).alias("message")))).alias("response_body"))
