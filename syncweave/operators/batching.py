@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncweave import settings
 from syncweave.functions.ordinals import ordinal_within
 
 
-def assign_batches(payloads: DataFrame, batch_size: int = settings.BATCH_SIZE) -> DataFrame:
+def assign_batches(payloads: DataFrame, batch_size: int = settings.BATCH_SIZE,
+                   bounded: bool = False) -> DataFrame:
     """Number each type's unskipped payloads by (last_changed_at, row_id) and cut them.
 
     The ordinal is computed without a single-task window per type (see
     :func:`syncweave.functions.ordinals.ordinal_within`), so a type holding most
-    rows is still numbered by many tasks.
+    rows is still numbered by many tasks.  ``bounded`` says the caller has
+    capped the input (a run's row limit), so a plain window is cheaper.
     """
     sendable = payloads.where(F.col("skip_reason").isNull())
-    numbered = ordinal_within(sendable, ["object_type"], ["last_changed_at", "row_id"], "_n")
+    if bounded:
+        order = Window.partitionBy("object_type").orderBy("last_changed_at", "row_id")
+        numbered = sendable.withColumn("_n", F.row_number().over(order) - 1)
+    else:
+        numbered = ordinal_within(sendable, ["object_type"], ["last_changed_at", "row_id"], "_n")
     return (numbered.withColumn("batch_no", F.floor(F.col("_n") / batch_size).cast("bigint"))
             .withColumn("seq", (F.col("_n") % batch_size).cast("int"))
             .drop("_n"))

@@ -85,11 +85,12 @@ def patch_targets(payloads: DataFrame, records: DataFrame, as_of: datetime = set
     latest = (claims(payloads)
               .withColumn("_idp", _idp_key(F.col("id_property")))
               .groupBy("object_type", "target_key", "_idp", "dest_key")
-              .agg(F.max_by("value_text", F.struct("last_changed_at", "row_id")).alias("value_text")))
+              .agg(F.max(F.struct("last_changed_at", "row_id", "value_text")).alias("_w")))
     matches = record_index(records, latest.withColumn("id_property", F.when(F.col("_idp") != _NO_PROPERTY, F.col("_idp"))))
-    resolved = (latest.join(matches.where(F.col("record_id").isNotNull()), ["object_type", "target_key", "_idp"])
-                .groupBy(F.col("record_id").alias("target_id"))
-                .agg(F.map_from_entries(F.collect_list(F.struct("dest_key", "value_text"))).alias("_patch")))
+    per_record = (latest.join(matches.where(F.col("record_id").isNotNull()), ["object_type", "target_key", "_idp"])
+                  .groupBy("record_id", "dest_key").agg(F.max("_w").alias("_w")))
+    resolved = (per_record.groupBy(F.col("record_id").alias("target_id"))
+                .agg(F.map_from_entries(F.collect_list(F.struct("dest_key", F.col("_w.value_text")))).alias("_patch")))
     joined = records.join(resolved, "target_id", "left")
     hit = F.col("_patch").isNotNull()
     return joined.select(

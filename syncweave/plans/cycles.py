@@ -29,8 +29,9 @@ from syncweave.operators import responses as rs
 from syncweave.operators import targets as tg
 from syncweave.operators import transitions as tr
 from syncweave.session import new_run_dir
+from syncweave.functions.columns import utc_date
 from syncweave.sources.tables import (
-    OUTBOX_COLUMNS, RECORD_COLUMNS, STATE_COLUMNS, Tables, read_outbox, write_outbox,
+    OUTBOX_COLUMNS, STATE_COLUMNS, Tables, read_outbox, replace_partitions, write_outbox,
 )
 
 
@@ -54,8 +55,9 @@ def _once(spark: SparkSession, path: str, build, partition_by: str | None = None
 
 @dataclass
 class TableDestination:
-    """Deliver to a records table: outcomes by lookup, patched records written beside the run."""
+    """Deliver to a records table: outcomes by lookup.  It has no quota, so one wave suffices."""
     records: DataFrame
+    wave_size: int | None = None
 
     def deliver(self, spark, requests: DataFrame, run_id: str, as_of: datetime) -> DataFrame:
         return dv.table_delivery(requests, self.records, run_id, as_of)
@@ -77,6 +79,7 @@ class SenderDestination:
     calls_per_minute: int = settings.CALLS_PER_MINUTE
     sleep: object = None
     options: dict = field(default_factory=dict)
+    wave_size: int | None = 10
 
     def deliver(self, spark, requests: DataFrame, run_id: str, as_of: datetime) -> DataFrame:
         kwargs = dict(senders=self.senders, calls_per_minute=self.calls_per_minute, **self.options)
@@ -104,7 +107,6 @@ class OutboxRun:
     window_minutes: int | None = settings.LOOKBACK_MINUTES
     max_rows: int | None = settings.MAX_ROWS_PER_RUN
     batch_size: int = settings.BATCH_SIZE
-    wave_size: int = 10
     run_id: str = ""
 
     def path(self, name: str) -> str:
@@ -112,9 +114,14 @@ class OutboxRun:
 
 
 def deliver_in_waves(spark: SparkSession, requests: DataFrame, destination, run: OutboxRun) -> DataFrame:
-    """Deliver requests in waves of ``wave_size`` batches per type, each wave written before the next."""
-    requests = _once(spark, run.path("requests"), lambda: requests.withColumn(
-        "wave", F.floor(F.col("batch_no") / run.wave_size).cast("bigint")))
+    """Deliver requests in waves of the destination's ``wave_size`` batches per type.
+
+    Each wave's attempt log is written before the next wave starts, so a
+    restart resends at most the wave that was in flight.
+    """
+    size = getattr(destination, "wave_size", None)
+    wave = F.floor(F.col("batch_no") / size).cast("bigint") if size else F.lit(0).cast("bigint")
+    requests = _once(spark, run.path("requests"), lambda: requests.withColumn("wave", wave))
     waves = [r["wave"] for r in requests.select("wave").distinct().orderBy("wave").collect()]
     for wave in waves:
         _once(spark, run.path(f"attempts/wave={wave}"),
@@ -124,48 +131,73 @@ def deliver_in_waves(spark: SparkSession, requests: DataFrame, destination, run:
     return spark.read.parquet(run.path("attempts")).drop("wave")
 
 
-def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destination, run: OutboxRun) -> DataFrame | None:
+def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destination, run: OutboxRun,
+                 live_path: str | None = None) -> DataFrame | None:
     """One outbox run; returns the new outbox, or None when no row was eligible.
 
-    Steps: fetch the oldest eligible rows; write the claimed outbox; map, batch
-    and assemble the fetched rows; deliver wave by wave; match responses; write
-    the new outbox partitioned by change date, and the run statistics.
+    Steps: fetch the oldest eligible rows and write them as the run's claim;
+    map, batch and assemble the fetched rows and write the requests; deliver
+    wave by wave; match responses; write the new outbox and the run statistics.
+    The claim lives in the run folder until the outbox is written, which is
+    safe because one writer at a time owns an outbox.
+
+    With ``live_path`` (a table written by :func:`write_outbox`, read as
+    ``outbox``) only the change-date partitions holding fetched rows are
+    rewritten: staged in the run folder, then swapped into the live table.
+    Without it a whole new outbox is written in the run folder.
     """
     run.run_id = run.run_id or os.path.basename(run.run_dir.rstrip("/"))
     fetched = _once(spark, run.path("fetched"),
-                    lambda: ob.pending_oldest_first(outbox, run.as_of, run.window_minutes, run.max_rows))
+                    lambda: ob.pending_oldest_first(outbox, run.as_of, run.window_minutes, run.max_rows)
+                    .withColumn("change_date", utc_date(F.col("last_changed_at"))))
     if fetched.isEmpty():
         return None
-    claimed_path = run.path("claimed_outbox")
-    if not _exists(spark, claimed_path):
-        write_outbox(ob.claim_rows(outbox, fetched, run.as_of), claimed_path, mode="overwrite")
-    claimed = read_outbox(spark, claimed_path).select(*OUTBOX_COLUMNS)
     rows = ob.distinct_rows(outbox).join(fetched.select("row_id"), "row_id", "left_semi")
-    payloads = _once(spark, run.path("payloads"), lambda: mp.payload_frame(rows, maps).drop("bag", "mapped", "delivered", "texts"))
-    batched = bt.assign_batches(payloads, run.batch_size)
+    payloads = mp.payload_frame(rows, maps).drop("bag", "mapped", "delivered", "texts")
+    batched = bt.assign_batches(payloads, run.batch_size, bounded=run.max_rows is not None)
     requests = bt.assemble_requests(batched)
     log = deliver_in_waves(spark, requests, destination, run)
     resolved = at.resolve_attempts(log)
-    merged = rs.merge_outcomes(claimed, rs.logged_outcomes(log), resolved, run.as_of)
-    new_path = run.path("outbox")
-    if not _exists(spark, new_path):
-        write_outbox(merged, new_path, mode="overwrite")
-    stats = outbox_cycle_stats(payloads, log)
-    _once(spark, run.path("stats"), lambda: stats)
-    return read_outbox(spark, new_path).select(*OUTBOX_COLUMNS)
-
-
-def outbox_cycle_stats(payloads: DataFrame, log: DataFrame) -> DataFrame:
+    outcomes = rs.logged_outcomes(log)
+    if live_path is None:
+        new_path = run.path("outbox")
+        if not _exists(spark, new_path):
+            write_outbox(rs.apply_run(outbox, fetched, outcomes, resolved, run.as_of), new_path, mode="overwrite")
+        result = read_outbox(spark, new_path).select(*OUTBOX_COLUMNS)
+    else:
+        staged = run.path("outbox_touched")
+        if not _exists(spark, staged):
+            dates = fetched.select("change_date").distinct()
+            touched = outbox.join(dates, "change_date", "left_semi")
+            write_outbox(rs.apply_run(touched, fetched, outcomes, resolved, run.as_of), staged, mode="overwrite")
+        _once(spark, run.path("swapped"), lambda: _swap(spark, staged, live_path))
+        result = read_outbox(spark, live_path).select(*OUTBOX_COLUMNS)
+    _once(spark, run.path("stats"), lambda: outbox_cycle_stats(fetched, spark.read.parquet(run.path("requests")), log))
+    return result
+
+
+def _swap(spark: SparkSession, staged: str, live_path: str) -> DataFrame:
+    replace_partitions(spark, staged, live_path)
+    return spark.range(0)
+
+
+def outbox_cycle_stats(fetched: DataFrame, requests: DataFrame, log: DataFrame) -> DataFrame:
     """One row of run counters; fetched = skipped + rows_sent, and rows_sent splits by outcome."""
     sent = rs.outbox_run_stats(log)
+    batched = F.coalesce(requests.select(F.sum("n_inputs")).scalar(), F.lit(0))
     totals = [F.coalesce(sent.select(F.sum(c)).scalar(), F.lit(0)).cast("bigint").alias(c) for c in (
         "requests", "rows_sent", "successes", "failures", "unresolved", "shadowed", "unfinished")]
-    return payloads.agg(F.count(F.lit(1)).alias("fetched"),
-                        F.count_if(F.col("skip_reason").isNotNull()).alias("skipped")).select("*", *totals)
+    return fetched.agg(F.count(F.lit(1)).alias("fetched")).select(
+        "fetched", (F.col("fetched") - batched).cast("bigint").alias("skipped"), *totals)
 
 
 def outbox_cycle_job(spark: SparkSession, folder: str) -> DataFrame:
-    """One outbox run over a folder's outbox, delivering to its records table."""
+    """One outbox run over a folder's outbox, delivering to its records table.
+
+    The folder's tables are read-only inputs, so the run writes its new outbox
+    whole into its own run folder (one pass); jobs that own a live outbox pass
+    ``live_path`` to :func:`outbox_cycle` and rewrite only touched partitions.
+    """
     t = Tables(spark, folder)
     run = OutboxRun(run_dir=new_run_dir(spark, "outbox-cycle"))
     out = outbox_cycle(spark, t.change_rows, t.property_maps, TableDestination(t.crm_records), run)

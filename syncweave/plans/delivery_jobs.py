@@ -13,7 +13,7 @@ from syncweave.operators import outbox as ob
 from syncweave.operators import transitions as tr
 from syncweave.plans.cycles import OutboxRun, TableDestination, outbox_cycle
 from syncweave.session import new_run_dir
-from syncweave.sources.tables import OUTBOX_COLUMNS, Tables
+from syncweave.sources.tables import OUTBOX_COLUMNS, Tables, read_outbox, write_outbox
 
 AS_OF = settings.DEFAULT_AS_OF
 
@@ -40,27 +40,29 @@ def deliver_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*dv.LOG_COLUMNS)
 
 
-def drain_backlog(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destination, base: str,
-                  max_cycles: int = 1000, **run_options) -> DataFrame:
-    """Repeat outbox cycles with the lookback window off until no row is eligible.
+def drain_backlog(spark: SparkSession, live_path: str, maps: DataFrame, destination, base: str,
+                  max_rows: int | None = None, max_cycles: int = 1000, **run_options) -> DataFrame:
+    """Repeat outbox cycles on the live outbox at ``live_path``, window off, until no row is eligible.
 
+    By default a cycle takes the whole backlog (no per-run row limit), so the
+    number of cycles is bounded by the retry limit, not by the backlog size.
     Every cycle moves each fetched row out of eligibility (claimed, delivered,
     or one retry closer to exhaustion), so the loop ends; ``max_cycles`` only
-    guards against a destination that never answers.
+    guards against a destination that never answers.  Each cycle rewrites only
+    the partitions it touched.
     """
-    current = ob.distinct_rows(outbox).select(*OUTBOX_COLUMNS)
     for n in range(max_cycles):
         run = OutboxRun(run_dir=f"{base}/cycle-{n:04d}", window_minutes=None, run_id=f"backfill-{n:04d}",
-                        **run_options)
-        after = outbox_cycle(spark, current, maps, destination, run)
+                        max_rows=max_rows, **run_options)
+        after = outbox_cycle(spark, read_outbox(spark, live_path), maps, destination, run, live_path)
         if after is None:
-            return current
-        current = after
+            return read_outbox(spark, live_path).select(*OUTBOX_COLUMNS)
     raise RuntimeError(f"backlog not drained after {max_cycles} cycles")
 
 
 def outbox_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Drain a folder's whole outbox backlog into its records table; returns the final outbox."""
+    """Drain a copy of a folder's whole outbox backlog into its records table; returns the final outbox."""
     t = Tables(spark, folder)
-    return drain_backlog(spark, t.change_rows, t.property_maps, TableDestination(t.crm_records),
-                         new_run_dir(spark, "outbox-backfill"))
+    base = new_run_dir(spark, "outbox-backfill")
+    write_outbox(ob.distinct_rows(t.change_rows), base + "/outbox")
+    return drain_backlog(spark, base + "/outbox", t.property_maps, TableDestination(t.crm_records), base)

@@ -64,17 +64,23 @@ def with_change_date(outbox: DataFrame) -> DataFrame:
 
 
 def write_outbox(outbox: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write an outbox table partitioned by change date, clustered by type and status."""
+    """Write an outbox table partitioned by change date, clustered by type and status.
+
+    Range partitioning on (date, type, status, row_id) gives every task a
+    contiguous, sorted slice, so a busy day is split over many tasks and files
+    while each file covers few types and statuses (row-group skipping).
+    """
     frame = outbox if "change_date" in outbox.columns else with_change_date(outbox)
-    (frame.repartition("change_date")
-     .sortWithinPartitions("object_type", "sync_status", "last_changed_at")
+    (frame.repartitionByRange("change_date", "object_type", "sync_status", "row_id")
+     .sortWithinPartitions("change_date", "object_type", "sync_status", "row_id")
      .write.mode(mode).partitionBy("change_date").parquet(path))
 
 
 def write_dead_letters(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Append dead letters partitioned by the UTC date they were inserted."""
     frame = rows.withColumn("dlq_date", utc_date(F.col("dlq_inserted_at")))
-    (frame.repartition("dlq_date").sortWithinPartitions("object_type")
+    (frame.repartitionByRange("dlq_date", "object_type", "row_id")
+     .sortWithinPartitions("dlq_date", "object_type", "row_id")
      .write.mode(mode).partitionBy("dlq_date").parquet(path))
 
 
@@ -85,3 +91,15 @@ def read_outbox(spark: SparkSession, path: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
     frame.write.mode(mode).parquet(path)
+
+
+def replace_partitions(spark: SparkSession, staged_path: str, live_path: str,
+                       partition_col: str = "change_date") -> None:
+    """Overwrite, in the table at ``live_path``, exactly the partitions present in ``staged_path``.
+
+    The rows come from a staged copy, never from the live table itself, so the
+    write does not read what it overwrites; repeating it after a stop gives the
+    same table.
+    """
+    (spark.read.parquet(staged_path).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(live_path))

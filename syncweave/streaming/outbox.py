@@ -1,71 +1,46 @@
 """The outbox cycle driven by a stream of change rows, one cycle per micro-batch.
 
-Each micro-batch adds its new rows (row ids not yet in the outbox) to the
-current outbox and runs one outbox cycle in a folder named by the batch id.
-The cycle's own steps are restartable, and a micro-batch whose cycle already
-wrote its outbox is skipped, so a replayed batch neither claims nor sends
-twice.  The current outbox is the one written by the latest finished batch.
+Each micro-batch appends its new rows (row ids not yet in the outbox) to the
+live outbox table and runs one outbox cycle in a folder named by the batch id;
+the cycle rewrites only the change-date partitions it touches.  The cycle's
+steps are restartable and a finished batch leaves a marker, so a replayed
+batch neither appends, claims nor sends twice.
 """
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from syncweave import settings
 from syncweave.operators import outbox as ob
-from syncweave.plans.cycles import OutboxRun, TableDestination, _exists, outbox_cycle
+from syncweave.plans.cycles import OutboxRun, TableDestination, _exists, _once, outbox_cycle
 from syncweave.session import new_run_dir
 from syncweave.sources.streams import table_stream
 from syncweave.sources.tables import OUTBOX_COLUMNS, Tables, read_outbox, write_outbox
 
 
-def _finished_batches(spark: SparkSession, base: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    done = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath().toString() + "/current/_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
-
-
-def current_outbox(spark: SparkSession, base: str, initial: DataFrame | None = None) -> DataFrame | None:
-    """The outbox left by the latest finished micro-batch, else ``initial``."""
-    done = _finished_batches(spark, base)
-    if not done:
-        return initial
-    return read_outbox(spark, f"{base}/batch_id={done[-1]}/current").select(*OUTBOX_COLUMNS)
-
-
-def run_outbox_stream(spark: SparkSession, changes: DataFrame, maps: DataFrame, destination, base: str,
-                      checkpoint_path: str, as_of: datetime = settings.DEFAULT_AS_OF,
-                      initial: DataFrame | None = None, available_now: bool = True, **run_options):
-    """Start the stream; every micro-batch runs one outbox cycle over the grown outbox."""
+def run_outbox_stream(spark: SparkSession, changes: DataFrame, maps: DataFrame, destination, live_path: str,
+                      base: str, checkpoint_path: str, as_of: datetime = settings.DEFAULT_AS_OF,
+                      available_now: bool = True, **run_options):
+    """Start the stream; every micro-batch grows the live outbox and runs one cycle on it."""
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{base}/batch_id={batch_id}"
-        if _exists(spark, folder + "/current"):
+        if _exists(spark, folder + "/done"):
             return
-        before = current_outbox(spark, base, initial)
         arrived = ob.distinct_rows(batch.select(*OUTBOX_COLUMNS))
-        if before is not None:
-            arrived = arrived.join(before.select("row_id"), "row_id", "left_anti")
-            grown = before.unionByName(arrived)
-        else:
-            grown = arrived
-        write_outbox(grown, folder + "/input", mode="overwrite")
-        grown = read_outbox(spark, folder + "/input").select(*OUTBOX_COLUMNS)
+        if _exists(spark, live_path):
+            arrived = arrived.join(read_outbox(spark, live_path).select("row_id"), "row_id", "left_anti")
+        if not _exists(spark, folder + "/appended"):
+            staged = folder + "/arrived"
+            write_outbox(arrived, staged, mode="overwrite")
+            write_outbox(read_outbox(spark, staged), live_path, mode="append")
+            _once(spark, folder + "/appended", lambda: spark.range(0))
         run = OutboxRun(run_dir=folder + "/cycle", as_of=as_of, run_id=f"stream-{batch_id}", **run_options)
-        after = outbox_cycle(spark, grown, maps, destination, run)
-        write_outbox(after if after is not None else grown, folder + "/current", mode="overwrite")
+        outbox_cycle(spark, read_outbox(spark, live_path), maps, destination, run, live_path)
+        _once(spark, folder + "/done", lambda: spark.range(0))
 
     writer = changes.writeStream.foreachBatch(cycle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
@@ -77,6 +52,7 @@ def outbox_stream(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     run = new_run_dir(spark, "outbox-stream")
     query = run_outbox_stream(spark, table_stream(spark, folder, "change_rows"), t.property_maps,
-                              TableDestination(t.crm_records), run + "/batches", run + "/checkpoint")
+                              TableDestination(t.crm_records), run + "/outbox", run + "/batches",
+                              run + "/checkpoint")
     query.awaitTermination()
-    return current_outbox(spark, run + "/batches")
+    return read_outbox(spark, run + "/outbox").select(*OUTBOX_COLUMNS)
