@@ -122,7 +122,8 @@ def deliver_in_waves(spark: SparkSession, requests: DataFrame, destination, run:
     size = getattr(destination, "wave_size", None)
     wave = F.floor(F.col("batch_no") / size).cast("bigint") if size else F.lit(0).cast("bigint")
     requests = _once(spark, run.path("requests"), lambda: requests.withColumn("wave", wave))
-    waves = [r["wave"] for r in requests.select("wave").distinct().orderBy("wave").collect()]
+    waves = ([r["wave"] for r in requests.select("wave").distinct().orderBy("wave").collect()] if size
+             else [0])
     for wave in waves:
         _once(spark, run.path(f"attempts/wave={wave}"),
               lambda w=wave: destination.deliver(spark, requests.where(F.col("wave") == w), run.run_id, run.as_of))
@@ -182,13 +183,24 @@ def _swap(spark: SparkSession, staged: str, live_path: str) -> DataFrame:
 
 
 def outbox_cycle_stats(fetched: DataFrame, requests: DataFrame, log: DataFrame) -> DataFrame:
-    """One row of run counters; fetched = skipped + rows_sent, and rows_sent splits by outcome."""
-    sent = rs.outbox_run_stats(log)
-    batched = F.coalesce(requests.select(F.sum("n_inputs")).scalar(), F.lit(0))
-    totals = [F.coalesce(sent.select(F.sum(c)).scalar(), F.lit(0)).cast("bigint").alias(c) for c in (
-        "requests", "rows_sent", "successes", "failures", "unresolved", "shadowed", "unfinished")]
-    return fetched.agg(F.count(F.lit(1)).alias("fetched")).select(
-        "fetched", (F.col("fetched") - batched).cast("bigint").alias("skipped"), *totals)
+    """One row of run counters; fetched = skipped + rows_sent, and rows_sent splits by outcome.
+
+    The three inputs are stacked and summed in one aggregation, so the row is
+    one job over the run's own small tables.
+    """
+    counters = ("requests", "rows_sent", "successes", "failures", "unresolved", "shadowed", "unfinished")
+    zero = F.lit(0).cast("bigint")
+    sent = rs.outbox_run_stats(log).select(F.lit(0).cast("bigint").alias("_f"), zero.alias("_b"),
+                                          *[F.col(c).cast("bigint").alias(c) for c in counters])
+    stacked = (fetched.select(F.lit(1).cast("bigint").alias("_f"), zero.alias("_b"), *[zero.alias(c) for c in counters])
+               .unionByName(requests.select(zero.alias("_f"), F.col("n_inputs").cast("bigint").alias("_b"),
+                                            *[zero.alias(c) for c in counters]))
+               .unionByName(sent))
+    sums = stacked.agg(F.sum("_f").alias("fetched"), F.sum("_b").alias("_batched"),
+                       *[F.sum(c).alias(c) for c in counters])
+    return sums.select(F.coalesce("fetched", zero).alias("fetched"),
+                       (F.coalesce("fetched", zero) - F.coalesce("_batched", zero)).alias("skipped"),
+                       *[F.coalesce(c, zero).alias(c) for c in counters])
 
 
 def outbox_cycle_job(spark: SparkSession, folder: str) -> DataFrame:

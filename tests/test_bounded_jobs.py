@@ -105,3 +105,22 @@ def test_backfill_drains_and_keeps_every_row(spark, data_dir, folder_name):
     # A failure adds exactly one retry per cycle, so no row passes the limit.
     assert after.where(F.col("retry_count") > ob.settings.MAX_RETRIES).count() == \
         before.where(F.col("retry_count") > ob.settings.MAX_RETRIES).count()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_cycle_counters_add_up(spark, data_dir, folder_name, scratch):
+    from syncweave.plans import cycles
+
+    t = Tables(spark, f"{data_dir}/{folder_name}")
+    run = cycles.OutboxRun(run_dir=f"{scratch}/run")
+    after = cycles.outbox_cycle(spark, t.change_rows, t.property_maps, cycles.TableDestination(t.crm_records), run)
+    stats = spark.read.parquet(run.path("stats")).collect()
+    assert len(stats) == 1
+    s = stats[0]
+    fetched = spark.read.parquet(run.path("fetched"))
+    assert s.fetched == fetched.count() > 0
+    assert s.fetched == s.skipped + s.rows_sent
+    assert s.rows_sent == s.successes + s.failures + s.unresolved + s.shadowed + s.unfinished
+    assert after.count() == ob.distinct_rows(t.change_rows).count()
+    closed = after.join(fetched.select("row_id"), "row_id").where(F.col("sync_status") == "SUCCESS").count()
+    assert closed == s.successes
