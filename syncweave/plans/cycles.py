@@ -153,7 +153,10 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
                     .withColumn("change_date", utc_date(F.col("last_changed_at"))))
     if fetched.isEmpty():
         return None
-    rows = ob.distinct_rows(outbox).join(fetched.select("row_id"), "row_id", "left_semi")
+    # Semi-join first, then dedupe: only the fetched rows are shuffled, and on a
+    # date-partitioned outbox the change_date key lets the scan skip other days.
+    keys = ["change_date", "row_id"] if "change_date" in outbox.columns else ["row_id"]
+    rows = ob.distinct_rows(outbox.join(fetched.select(*keys), keys, "left_semi"))
     payloads = mp.payload_frame(rows, maps).drop("bag", "mapped", "delivered", "texts")
     batched = bt.assign_batches(payloads, run.batch_size, bounded=run.max_rows is not None)
     requests = bt.assemble_requests(batched)
@@ -170,7 +173,8 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
         if not _exists(spark, staged):
             dates = fetched.select("change_date").distinct()
             touched = outbox.join(dates, "change_date", "left_semi")
-            write_outbox(rs.apply_run(touched, fetched, outcomes, resolved, run.as_of), staged, mode="overwrite")
+            write_outbox(rs.apply_run(touched, fetched, outcomes, resolved, run.as_of, unique=True),
+                         staged, mode="overwrite")
         _once(spark, run.path("swapped"), lambda: _swap(spark, staged, live_path))
         result = read_outbox(spark, live_path).select(*OUTBOX_COLUMNS)
     _once(spark, run.path("stats"), lambda: outbox_cycle_stats(fetched, spark.read.parquet(run.path("requests")), log))
