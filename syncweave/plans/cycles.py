@@ -161,8 +161,10 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
     batched = bt.assign_batches(payloads, run.batch_size, bounded=run.max_rows is not None)
     requests = bt.assemble_requests(batched)
     log = deliver_in_waves(spark, requests, destination, run)
-    resolved = at.resolve_attempts(log)
-    outcomes = rs.logged_outcomes(log)
+    # Both are bounded by the rows sent; written once, they feed the outbox write and the stats.
+    resolved = _once(spark, run.path("resolved"), lambda: at.resolve_attempts(log))
+    reconciled = _once(spark, run.path("reconciled"), lambda: rs.reconcile_responses(log))
+    outcomes = rs.logged_outcomes(log, reconciled, resolved)
     if live_path is None:
         new_path = run.path("outbox")
         if not _exists(spark, new_path):
@@ -177,7 +179,8 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
                          staged, mode="overwrite")
         _once(spark, run.path("swapped"), lambda: _swap(spark, staged, live_path))
         result = read_outbox(spark, live_path).select(*OUTBOX_COLUMNS)
-    _once(spark, run.path("stats"), lambda: outbox_cycle_stats(fetched, spark.read.parquet(run.path("requests")), log))
+    _once(spark, run.path("stats"), lambda: outbox_cycle_stats(
+        fetched, spark.read.parquet(run.path("requests")), log, reconciled, resolved))
     return result
 
 
@@ -186,7 +189,8 @@ def _swap(spark: SparkSession, staged: str, live_path: str) -> DataFrame:
     return spark.range(0)
 
 
-def outbox_cycle_stats(fetched: DataFrame, requests: DataFrame, log: DataFrame) -> DataFrame:
+def outbox_cycle_stats(fetched: DataFrame, requests: DataFrame, log: DataFrame,
+                       reconciled: DataFrame | None = None, resolved: DataFrame | None = None) -> DataFrame:
     """One row of run counters; fetched = skipped + rows_sent, and rows_sent splits by outcome.
 
     The three inputs are stacked and summed in one aggregation, so the row is
@@ -194,7 +198,7 @@ def outbox_cycle_stats(fetched: DataFrame, requests: DataFrame, log: DataFrame)
     """
     counters = ("requests", "rows_sent", "successes", "failures", "unresolved", "shadowed", "unfinished")
     zero = F.lit(0).cast("bigint")
-    sent = rs.outbox_run_stats(log).select(F.lit(0).cast("bigint").alias("_f"), zero.alias("_b"),
+    sent = rs.outbox_run_stats(log, reconciled, resolved).select(F.lit(0).cast("bigint").alias("_f"), zero.alias("_b"),
                                           *[F.col(c).cast("bigint").alias(c) for c in counters])
     stacked = (fetched.select(F.lit(1).cast("bigint").alias("_f"), zero.alias("_b"), *[zero.alias(c) for c in counters])
                .unionByName(requests.select(zero.alias("_f"), F.col("n_inputs").cast("bigint").alias("_b"),
