@@ -44,20 +44,27 @@ def record_index(records: DataFrame, identities: DataFrame) -> DataFrame:
 
     ``identities`` has (object_type, target_key, id_property).  By-id identities
     match on (object_type, target_id); alternate keys match records whose
-    property equals the key exactly.  Only the key properties that identities
-    name are exploded from the records.
+    property equals the key exactly.  Records are semi-joined to the wanted
+    identities before grouping, so only matching records are shuffled, and of
+    each record only the key properties that identities of its type name are
+    exploded (the per-type list of key property names is small).
     """
+    keys = ["object_type", "target_key", "_idp"]
     ids = identities.select("object_type", "target_key", _idp_key(F.col("id_property")).alias("_idp")).distinct()
     by_id = (records.select("object_type", F.col("target_id").alias("target_key"),
-                            F.lit(_NO_PROPERTY).alias("_idp"), F.col("target_id").alias("record_id")))
-    wanted_props = ids.where(F.col("_idp") != _NO_PROPERTY).select("object_type", "_idp").distinct()
-    by_key = (records.select("object_type", "target_id", F.explode("properties").alias("_idp", "target_key"))
-              .join(wanted_props, ["object_type", "_idp"], "left_semi")
+                            F.lit(_NO_PROPERTY).alias("_idp"), F.col("target_id").alias("record_id"))
+             .join(ids, keys, "left_semi"))
+    wanted = (ids.where(F.col("_idp") != _NO_PROPERTY)
+              .groupBy("object_type").agg(F.collect_set("_idp").alias("_wanted")))
+    named = F.map_filter("properties", lambda k, v: F.array_contains(F.col("_wanted"), k))
+    by_key = (records.join(wanted, "object_type")
+              .select("object_type", "target_id", F.explode(named).alias("_idp", "target_key"))
+              .join(ids, keys, "left_semi")
               .select("object_type", "target_key", "_idp", F.col("target_id").alias("record_id")))
     index = (by_id.unionByName(by_key)
-             .groupBy("object_type", "target_key", "_idp")
+             .groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("n_matches"), F.max("record_id").alias("record_id")))
-    return (ids.join(index, ["object_type", "target_key", "_idp"], "left")
+    return (ids.join(index, keys, "left")
             .select("object_type", "target_key", "_idp",
                     F.coalesce(F.col("n_matches"), F.lit(0)).cast("bigint").alias("n_matches"),
                     F.when(F.col("n_matches") == 1, F.col("record_id")).alias("record_id")))
