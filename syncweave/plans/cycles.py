@@ -145,6 +145,9 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
     With ``live_path`` (a table written by :func:`write_outbox`, read as
     ``outbox``) only the change-date partitions holding fetched rows are
     rewritten: staged in the run folder, then swapped into the live table.
+    The live table must be the calling job's own working copy (as in the
+    backfill and the outbox stream, which create it in their run folder),
+    since the swap replaces its partition folders.
     Without it a whole new outbox is written in the run folder.
     """
     run.run_id = run.run_id or os.path.basename(run.run_dir.rstrip("/"))

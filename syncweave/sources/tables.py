@@ -99,7 +99,8 @@ def replace_partitions(spark: SparkSession, staged_path: str, live_path: str,
 
     The rows come from a staged copy, never from the live table itself, so the
     write does not read what it overwrites; repeating it after a stop gives the
-    same table.
+    same table.  ``live_path`` must be a working table the calling job created;
+    the replaced partition folders are removed.
     """
     (spark.read.parquet(staged_path).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(live_path))
