@@ -43,8 +43,18 @@ def _pointer(spark: SparkSession, path: str) -> str:
 
 
 def current_state_path(spark: SparkSession, base: str, before: int | None = None) -> str:
-    """The state table left by the latest finished batch (before ``before``), or '' for the initial one."""
-    done = [b for b in _finished_batches(spark, base) if before is None or b < before]
+    """The state table left by the latest finished batch (before ``before``), or '' for the initial one.
+
+    Micro-batch ids are consecutive and each finished batch leaves an end
+    marker, so with ``before`` the search walks back from ``before - 1`` and
+    normally stops at the first folder it checks.
+    """
+    if before is not None:
+        for b in range(before - 1, -1, -1):
+            if _exists(spark, f"{base}/batch_id={b}/end"):
+                return _pointer(spark, f"{base}/batch_id={b}/end")
+        return _INITIAL
+    done = _finished_batches(spark, base)
     return _pointer(spark, f"{base}/batch_id={done[-1]}/end") if done else _INITIAL
 
 
