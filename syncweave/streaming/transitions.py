@@ -11,6 +11,7 @@ emitting anything twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from syncweave.operators.transitions import DEFAULT_RULES
@@ -54,8 +55,13 @@ def _advance(rules):
 
 
 def emit_transitions(observations: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
-    """The streaming plan: observations grouped by invoice through the state function."""
+    """The streaming plan: observations grouped by invoice through the state function.
+
+    Readings without a status change nothing (they neither set, move nor age
+    the state), so they are dropped in the JVM before the shuffle.
+    """
     return (observations.select("id", "status", "observed_at", "received_at")
+            .where(F.col("status").isNotNull())
             .groupBy("id")
             .applyInPandasWithState(_advance(rules), EMITTED_SCHEMA, STATE_SCHEMA, "append",
                                     GroupStateTimeout.NoTimeout))
