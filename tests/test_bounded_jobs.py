@@ -124,3 +124,38 @@ def test_cycle_counters_add_up(spark, data_dir, folder_name, scratch):
     assert after.count() == ob.distinct_rows(t.change_rows).count()
     closed = after.join(fetched.select("row_id"), "row_id").where(F.col("sync_status") == "SUCCESS").count()
     assert closed == s.successes
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_dead_letter_move_loses_no_row(spark, data_dir, folder_name, scratch):
+    from syncweave.operators import dead_letters as dl
+    from syncweave.sources.tables import read_outbox, write_dead_letters, write_outbox
+
+    t = Tables(spark, f"{data_dir}/{folder_name}")
+    before = ob.distinct_rows(t.change_rows)
+    appended = dl.dead_letter_append(t.change_rows, t.dead_letters)
+    write_dead_letters(dl.dead_letter_table_after(t.dead_letters, appended), f"{scratch}/dead_letters")
+    write_outbox(dl.dead_letter_purge(t.change_rows), f"{scratch}/outbox")
+    kept = {r.row_id for r in read_outbox(spark, f"{scratch}/outbox").select("row_id").collect()}
+    moved = {r.row_id for r in spark.read.parquet(f"{scratch}/dead_letters").select("row_id").collect()}
+    assert {r.row_id for r in before.select("row_id").collect()} <= kept | moved
+    assert kept.isdisjoint({r.row_id for r in before.where(dl.exhausted()).select("row_id").collect()})
+    # A second move appends nothing.
+    again = dl.dead_letter_append(t.change_rows, spark.read.parquet(f"{scratch}/dead_letters"))
+    assert again.count() == 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_ingesting_the_same_feed_twice_appends_nothing(spark, data_dir, folder_name, scratch):
+    from syncweave.plans.ingest_jobs import append_changes
+    from syncweave.sources.tables import read_outbox, write_outbox
+
+    t = Tables(spark, f"{data_dir}/{folder_name}")
+    path = f"{scratch}/outbox"
+    write_outbox(ob.distinct_rows(t.change_rows), path)
+    first = append_changes(spark, t.change_feed, read_outbox(spark, path), path, f"{scratch}/q1")
+    n_first = first.count()
+    after_first = read_outbox(spark, path).count()
+    second = append_changes(spark, t.change_feed, read_outbox(spark, path), path, f"{scratch}/q2")
+    assert second.count() == 0
+    assert read_outbox(spark, path).count() == after_first == ob.distinct_rows(t.change_rows).count() + n_first
