@@ -159,3 +159,28 @@ def test_ingesting_the_same_feed_twice_appends_nothing(spark, data_dir, folder_n
     second = append_changes(spark, t.change_feed, read_outbox(spark, path), path, f"{scratch}/q2")
     assert second.count() == 0
     assert read_outbox(spark, path).count() == after_first == ob.distinct_rows(t.change_rows).count() + n_first
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_successful_transition_does_not_fire_again(spark, data_dir, folder_name, scratch):
+    from syncweave.operators import transitions as tr
+    from syncweave.plans import cycles
+
+    t = Tables(spark, f"{data_dir}/{folder_name}")
+
+    def cycle(state, name):
+        run = cycles.TransitionRun(run_dir=f"{scratch}/{name}")
+        after = cycles.transition_cycle(spark, t.invoice_snapshot, state, t.crm_records, t.pipeline_stages,
+                                        cycles.TableDestination(t.crm_records), run)
+        return after, run
+
+    first, run = cycle(t.sync_state, "first")
+    plan = spark.read.parquet(run.path("plan")).select(F.col("entity_id").alias("id"), "transition")
+    succeeded = {(r.id, r.transition) for r in plan.join(
+        first.where(F.col("last_sync_status") == "SUCCESS").select("id").distinct(), "id").collect()}
+    # An invoice whose snapshot rows hold two statuses may fire the next rule; never the same one.
+    again = {(r.entity_id, r.transition) for r in tr.detect_transitions(t.invoice_snapshot, first).collect()}
+    assert succeeded and succeeded.isdisjoint(again)
+    second, _ = cycle(first, "second")
+    # Seeding added every untracked invoice once; the second run seeds nothing new.
+    assert second.count() == first.count()
