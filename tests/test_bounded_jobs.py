@@ -184,3 +184,22 @@ def test_successful_transition_does_not_fire_again(spark, data_dir, folder_name,
     second, _ = cycle(first, "second")
     # Seeding added every untracked invoice once; the second run seeds nothing new.
     assert second.count() == first.count()
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_repartitioned_input_gives_the_same_batches_and_ranks(spark, data_dir, folder_name):
+    from syncweave.operators import batching as bt
+    from syncweave.operators import mapping as mp
+
+    t = Tables(spark, f"{data_dir}/{folder_name}")
+    rows = ob.pending_filter(t.change_rows, window_minutes=None)
+    for frame in (rows, rows.repartition(13)):
+        payloads = mp.payload_frame(frame, t.property_maps).select(
+            "row_id", "object_type", "last_changed_at", "target_key", "id_property", "payload", "skip_reason")
+        got = sorted(tuple(r) for r in bt.assign_batches(payloads, 7).select("row_id", "batch_no", "seq").collect())
+        ranks = sorted(tuple(r) for r in ob.pending_oldest_first(frame, window_minutes=None, max_rows=None)
+                       .select("row_id", "fetch_rank").collect())
+        if frame is rows:
+            expected, expected_ranks = got, ranks
+    assert got == expected and ranks == expected_ranks
+    assert sorted(r for _, r in ranks) == list(range(1, len(ranks) + 1))
