@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 BLOCK_SCHEMA = "bucket int, part int, keys binary, docs binary"
 ARROW_BLOCKS = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary())])
 LAST = np.iinfo(np.int64).max

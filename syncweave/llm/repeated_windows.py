@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 
 from syncweave.llm import holders
 from syncweave.llm.intervals import covered, intervals
-from syncweave.llm.words import find_words, utf8
+from syncweave.llm.words import find_words, pieces, utf8
 
 WINDOW_WORDS = 13
-TASK_WINDOWS = 4_000_000
+TASK_WINDOWS = 2_000_000
 RESULT = "doc_id bigint, text string, n_words bigint, removed array<struct<start:bigint,length:bigint>>"
 ARROW_RESULT = pa.schema([
     ("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()),
@@ -47,7 +47,7 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids, held = [], [], 0
-        for batch in batches:
+        for batch in (piece for batch in batches for piece in pieces(batch, "text")):
             words = find_words(utf8(batch["text"]))
             found, at = words.windows(words.hashes(), size)
             keys.append(found)
@@ -61,6 +61,9 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
         told_docs, told_keys = holders.told_keys(told)
+        return pa.concat_tables([as_result([]), *(cut_piece(p, told_docs, told_keys) for p in pieces(texts, "text"))])
+
+    def cut_piece(texts: pa.Table, told_docs: np.ndarray, told_keys: np.ndarray) -> pa.Table:
         ids, raw = holders.doc_ids(texts["doc_id"]), utf8(texts["text"])
         words = find_words(raw)
         keys, at = words.windows(words.hashes(), size)

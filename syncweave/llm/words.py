@@ -8,14 +8,17 @@ so the hash of a longer sequence is combined from the hashes of its parts.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 SEGMENT = 1 << 16
+PIECE_BYTES = 2 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -74,6 +77,15 @@ class Words:
         return mix(rolled[inside]), inside
 
 
+def pieces(rows: pa.RecordBatch | pa.Table, text_col: str) -> Iterator[pa.RecordBatch | pa.Table]:
+    """All rows, a few MB of text at a time; a longer text comes alone and whole."""
+    sizes = np.asarray(pc.fill_null(pc.binary_length(rows[text_col]), 0), dtype=np.int64)
+    piece = (np.cumsum(sizes) - sizes // 2) // PIECE_BYTES
+    edges = np.flatnonzero(np.diff(piece, prepend=-1, append=-1))
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield rows.slice(a, b - a)
+
+
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The texts as UTF-8 bytes, a null as an empty text."""
     return [t or b"" for t in texts.cast(pa.large_binary()).to_pylist()]
