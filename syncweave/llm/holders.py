@@ -11,13 +11,15 @@ the corpus, so that each stays a bounded piece of work.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from syncweave.llm.words import mix
+
 GROUP_BYTES = 8 << 20
 BLOCK_SCHEMA = "bucket int, part int, keys binary, docs binary"
 ARROW_BLOCKS = pa.schema([("bucket", pa.int32()), ("part", pa.int32()), ("keys", pa.binary()), ("docs", pa.binary())])
@@ -25,10 +27,10 @@ LAST = np.iinfo(np.int64).max
 
 
 def group_count(docs: DataFrame, text_col: str) -> int:
-    """How many groups keep a group near ``GROUP_BYTES`` of text, and all tasks busy."""
+    """How many groups keep each near ``GROUP_BYTES`` of text, and all tasks busy."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(total // GROUP_BYTES + 1, 4 * tasks)
+    return max(total // GROUP_BYTES + 1, 2 * tasks)
 
 
 def doc_part(id_col: str, parts: int):
@@ -74,9 +76,14 @@ def cut(owner: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> Iterator[tuple
             yield int(owner[a]), squeeze(keys[a:b]), squeeze(docs[a:b])
 
 
-def key_blocks(keys: np.ndarray, docs: np.ndarray, buckets: int) -> list[tuple]:
+def even_splitters(groups: int) -> np.ndarray:
+    """Borders of equal key ranges, for keys that are hashes."""
+    return (np.arange(1, groups, dtype=np.float64) * (2.0 ** 64 / groups)).astype(np.uint64)
+
+
+def key_blocks(keys: np.ndarray, docs: np.ndarray, splitters: np.ndarray) -> list[tuple]:
     """Blocks of sorted keys by key range."""
-    ranges = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    ranges = np.searchsorted(splitters, keys, side="right")
     return [(bucket, -1, k, d) for bucket, k, d in cut(ranges, keys, docs)]
 
 
@@ -92,27 +99,42 @@ def as_table(rows: list[tuple]) -> pa.Table:
     return pa.table([pa.array(c, f.type) for c, f in zip(columns, ARROW_BLOCKS)], schema=ARROW_BLOCKS)
 
 
-def settle(keys: np.ndarray, docs: np.ndarray, groups: int) -> list[pa.RecordBatch]:
+def settle(keys: np.ndarray, docs: np.ndarray, splitters: np.ndarray) -> list[pa.RecordBatch]:
     """What a task can tell about its own documents, and the keys that other tasks must see."""
     own, least, later_keys, later_docs = first_holders(keys, docs)
-    rows = key_blocks(own, least, groups) + answer_blocks(later_keys, later_docs, groups)
+    rows = key_blocks(own, least, splitters) + answer_blocks(later_keys, later_docs, len(splitters) + 1)
     return as_table(rows).to_batches()
 
 
-def answers(blocks: DataFrame, groups: int) -> DataFrame:
-    """Bring the blocks of each key range together and answer every later holder."""
+def answers(blocks: DataFrame, groups: int, more: Callable | None = None) -> DataFrame:
+    """Bring the blocks of each key range together and answer every later holder.
+
+    ``more`` may add answers: it takes the sorted distinct keys of a range with
+    their smallest documents, and returns further (keys, documents).
+    """
 
     def meet(table: pa.Table) -> pa.Table:
         told = np.asarray(table["part"]) >= 0
-        keys = table.filter(pa.array(~told))
-        _, _, later_keys, later_docs = first_holders(gather(keys["keys"], np.uint64), gather(keys["docs"], np.int64))
-        return pa.concat_tables([table.filter(pa.array(told)), as_table(answer_blocks(later_keys, later_docs, groups))])
+        asked = table.filter(pa.array(~told))
+        own, least, keys, docs = first_holders(gather(asked["keys"], np.uint64), gather(asked["docs"], np.int64))
+        found = answer_blocks(keys, docs, groups) + (answer_blocks(*more(own, least), groups) if more else [])
+        return pa.concat_tables([table.filter(pa.array(told)), as_table(found)])
 
     return blocks.groupBy("bucket").applyInArrow(meet, BLOCK_SCHEMA)
 
 
-def told_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The (document, key) answers of one group, sorted by document."""
-    docs, keys = gather(table["docs"], np.int64), gather(table["keys"], np.uint64)
-    order = np.argsort(docs, kind="stable")
-    return docs[order], keys[order]
+def pairs(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """One value for a key in a document."""
+    return mix(keys + mix(docs.view(np.uint64)))
+
+
+def told_pairs(table: pa.Table) -> np.ndarray:
+    """The answers of one group of documents."""
+    return np.unique(pairs(gather(table["keys"], np.uint64), gather(table["docs"], np.int64)))
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values occur in the sorted ``known``."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values

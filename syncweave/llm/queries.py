@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncweave.llm import repeated_windows
+from syncweave.llm import host_quality, license_scan, main_text, packing, repeated_windows, url_rules
 from syncweave.sources.tables import read_table
 
 
@@ -16,3 +16,33 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words",
         F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["length"]).alias("n_removed"),
         F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return main_text.main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep by their URL; pages whose document is labelled poor or toxic teach the mined rules."""
+    pages = read_table(spark, folder, "pages")
+    labels = read_table(spark, folder, "labels").select(
+        "doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked"))
+    return url_rules.judge_urls(pages, pages.join(labels, pages.page_id == labels.doc_id).select("url", "blocked"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word and line facts of every document, and whether the rules and its host's record keep it."""
+    judged = host_quality.judge_documents(read_table(spark, folder, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "host", "fault_rate")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in the training sequences."""
+    return packing.pack_documents(read_table(spark, folder, "documents")).drop("ids")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents, with its licence and the words that differ from the usual notice."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))

@@ -43,6 +43,7 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
     last document.  Other columns are ignored.
     """
     groups = holders.group_count(docs, text_col)
+    splitters = holders.even_splitters(groups)
     chosen = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].cast("string").alias("text"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,26 +55,25 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
             ids.append(holders.doc_ids(batch["doc_id"])[words.text[at]])
             held += len(found)
             if held >= TASK_WINDOWS:
-                yield from holders.settle(np.concatenate(keys), np.concatenate(ids), groups)
+                yield from holders.settle(np.concatenate(keys), np.concatenate(ids), splitters)
                 keys, ids, held = [], [], 0
         if held:
-            yield from holders.settle(np.concatenate(keys), np.concatenate(ids), groups)
+            yield from holders.settle(np.concatenate(keys), np.concatenate(ids), splitters)
 
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
-        told_docs, told_keys = holders.told_keys(told)
-        return pa.concat_tables([as_result([]), *(cut_piece(p, told_docs, told_keys) for p in pieces(texts, "text"))])
+        known = holders.told_pairs(told)
+        return pa.concat_tables([as_result([]), *(cut_piece(p, known) for p in pieces(texts, "text"))])
 
-    def cut_piece(texts: pa.Table, told_docs: np.ndarray, told_keys: np.ndarray) -> pa.Table:
+    def cut_piece(texts: pa.Table, known: np.ndarray) -> pa.Table:
         ids, raw = holders.doc_ids(texts["doc_id"]), utf8(texts["text"])
         words = find_words(raw)
         keys, at = words.windows(words.hashes(), size)
         first_word = np.searchsorted(words.text, np.arange(len(raw) + 1))
+        at = at[holders.among(holders.pairs(keys, ids[words.text[at]]), known)]
         first_window = np.searchsorted(at, first_word)
         rows = []
         for i, doc in enumerate(texts["doc_id"].to_pylist()):
-            own = slice(first_window[i], first_window[i + 1])
-            asked = told_keys[np.searchsorted(told_docs, ids[i]):np.searchsorted(told_docs, ids[i], "right")]
-            repeated = at[own][np.isin(keys[own], asked)] - first_word[i]
+            repeated = at[first_window[i]:first_window[i + 1]] - first_word[i]
             gone = covered(repeated, size, first_word[i + 1] - first_word[i])
             left = raw[i].split()
             if len(repeated):
