@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncweave.llm import host_quality, license_scan, main_text, packing, repeated_windows, url_rules
+from syncweave.llm import host_quality, license_scan, main_text, near_duplicates, packing, repeated_windows, url_rules
 from syncweave.sources.tables import read_table
 
 
@@ -40,9 +40,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
-    return packing.pack_documents(read_table(spark, folder, "documents")).drop("ids")
+    return packing.pack_documents(read_table(spark, folder, "documents"), with_ids=False)
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents, with its licence and the words that differ from the usual notice."""
     return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to; its first document is kept."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
