@@ -28,7 +28,7 @@ BREAK, BREAK_ID = "<|endoftext|>", 49407
 CACHED_WORDS = 600_000
 OPEN_SEQUENCES = 512
 SCHEMA = ("doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-          "sequence_id bigint, offset bigint, ids binary")
+          "sequence_id bigint, offset bigint")
 
 
 class WordTokens:
@@ -62,8 +62,8 @@ class WordTokens:
 
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers, with the end token."""
-        split = [t.split() for t in texts]
-        words = {w for ws in split for w in ws}
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]  # the vocabulary has no capitals
+        words = set().union(*split)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         if new := words.difference(self.known):
@@ -141,8 +141,8 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text",
-                   size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Return the pieces of all documents with their token ids and places in sequences.
+                   size: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
+    """Return the pieces of all documents with their places in sequences and, if asked, their token ids.
 
     ``vocabulary`` is the path of the tokenizer file, by default the 49k word
     vocabulary in the folder that TOKENIZER_DIR names.  Each document ends with
@@ -152,7 +152,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     chosen = docs.select(docs[id_col].alias("doc_id"), docs[text_col].cast("string").alias("text"))
-    schema = SCHEMA.format(kind=chosen.schema["doc_id"].dataType.simpleString())
+    schema = SCHEMA.format(kind=chosen.schema["doc_id"].dataType.simpleString()) + (", ids binary" if with_ids else "")
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(path)
@@ -162,17 +162,17 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
             kind = piece.schema.field("doc_id").type
             for doc, ids in zip(piece["doc_id"].to_pylist(), tokens.ids(utf8(piece["text"]))):
                 packer.add(doc, ids)
-            yield from rows(packer, kind)
+            yield from rows(packer, kind, with_ids)
         packer.finish()
-        yield from rows(packer, kind)
+        yield from rows(packer, kind, with_ids)
 
     return chosen.mapInArrow(each, schema)
 
 
-def rows(packer: Packer, kind: pa.DataType | None) -> Iterator[pa.RecordBatch]:
+def rows(packer: Packer, kind: pa.DataType | None, with_ids: bool) -> Iterator[pa.RecordBatch]:
     if packer.done:
-        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
-        kinds = [kind, *[pa.int64()] * 6, pa.binary()]
+        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"] + ["ids"] * with_ids
+        kinds = [kind, *[pa.int64()] * 6] + [pa.binary()] * with_ids
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packer.done), kinds)], names)
         packer.done = []
 
