@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncweave.llm import host_quality, license_scan, main_text, near_duplicates, packing, repeated_windows, url_rules
+from syncweave.llm import (
+    decontamination,
+    host_quality,
+    license_scan,
+    main_text,
+    near_duplicates,
+    packing,
+    repeated_bytes,
+    repeated_windows,
+    url_rules,
+)
 from syncweave.sources.tables import read_table
 
 
@@ -51,3 +61,16 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to; its first document is kept."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document repeat an earlier document, and the digest of what is left."""
+    kept = repeated_bytes.remove_repeated_bytes(read_table(spark, folder, "documents"))
+    return kept.select(
+        "doc_id", "n_bytes", F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, r: n + r["length"]).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold a benchmark item, and where."""
+    return decontamination.benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

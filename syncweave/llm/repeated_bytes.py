@@ -12,12 +12,14 @@ are sorted only where a repeat can begin or end:
    surroundings, is open: some of its strings may repeat.
 3. The suffixes of open units are range-partitioned by sampled splitters on
    their leading bytes, sorted within each range, and equal neighbours found.
-   Equal suffixes fall in one range, so no match is cut by a border.
+   A suffix travels as its first two bytes and a fingerprint of its 50, so equal
+   suffixes sort together and fall in one range: no match is cut by a border.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,35 +32,157 @@ from syncweave.llm.words import BASE, BYTE_VALUE, mix, pieces, utf8
 
 MATCH_BYTES = 50
 PART_BYTES = 16
-UNIT_STRINGS = MATCH_BYTES - PART_BYTES + 1
-SCAN_BYTES = 1 << 20
+SCAN_BYTES = 1 << 18
 TASK_UNITS = 2_000_000
-SAMPLE_DOCS = 1000
+SAMPLED_TEXTS, SAMPLED_CHARS = 200, 20_000
+HIGH = np.uint64(0xFFFFFFFF00000000)
 RESULT = "doc_id bigint, kept binary, n_bytes bigint, removed array<struct<start:bigint,length:bigint>>"
 ARROW_RESULT = pa.schema([
     ("doc_id", pa.int64()), ("kept", pa.binary()), ("n_bytes", pa.int64()),
     ("removed", pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])))])
+FACTOR = {size: np.uint64(pow(int(BASE), size, 2**64)) for size in (1, 2, 4, 8, 16, 18)}
 
 
+@dataclass
 class Units:
-    """Units of one stretch of text: first string, number of strings, identity, and its text's position."""
-
-    def __init__(self, data: np.ndarray, base: int, owner: np.ndarray):
-        def join(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-            """Hashes of strings from the hashes of their first and last ``size`` bytes."""
-            count = len(right) - (len(data) - len(left) + 1 - 0 - (len(data) - len(left) + 1)) if False else None
-            return count
-
-        one = BYTE_VALUE[data]
-        sums = {1: one}
-        for size in (1, 2, 4, 8, 16):
-            sums[2 * size] = sums[size][:-size] * power(size) + sums[size][size:]
-        whole = sums[32][:len(data) - 49] * power(18) + sums[16][32:len(data) - 17] * power(2) + sums[2][48:]
-        least = mix(sums[16])
-        for step in (1, 2, 4, 8, 16, 3):  # smallest of 2, 4, 8, 16, 32 and at last 35 neighbours
-            least = np.minimum(least[:-step], least[step:])
-        inside = owner[:len(whole)] == owner[MATCH_BYTES - 1:]
-        change = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (owner[1:len(whole)] != owner[:len(whole) - 1])
-                                                | (inside[1:] != inside[:-1]), [True]]))
-        first = np.concatenate([np.arange(a, b, UNIT_STRINGS) for a, b in zip(change[:-1], change[1:])]) if False else change[:-1]
-        self.strings = whole
+    """The units of one stretch of text: first string, number of strings, identity and text of each."""
+
+    first: np.ndarray
+    count: np.ndarray
+    keys: np.ndarray
+    text: np.ndarray
+    suffixes: np.ndarray
+
+    def spread(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of all strings of the chosen units, and the text of each."""
+        count = self.count[chosen]
+        ends = np.cumsum(count)
+        steps = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count, count)
+        return np.repeat(self.first[chosen], count) + steps, np.repeat(self.text[chosen], count)
+
+
+def scan(texts: list[bytes]) -> Iterator[tuple[int, Units]]:
+    """Stretches of the texts, joined by one byte, with their first positions and units."""
+    data = np.frombuffer(b"\n".join(texts), dtype=np.uint8)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) + 1 for t in texts])
+    text[np.cumsum([len(t) + 1 for t in texts], dtype=np.int64) - 1] = -1  # the bytes between texts
+    text = text[:len(data)]
+    for base in range(0, len(data) - MATCH_BYTES + 1, SCAN_BYTES):
+        stretch = slice(base, base + SCAN_BYTES + MATCH_BYTES - 1)
+        yield base, find_units(data[stretch], text[stretch])
+
+
+def find_units(data: np.ndarray, text: np.ndarray) -> Units:
+    sums = {1: BYTE_VALUE[data]}
+    for size in (1, 2, 4, 8, 16):
+        sums[2 * size] = sums[size][:-size] * FACTOR[size] + sums[size][size:]
+    strings = len(data) - MATCH_BYTES + 1
+    whole = mix(sums[32][:strings] * FACTOR[18] + sums[16][32:32 + strings] * FACTOR[2] + sums[2][48:])
+    least = mix(sums[16])
+    for step in (1, 2, 4, 8, 16, 3):  # the smallest of 2, 4, 8, 16, 32 and at last 35 parts
+        least = np.minimum(least[:-step], least[step:])
+    inside = (text[:strings] == text[MATCH_BYTES - 1:]) & (text[:strings] >= 0)
+    border = np.ones(strings + 1, dtype=bool)
+    border[1:-1] = (least[1:] != least[:-1]) | (inside[1:] != inside[:-1]) | (text[1:strings] != text[:strings - 1])
+    edges = np.flatnonzero(border)
+    if np.diff(edges).max() > MATCH_BYTES:  # periodic text; first and last string must cover a unit
+        edges = np.unique(np.concatenate([edges, *(np.arange(a, b, MATCH_BYTES) for a, b in zip(edges[:-1], edges[1:])
+                                                   if b - a > MATCH_BYTES)]))
+    first, last = edges[:-1], edges[1:] - 1
+    valid = inside[first]
+    first, last = first[valid], last[valid]
+    ends = mix(whole[first] * BASE + whole[last] + (last - first).astype(np.uint64))
+    lead = data[:strings].astype(np.uint64) << np.uint64(56) | data[1:strings + 1].astype(np.uint64) << np.uint64(48)
+    return Units(first, last - first + 1, least[first] & HIGH | ends >> np.uint64(32), text[first], lead | whole >> np.uint64(16))
+
+
+def open_units(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tell first holders which of their units share a part with a unit of another document."""
+    if not len(keys):
+        return keys, docs
+    part = keys & HIGH
+    first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+    several = np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)
+    shared = np.repeat(several, np.diff(np.append(first, len(keys))))
+    return mix(keys[shared]), docs[shared]
+
+
+def sampled_splitters(texts: DataFrame, groups: int) -> np.ndarray:
+    """Borders that give ranges of suffixes similar sizes; they only balance the work."""
+    rows = texts.where(F.length("text") >= MATCH_BYTES).select(F.substring("text", 1, SAMPLED_CHARS)).limit(SAMPLED_TEXTS).collect()
+    found = np.sort(np.concatenate([np.zeros(1, np.uint64), *(u.suffixes for _, u in scan([r[0].encode() for r in rows]))]))
+    return found[np.arange(1, groups) * len(found) // groups]
+
+
+def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Return each document's remaining bytes and the byte intervals that were removed.
+
+    A byte is removed if it lies in a 50-byte string that also starts in a
+    document with a smaller id; strings are judged on the input texts.  ``kept``
+    may split a character at a cut.  A null text is empty; shorter texts lose
+    nothing; rows that repeat an id don't count as earlier than each other; a row
+    without an id counts as the last document.  Other columns are ignored.
+    """
+    groups = holders.group_count(docs, text_col)
+    chosen = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].cast("string").alias("text"))
+    unit_ranges = holders.even_splitters(groups) & HIGH
+    suffix_ranges = sampled_splitters(chosen, groups)
+
+    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids, held = [], [], 0
+        for piece in (p for batch in batches for p in pieces(batch, "text")):
+            own = holders.doc_ids(piece["doc_id"])
+            for _, found in scan(utf8(piece["text"])):
+                keys.append(found.keys)
+                ids.append(own[found.text])
+                held += len(found.keys)
+            if held >= TASK_UNITS:
+                yield from holders.settle(np.concatenate(keys), np.concatenate(ids), unit_ranges)
+                keys, ids, held = [], [], 0
+        if held:
+            yield from holders.settle(np.concatenate(keys), np.concatenate(ids), unit_ranges)
+
+    def suffixes(texts: pa.Table, told: pa.Table) -> pa.Table:
+        known, keys, ids = holders.told_pairs(told), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for piece in pieces(texts, "text"):
+            own = holders.doc_ids(piece["doc_id"])
+            for _, found in scan(utf8(piece["text"])):
+                is_open = holders.among(holders.pairs(mix(found.keys), own[found.text]), known)
+                at, text = found.spread(is_open)
+                keys.append(found.suffixes[at])
+                ids.append(own[text])
+        blocks = holders.settle(np.concatenate(keys), np.concatenate(ids), suffix_ranges)
+        return pa.concat_tables([told, pa.Table.from_batches(blocks, holders.ARROW_BLOCKS)])
+
+    def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
+        known = holders.told_pairs(told)
+        return pa.concat_tables([as_result([]), *(cut_piece(p, known) for p in pieces(texts, "text"))])
+
+    def cut_piece(texts: pa.Table, known: np.ndarray) -> pa.Table:
+        own, raw = holders.doc_ids(texts["doc_id"]), utf8(texts["text"])
+        steps = np.zeros(sum(len(t) + 1 for t in raw) + MATCH_BYTES, dtype=np.int32)
+        for base, found in scan(raw):
+            ids = own[found.text]
+            whole = holders.among(holders.pairs(found.keys, ids), known)
+            np.add.at(steps, base + found.first[whole], 1)
+            np.add.at(steps, base + (found.first + found.count)[whole] + MATCH_BYTES - 1, -1)
+            at, text = found.spread(holders.among(holders.pairs(mix(found.keys), ids), known))
+            at = base + at[holders.among(holders.pairs(found.suffixes[at], own[text]), known)]
+            np.add.at(steps, at, 1)
+            np.add.at(steps, at + MATCH_BYTES, -1)
+        gone, start, rows = np.cumsum(steps) > 0, 0, []
+        for doc, text in zip(texts["doc_id"].to_pylist(), raw):
+            mask = gone[start:start + len(text)]
+            rows.append((doc, np.frombuffer(text, np.uint8)[~mask].tobytes(), len(text), intervals(mask)))
+            start += len(text) + 1
+        return as_result(rows)
+
+    parted = chosen.withColumn("part", holders.doc_part("doc_id", groups))
+    told = holders.answers(chosen.mapInArrow(units, holders.BLOCK_SCHEMA), groups, open_units)
+    told = holders.answers(parted.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(suffixes, holders.BLOCK_SCHEMA), groups)
+    return parted.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(cut, RESULT)
+
+
+def as_result(rows: list[tuple]) -> pa.Table:
+    columns = list(zip(*rows)) or [()] * len(ARROW_RESULT)
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, ARROW_RESULT)], schema=ARROW_RESULT)
