@@ -128,6 +128,12 @@ def pairs(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return mix(keys + mix(docs.view(np.uint64)))
 
 
+def merged(told: pa.Table) -> pa.Table:
+    """The answers of one group of documents as one block."""
+    part = told["part"].to_pylist()[:1]
+    return as_table([(p, p, squeeze(gather(told["keys"], np.uint64)), squeeze(gather(told["docs"], np.int64))) for p in part])
+
+
 def told_pairs(table: pa.Table) -> np.ndarray:
     """The answers of one group of documents."""
     return np.unique(pairs(gather(table["keys"], np.uint64), gather(table["docs"], np.int64)))

@@ -152,7 +152,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 keys.append(found.suffixes[at])
                 ids.append(own[text])
         blocks = holders.settle(np.concatenate(keys), np.concatenate(ids), suffix_ranges)
-        return pa.concat_tables([told, pa.Table.from_batches(blocks, holders.ARROW_BLOCKS)])
+        return pa.concat_tables([holders.merged(told), pa.Table.from_batches(blocks, holders.ARROW_BLOCKS)])
 
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
         known = holders.told_pairs(told)
