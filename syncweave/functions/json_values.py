@@ -1,7 +1,7 @@
 """JSON property bags as Spark variants.
 
 A bag is stored as JSON text.  ``try_parse_json`` gives null for malformed text
-and for objects with a repeated key, and the cast to ``map<string, variant>``
+(but ignores what follows a first complete value, hence :func:`is_json`) and for objects with a repeated key, and the cast to ``map<string, variant>``
 gives null for anything that is not an object, so :func:`json_object` is null
 exactly when a bag is unusable.  Variants keep ``12`` and ``"12"`` apart and
 tell a JSON null from a missing key.
@@ -13,9 +13,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    The parser stops after the first complete value.  Put into an array before a
+    marker that the text can't foresee, a value with anything after it no longer
+    gives an array of just the two.
+    """
+    marker = F.xxhash64(text).cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))).try_cast("array<variant>")
+    return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)).try_cast("string") == marker), F.lit(False))
+
+
 def json_object(text: Column) -> Column:
     """``map<string, variant>`` of a JSON object's top-level keys, or null."""
-    return F.try_parse_json(text).try_cast("map<string,variant>")
+    return F.when(is_json(text), F.try_parse_json(text).try_cast("map<string,variant>"))
 
 
 def value_kind(v: Column) -> Column:
@@ -40,11 +52,6 @@ def raw_texts(text: Column) -> Column:
     return F.from_json(text, "map<string,string>")
 
 
-def is_nested(v: Column) -> Column:
-    schema = F.schema_of_variant(v)
-    return schema.startswith("ARRAY") | schema.startswith("OBJECT")
-
-
 def value_text(v: Column, raw: Column | None = None) -> Column:
     """Delivery text of a value: a string as itself, anything else as compact JSON text.
 

@@ -75,6 +75,7 @@ def deliver_requests(requests: DataFrame, send: Sender, run_id: str, senders: in
     per-task loop is the network call itself; everything around it stays in
     Spark.  The caller persists the returned log before reading it twice.
     """
+    senders = max(1, min(senders, calls_per_minute))
     share = max(1, calls_per_minute // senders)
     framed = (requests if "request_id" in requests.columns else request_ids(requests, run_id)).select(
         "request_id", "object_type", "body", "row_ids", "sent_ids")
@@ -135,8 +136,9 @@ def table_delivery(requests: DataFrame, records: DataFrame, run_id: str,
     """
     framed = request_ids(requests, run_id)
     pos = framed.select("request_id", "object_type", F.posexplode(F.arrays_zip("sent_ids", "id_properties")).alias("_i", "_p"))
-    ids = pos.select("request_id", "object_type", F.col("_p.sent_ids").alias("target_key"),
-                     F.col("_p.id_properties").alias("id_property")).distinct()
+    ids = (pos.groupBy("request_id", "object_type", F.col("_p.sent_ids").alias("target_key"))
+           .agg(F.max_by("_p", "_i").alias("_last"))
+           .select("request_id", "object_type", "target_key", F.col("_last.id_properties").alias("id_property")))
     matches = record_index(records, ids)
     judged = (ids.withColumn("_idp", F.coalesce("id_property", F.lit("")))
               .join(matches, ["object_type", "target_key", "_idp"])

@@ -70,10 +70,6 @@ def record_index(records: DataFrame, identities: DataFrame) -> DataFrame:
                     F.when(F.col("n_matches") == 1, F.col("record_id")).alias("record_id")))
 
 
-def eligible_payloads(outbox: DataFrame, maps: DataFrame, as_of: datetime, window_minutes) -> DataFrame:
-    return payload_frame(pending_filter(outbox, as_of, window_minutes), maps)
-
-
 def unmatched_targets(payloads: DataFrame, records: DataFrame) -> DataFrame:
     """Unskipped payloads whose identity matches no record of their type, or several."""
     sendable = payloads.where(F.col("skip_reason").isNull())

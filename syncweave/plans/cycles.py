@@ -88,12 +88,18 @@ class SenderDestination:
         return dv.deliver_requests(requests, self.send, run_id, **kwargs)
 
     def deliver_records(self, spark, sends: DataFrame, run_id: str, as_of: datetime) -> DataFrame:
-        """One request per send; the attempt log is kept beside the outcomes."""
+        """One request per send.
+
+        The attempt log is written before it is read, so that judging the
+        outcomes never calls the destination again.
+        """
         requests = dv.record_requests(sends, run_id)
         kwargs = dict(senders=self.senders, calls_per_minute=self.calls_per_minute, **self.options)
         if self.sleep is not None:
             kwargs["sleep"] = self.sleep
-        log = dv.deliver_requests(requests.drop("entity_id", "transition"), self.send, run_id, **kwargs)
+        path = new_run_dir(spark, "record-attempts")
+        dv.deliver_requests(requests.drop("entity_id", "transition"), self.send, run_id, **kwargs).write.parquet(path)
+        log = spark.read.schema(dv.LOG_SCHEMA).parquet(path)
         outcomes = dv.record_outcomes(log)
         keys = requests.select("request_id", "transition")
         return outcomes.join(keys, "request_id").select("entity_id", "transition", "succeeded", "message")

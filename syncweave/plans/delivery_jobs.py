@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,23 +43,21 @@ def deliver_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drain_backlog(spark: SparkSession, live_path: str, maps: DataFrame, destination, base: str,
-                  max_rows: int | None = None, max_cycles: int = 1000, **run_options) -> DataFrame:
+                  max_rows: int | None = None, **run_options) -> DataFrame:
     """Repeat outbox cycles on the live outbox at ``live_path``, window off, until no row is eligible.
 
     By default a cycle takes the whole backlog (no per-run row limit), so the
     number of cycles is bounded by the retry limit, not by the backlog size.
     Every cycle moves each fetched row out of eligibility (claimed, delivered,
-    or one retry closer to exhaustion), so the loop ends; ``max_cycles`` only
-    guards against a destination that never answers.  Each cycle rewrites only
-    the partitions it touched.
+    or one retry closer to exhaustion), so the loop ends.  Each cycle rewrites
+    only the partitions it touched.
     """
-    for n in range(max_cycles):
+    for n in count():
         run = OutboxRun(run_dir=f"{base}/cycle-{n:04d}", window_minutes=None, run_id=f"backfill-{n:04d}",
                         max_rows=max_rows, **run_options)
         after = outbox_cycle(spark, read_outbox(spark, live_path), maps, destination, run, live_path)
         if after is None:
             return read_outbox(spark, live_path).select(*OUTBOX_COLUMNS)
-    raise RuntimeError(f"backlog not drained after {max_cycles} cycles")
 
 
 def outbox_backfill(spark: SparkSession, folder: str) -> DataFrame:

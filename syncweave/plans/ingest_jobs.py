@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from syncweave.operators import ingest as ig
 from syncweave.session import new_run_dir
-from syncweave.sources.tables import OUTBOX_COLUMNS, Tables, write_outbox, write_table
+from syncweave.sources.tables import Tables, read_outbox, write_outbox, write_table
 
 
 def append_changes(spark: SparkSession, feed: DataFrame, outbox: DataFrame, outbox_path: str,
@@ -27,7 +27,7 @@ def change_ingest(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     run = new_run_dir(spark, "change-ingest")
     append_changes(spark, t.change_feed, t.change_rows, run + "/outbox", run + "/quarantine")
-    return spark.read.parquet(run + "/outbox").select(*OUTBOX_COLUMNS, "change_date")
+    return read_outbox(spark, run + "/outbox")
 
 
 # ---- Reference SQL (DuckDB) -------------------------------------------------

@@ -10,7 +10,7 @@ from syncweave.operators import dead_letters as dl
 from syncweave.operators import outbox as ob
 from syncweave.session import new_run_dir
 from syncweave.sources.tables import (
-    DEAD_LETTER_COLUMNS, OUTBOX_COLUMNS, Tables, read_outbox, write_dead_letters, write_outbox,
+    DEAD_LETTER_COLUMNS, OUTBOX_COLUMNS, Tables, read_dead_letters, read_outbox, write_dead_letters, write_outbox,
 )
 
 AS_OF = settings.DEFAULT_AS_OF
@@ -77,7 +77,7 @@ def dead_letter_append(spark: SparkSession, folder: str) -> DataFrame:
     rows = dl.dead_letter_append(t.change_rows, t.dead_letters, AS_OF)
     path = new_run_dir(spark, "dead-letter-append") + "/dead_letters"
     write_dead_letters(rows, path)
-    return spark.read.parquet(path).select(*DEAD_LETTER_COLUMNS)
+    return read_dead_letters(spark, path)
 
 
 def dead_letter_purge(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def dead_letter_move(spark: SparkSession, folder: str) -> DataFrame:
     appended = dl.dead_letter_append(t.change_rows, t.dead_letters, AS_OF)
     write_dead_letters(dl.dead_letter_table_after(t.dead_letters, appended), run + "/dead_letters")
     write_outbox(dl.dead_letter_purge(t.change_rows), run + "/outbox")
-    return spark.read.parquet(run + "/dead_letters").select(*DEAD_LETTER_COLUMNS)
+    return read_dead_letters(spark, run + "/dead_letters")
 
 
 def dead_letter_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ invented; only a local-mode session without one gets a private folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -48,7 +49,7 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not (sc.master or "").startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master or ""):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     folder = tempfile.mkdtemp(prefix="syncweave-")
     spark.conf.set("spark.checkpoint.dir", folder)

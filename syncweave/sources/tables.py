@@ -23,6 +23,13 @@ DEAD_LETTER_COLUMNS = [
     "properties", "last_changed_at", "sync_attempted_at", "sync_error", "retry_count",
     "dlq_inserted_at",
 ]
+#: Written tables are read with their schemas, as a table without rows has no file to tell it.
+OUTBOX_SCHEMA = ("row_id string, object_type string, remote_id string, business_key string, business_key_property string, "
+                 "properties string, last_changed_at timestamp, sync_attempted_at timestamp, sync_succeeded_at timestamp, "
+                 "sync_status string, sync_error string, retry_count bigint, change_date date")
+DEAD_LETTER_SCHEMA = ("row_id string, object_type string, remote_id string, business_key string, business_key_property string, "
+                      "properties string, last_changed_at timestamp, sync_attempted_at timestamp, sync_error string, "
+                      "retry_count bigint, dlq_inserted_at timestamp, dlq_date date")
 STATE_COLUMNS = [
     "id", "last_known_status", "first_seen_at", "last_updated_at", "target_id",
     "last_sync_status", "last_sync_error", "audit_note",
@@ -86,7 +93,12 @@ def write_dead_letters(rows: DataFrame, path: str, mode: str = "append") -> None
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
     """Read an outbox written by :func:`write_outbox`, columns in table order."""
-    return spark.read.parquet(path).select(*OUTBOX_COLUMNS, "change_date")
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(path).select(*OUTBOX_COLUMNS, "change_date")
+
+
+def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
+    """Read a dead-letter table written by :func:`write_dead_letters`, columns in table order."""
+    return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(path).select(*DEAD_LETTER_COLUMNS)
 
 
 def write_table(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
