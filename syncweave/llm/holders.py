@@ -15,10 +15,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncweave.llm.words import mix
+from syncweave.llm.words import mix, pieces
 
 GROUP_BYTES = 8 << 20
 BLOCK_SCHEMA = "bucket int, part int, keys binary, docs binary"
@@ -33,23 +34,48 @@ def group_count(docs: DataFrame, text_col: str) -> int:
     return max(total // GROUP_BYTES + 1, 2 * tasks)
 
 
-def doc_part(id_col: str, parts: int):
-    """The group of a document; one without an id counts as the last document."""
-    return F.pmod(F.coalesce(F.col(id_col).cast("bigint"), F.lit(int(LAST))), F.lit(parts)).cast("int")
-
-
 def doc_ids(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Document ids; a document without one counts as the last."""
     filled = column.cast(pa.int64()).fill_null(int(LAST))
     return filled.to_numpy(zero_copy_only=False) if isinstance(filled, pa.Array) else filled.to_numpy()
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    """64-bit values as eight byte planes; planes that hardly change compress to almost nothing."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """64-bit values as compressed byte planes; sorted keys are stored as the steps between them."""
+    steps = np.diff(values, prepend=values.dtype.type(0)) if values.dtype == np.uint64 else values
+    return zstandard.compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T), 1)
 
 
 def unsqueeze(block: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(block, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(8, -1)
+    steps = np.ascontiguousarray(planes.T).view(kind).ravel()
+    return np.cumsum(steps, dtype=kind) if kind == np.uint64 else steps
+
+
+def grouped_texts(docs: DataFrame, groups: int) -> DataFrame:
+    """The documents (doc_id, text) as compressed blocks per group, which move at about half the size."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            part = doc_ids(batch["doc_id"]) % groups
+            order = np.argsort(part, kind="stable")
+            rows, part = batch.take(pa.array(order)), part[order]
+            edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+            for a, b in zip(edges[:-1], edges[1:]):
+                block = pa.BufferOutputStream()
+                with pa.ipc.new_stream(block, rows.schema, options=options) as out:
+                    out.write_batch(rows.slice(a, b - a))
+                yield pa.RecordBatch.from_arrays([pa.array([part[a]], pa.int32()), pa.array([block.getvalue().to_pybytes()], pa.binary())],
+                                                 ["part", "texts"])
+
+    return docs.mapInArrow(each, "part int, texts binary")
+
+
+def stored_texts(table: pa.Table) -> Iterator[pa.Table]:
+    """The documents of one group, a few MB at a time."""
+    for block in table["texts"]:
+        yield from pieces(pa.ipc.open_stream(block.as_buffer()).read_all(), "text")
 
 
 def gather(blocks: pa.ChunkedArray, kind: type) -> np.ndarray:

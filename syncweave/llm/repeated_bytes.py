@@ -144,7 +144,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def suffixes(texts: pa.Table, told: pa.Table) -> pa.Table:
         known, keys, ids = holders.told_pairs(told), [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for piece in pieces(texts, "text"):
+        for piece in holders.stored_texts(texts):
             own = holders.doc_ids(piece["doc_id"])
             for _, found in scan(utf8(piece["text"])):
                 is_open = holders.among(holders.pairs(mix(found.keys), own[found.text]), known)
@@ -156,7 +156,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
         known = holders.told_pairs(told)
-        return pa.concat_tables([as_result([]), *(cut_piece(p, known) for p in pieces(texts, "text"))])
+        return pa.concat_tables([as_result([]), *(cut_piece(p, known) for p in holders.stored_texts(texts))])
 
     def cut_piece(texts: pa.Table, known: np.ndarray) -> pa.Table:
         own, raw = holders.doc_ids(texts["doc_id"]), utf8(texts["text"])
@@ -177,7 +177,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             start += len(text) + 1
         return as_result(rows)
 
-    parted = chosen.withColumn("part", holders.doc_part("doc_id", groups))
+    parted = holders.grouped_texts(chosen, groups)
     told = holders.answers(chosen.mapInArrow(units, holders.BLOCK_SCHEMA), groups, open_units)
     told = holders.answers(parted.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(suffixes, holders.BLOCK_SCHEMA), groups)
     return parted.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(cut, RESULT)

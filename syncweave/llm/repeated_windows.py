@@ -62,7 +62,7 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
         known = holders.told_pairs(told)
-        return pa.concat_tables([as_result([]), *(cut_piece(p, known) for p in pieces(texts, "text"))])
+        return pa.concat_tables([as_result([]), *(cut_piece(p, known) for p in holders.stored_texts(texts))])
 
     def cut_piece(texts: pa.Table, known: np.ndarray) -> pa.Table:
         ids, raw = holders.doc_ids(texts["doc_id"]), utf8(texts["text"])
@@ -82,5 +82,4 @@ def remove_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: s
         return as_result(rows)
 
     told = holders.answers(chosen.mapInArrow(windows, holders.BLOCK_SCHEMA), groups)
-    parted = chosen.withColumn("part", holders.doc_part("doc_id", groups))
-    return parted.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(cut, RESULT)
+    return holders.grouped_texts(chosen, groups).groupBy("part").cogroup(told.groupBy("part")).applyInArrow(cut, RESULT)
