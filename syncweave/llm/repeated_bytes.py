@@ -3,7 +3,7 @@
 Sorting every suffix of a corpus would move fifty times its size, so suffixes
 are sorted only where a repeat can begin or end:
 
-1. Each 50-byte string is represented by the smallest hash among its 16-byte
+1. Each 50-byte string is represented by the smallest hash among its 24-byte
    parts.  Neighbouring strings mostly share that part, and together they form a
    unit.  Equal strings have equal smallest parts, so a string can only repeat
    in units that share one.
@@ -31,7 +31,7 @@ from syncweave.llm.intervals import intervals
 from syncweave.llm.words import BASE, BYTE_VALUE, mix, pieces, utf8
 
 MATCH_BYTES = 50
-PART_BYTES = 16
+PART_BYTES = 24
 SCAN_BYTES = 1 << 18
 TASK_UNITS = 2_000_000
 SAMPLED_TEXTS, SAMPLED_CHARS = 200, 20_000
@@ -78,8 +78,8 @@ def find_units(data: np.ndarray, text: np.ndarray) -> Units:
         sums[2 * size] = sums[size][:-size] * FACTOR[size] + sums[size][size:]
     strings = len(data) - MATCH_BYTES + 1
     whole = mix(sums[32][:strings] * FACTOR[18] + sums[16][32:32 + strings] * FACTOR[2] + sums[2][48:])
-    least = mix(sums[16])
-    for step in (1, 2, 4, 8, 16, 3):  # the smallest of 2, 4, 8, 16, 32 and at last 35 parts
+    least = mix(sums[16][:-8] * FACTOR[8] + sums[8][16:])
+    for step in (1, 2, 4, 8, 11):  # the smallest of 2, 4, 8, 16 and at last 27 parts
         least = np.minimum(least[:-step], least[step:])
     inside = (text[:strings] == text[MATCH_BYTES - 1:]) & (text[:strings] >= 0)
     border = np.ones(strings + 1, dtype=bool)
