@@ -110,13 +110,17 @@ def aged_out_rows(outbox: DataFrame, as_of: datetime = settings.DEFAULT_AS_OF,
     return rows.withColumn("age_minutes", minutes_between(F.col("last_changed_at"), ts(as_of)))
 
 
+def stale_claim(as_of: datetime, stale_minutes: int = settings.STALE_CLAIM_MINUTES):
+    """Predicate of rows that were claimed too long ago, or at an unknown time, and have no outcome."""
+    attempted = F.col("sync_attempted_at")
+    return (F.col("sync_status") == "IN_PROGRESS") & (
+        attempted.isNull() | (attempted < ts(as_of - timedelta(minutes=stale_minutes))))
+
+
 def stuck_claims(outbox: DataFrame, as_of: datetime = settings.DEFAULT_AS_OF,
                  stale_minutes: int = settings.STALE_CLAIM_MINUTES) -> DataFrame:
     """IN_PROGRESS rows claimed long ago (or never stamped) that have no outcome."""
-    limit = as_of - timedelta(minutes=stale_minutes)
-    pred = (F.col("sync_status") == "IN_PROGRESS") & (
-        F.col("sync_attempted_at").isNull() | (F.col("sync_attempted_at") < ts(limit)))
-    rows = distinct_rows(outbox.where(pred).select(
+    rows = distinct_rows(outbox.where(stale_claim(as_of, stale_minutes)).select(
         "row_id", "object_type", "remote_id", "sync_attempted_at", "retry_count"))
     return rows.withColumn("stuck_minutes", minutes_between(F.col("sync_attempted_at"), ts(as_of)))
 

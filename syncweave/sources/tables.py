@@ -39,7 +39,7 @@ RECORD_COLUMNS = ["target_id", "object_type", "properties", "updated_at"]
 TABLE_NAMES = (
     "change_rows", "change_feed", "dead_letters", "crm_records", "property_maps",
     "pipeline_stages", "invoice_snapshot", "sync_state", "status_observations",
-    "send_attempts",
+    "send_attempts", "transition_log",
 )
 
 

@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "change_rows", "change_feed", "dead_letters", "crm_records", "property_maps",
     "pipeline_stages", "invoice_snapshot", "sync_state", "status_observations", "send_attempts",
+    "transition_log",
 )
 
 
