@@ -19,6 +19,7 @@ from collections import deque
 from collections.abc import Callable
 from datetime import datetime, timezone
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -63,9 +64,15 @@ def _retry_after(value) -> float:
     return float(text) if text.isdigit() else settings.DEFAULT_RETRY_AFTER_S
 
 
+def calls_since(log: DataFrame, start: float) -> list[float]:
+    """When the calls of a log after ``start`` were made, in seconds; the call quota bounds their number."""
+    seconds = F.unix_micros("sent_at") / 1e6
+    return sorted(r[0] for r in log.select(seconds.alias("s")).where(F.col("s") > start).collect())
+
+
 def deliver_requests(requests: DataFrame, send: Sender, run_id: str, senders: int = 4,
                      calls_per_minute: int = settings.CALLS_PER_MINUTE,
-                     max_attempts: int = settings.MAX_ATTEMPTS,
+                     max_attempts: int = settings.MAX_ATTEMPTS, earlier: DataFrame | None = None,
                      sleep: Callable[[float], None] = time.sleep,
                      clock: Callable[[], float] = time.time) -> DataFrame:
     """Send every request (one row per request) and return the attempt log.
@@ -74,16 +81,20 @@ def deliver_requests(requests: DataFrame, send: Sender, run_id: str, senders: in
     request_id or a batch_no to derive one from.  The
     per-task loop is the network call itself; everything around it stays in
     Spark.  The caller persists the returned log before reading it twice.
+    ``earlier`` is the log of the calls made so far; those of the last minute,
+    at most ``calls_per_minute``, are dealt to the tasks and count against their
+    shares.
     """
     senders = max(1, min(senders, calls_per_minute))
-    share = max(1, calls_per_minute // senders)
+    share = calls_per_minute // senders
     framed = (requests if "request_id" in requests.columns else request_ids(requests, run_id)).select(
         "request_id", "object_type", "body", "row_ids", "sent_ids")
+    past = calls_since(earlier, clock() - 60) if earlier is not None else []
 
     def run(batches):
         import pandas as pd
 
-        recent: deque = deque()
+        recent: deque = deque(past[TaskContext.get().partitionId() % senders::senders])
         for pdf in batches:
             out = []
             for req in pdf.itertuples(index=False):

@@ -136,22 +136,27 @@ def uncached_keys(transitions: DataFrame) -> DataFrame:
     return transitions.where(F.col("cached_target_id").isNull()).select("entity_id")
 
 
+def with_target_ids(transitions: DataFrame, records: DataFrame,
+                    key_property: str = settings.INVOICE_KEY_PROPERTY) -> DataFrame:
+    """Add ``target_id`` and its ``source``: a cached deal id wins, others are looked up, misses stay null."""
+    found = (deal_keys(records, key_property).groupBy("job_ref").agg(F.max("target_id").alias("found_id")))
+    cached = F.col("cached_target_id")
+    return (transitions.join(found, cached.isNull() & (F.col("entity_id") == F.col("job_ref")), "left")
+            .withColumn("target_id", F.coalesce(cached, "found_id"))
+            .withColumn("source", F.when(cached.isNotNull(), F.lit("cached"))
+                        .when(F.col("found_id").isNotNull(), F.lit("found")))
+            .drop("job_ref", "found_id"))
+
+
 def resolve_target_ids(transitions: DataFrame, records: DataFrame,
                        key_property: str = settings.INVOICE_KEY_PROPERTY) -> DataFrame:
-    """A cached deal id wins; uncached invoices are looked up; misses stay null."""
-    found = search_targets(records, uncached_keys(transitions), key_property).select(
-        F.col("job_ref").alias("entity_id"), F.col("target_id").alias("found_id"))
-    joined = transitions.join(found, "entity_id", "left")
-    cached = F.col("cached_target_id").isNotNull()
-    return joined.select(
-        "entity_id", "transition",
-        F.when(cached, F.col("cached_target_id")).otherwise(F.col("found_id")).alias("target_id"),
-        F.when(cached, F.lit("cached")).when(F.col("found_id").isNotNull(), F.lit("found")).alias("source"))
+    """The deal id of each transition and where it comes from."""
+    return with_target_ids(transitions, records, key_property).select("entity_id", "transition", "target_id", "source")
 
 
-def attach_target_state(resolved: DataFrame, records: DataFrame,
-                        install_property: str = settings.INSTALL_PROPERTY) -> DataFrame:
-    """Current pipeline, stage and install status of each row's record, if it exists."""
+def with_target_state(resolved: DataFrame, records: DataFrame,
+                      install_property: str = settings.INSTALL_PROPERTY) -> DataFrame:
+    """Add the current pipeline, stage and install status of each row's record, if it exists."""
     props = F.col("properties")
     current = records.select(
         "target_id", F.lit(True).alias("_found"),
@@ -159,45 +164,53 @@ def attach_target_state(resolved: DataFrame, records: DataFrame,
         F.try_element_at(props, F.lit("dealstage")).alias("dealstage"),
         F.try_element_at(props, F.lit(install_property)).alias("install_status"))
     return (resolved.join(current, "target_id", "left")
-            .select("entity_id", "transition", "target_id",
-                    F.coalesce(F.col("_found"), F.lit(False)).alias("target_found"),
-                    "pipeline", "dealstage", "install_status"))
+            .withColumn("target_found", F.coalesce("_found", F.lit(False))).drop("_found"))
 
 
-def lookup_stage(attached: DataFrame, stages: DataFrame) -> DataFrame:
-    """The won stage of each record's current pipeline; unlisted or missing gives none.
+def attach_target_state(resolved: DataFrame, records: DataFrame,
+                        install_property: str = settings.INSTALL_PROPERTY) -> DataFrame:
+    """The record state that each transition's update would meet."""
+    return with_target_state(resolved, records, install_property).select(
+        "entity_id", "transition", "target_id", "target_found", "pipeline", "dealstage", "install_status")
+
+
+def with_won_stage(attached: DataFrame, stages: DataFrame) -> DataFrame:
+    """Add the won stage of each record's current pipeline; unlisted or missing gives none.
 
     The stage table has one row per pipeline; Catalyst and adaptive execution
     broadcast it when it is small and fall back to a shuffle join when not.
     """
-    won = stages.select("pipeline", "won_stage")
-    return (attached.join(won, "pipeline", "left")
-            .select("entity_id", "transition", "target_id", "pipeline", "won_stage",
-                    F.col("won_stage").isNotNull().alias("stage_mapped")))
+    return (attached.join(stages.select("pipeline", "won_stage"), "pipeline", "left")
+            .withColumn("stage_mapped", F.col("won_stage").isNotNull()))
 
 
-def transition_payloads(staged: DataFrame, as_of: datetime = settings.DEFAULT_AS_OF,
-                        install_property: str = settings.INSTALL_PROPERTY, rules=DEFAULT_RULES) -> DataFrame:
-    """Property, value and audit note of each transition; the pipeline is never written.
+def lookup_stage(attached: DataFrame, stages: DataFrame) -> DataFrame:
+    """The won stage that each transition's deal would move to."""
+    return with_won_stage(attached, stages).select(
+        "entity_id", "transition", "target_id", "pipeline", "won_stage", "stage_mapped")
+
+
+def with_payload(staged: DataFrame, as_of: datetime = settings.DEFAULT_AS_OF,
+                 install_property: str = settings.INSTALL_PROPERTY, rules=DEFAULT_RULES) -> DataFrame:
+    """Add the property, value and audit note that each transition writes; never the pipeline.
 
     An unknown rule label raises an error instead of producing a row.
     """
     stamp = iso_utc(as_of)
     label = F.col("transition")
-    prop = value = note = None
+    prop = value = note = F
     for r in rules:
-        p = F.lit(r.property or install_property)
-        v = F.col("won_stage") if r.value_source == "won_stage" else F.lit(r.value)
-        n = F.lit(f"{r.note_prefix} - {stamp}")
-        cond = label == r.label
-        prop = F.when(cond, p) if prop is None else prop.when(cond, p)
-        value = F.when(cond, v) if value is None else value.when(cond, v)
-        note = F.when(cond, n) if note is None else note.when(cond, n)
+        prop = prop.when(label == r.label, F.lit(r.property or install_property))
+        value = value.when(label == r.label, F.col("won_stage") if r.value_source == "won_stage" else F.lit(r.value))
+        note = note.when(label == r.label, F.lit(f"{r.note_prefix} - {stamp}"))
     unknown = F.raise_error(F.concat(F.lit("unknown transition label: "), F.coalesce(label, F.lit("null"))))
-    return staged.select(
-        "entity_id", "transition",
-        prop.otherwise(unknown).cast("string").alias("property"),
-        value.alias("value"), note.alias("note"))
+    return staged.withColumns({"property": prop.otherwise(unknown).cast("string"), "value": value, "note": note})
+
+
+def transition_payloads(staged: DataFrame, as_of: datetime = settings.DEFAULT_AS_OF,
+                        install_property: str = settings.INSTALL_PROPERTY, rules=DEFAULT_RULES) -> DataFrame:
+    """Property, value and audit note of each transition."""
+    return with_payload(staged, as_of, install_property, rules).select("entity_id", "transition", "property", "value", "note")
 
 
 def plan_transition_actions(staged: DataFrame, as_of: datetime = settings.DEFAULT_AS_OF,
@@ -208,9 +221,8 @@ def plan_transition_actions(staged: DataFrame, as_of: datetime = settings.DEFAUL
     dealstage and install status.  A no-op means the record already holds the
     value; the note is not compared.
     """
-    payloads = transition_payloads(staged, as_of, install_property, rules)
     lookup_labels = [r.label for r in rules if r.value_source == "won_stage"]
-    frame = staged.join(payloads, ["entity_id", "transition"])
+    frame = with_payload(staged, as_of, install_property, rules)
     current = (F.when(F.col("property") == "dealstage", F.col("dealstage"))
                .when(F.col("property") == install_property, F.col("install_status")))
     is_lookup = F.col("transition").isin(*lookup_labels)
@@ -231,15 +243,8 @@ def staged_transitions(snapshot: DataFrame, state: DataFrame, records: DataFrame
                        install_property: str = settings.INSTALL_PROPERTY,
                        key_property: str = settings.INVOICE_KEY_PROPERTY, rules=DEFAULT_RULES) -> DataFrame:
     """Detected transitions with their deal id, record state and won stage, one row each."""
-    detected = detect_transitions(snapshot, state, rules)
-    resolved = resolve_target_ids(detected, records, key_property)
-    attached = attach_target_state(resolved, records, install_property)
-    staged = lookup_stage(attached, stages)
-    return (detected.select("entity_id", "transition", "previous_status", "current_status")
-            .join(resolved.select("entity_id", "transition", "source"), ["entity_id", "transition"])
-            .join(attached.select("entity_id", "transition", "target_found", "dealstage", "install_status"),
-                  ["entity_id", "transition"])
-            .join(staged, ["entity_id", "transition"]))
+    resolved = with_target_ids(detect_transitions(snapshot, state, rules), records, key_property)
+    return with_won_stage(with_target_state(resolved, records, install_property), stages)
 
 
 def stand_in_outcomes(plan: DataFrame) -> DataFrame:

@@ -42,14 +42,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
-def _once(spark: SparkSession, path: str, build, partition_by: str | None = None) -> DataFrame:
+def _once(spark: SparkSession, path: str, build) -> DataFrame:
     """Write ``build()`` to ``path`` unless a finished write is already there; read it back."""
     if not _exists(spark, path):
-        frame = build()
-        writer = frame.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
+        build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -59,10 +55,11 @@ class TableDestination:
     records: DataFrame
     wave_size: int | None = None
 
-    def deliver(self, spark, requests: DataFrame, run_id: str, as_of: datetime) -> DataFrame:
+    def deliver(self, spark, requests: DataFrame, run_id: str, as_of: datetime,
+                earlier: DataFrame | None = None) -> DataFrame:
         return dv.table_delivery(requests, self.records, run_id, as_of)
 
-    def deliver_records(self, spark, sends: DataFrame, run_id: str, as_of: datetime) -> DataFrame:
+    def deliver_records(self, spark, sends: DataFrame, run_id: str, as_of: datetime, log_path: str) -> DataFrame:
         """A send succeeds when its deal record exists."""
         exists = self.records.select("target_id").distinct().withColumn("_found", F.lit(True))
         judged = sends.join(exists, "target_id", "left")
@@ -81,28 +78,28 @@ class SenderDestination:
     options: dict = field(default_factory=dict)
     wave_size: int | None = 10
 
-    def deliver(self, spark, requests: DataFrame, run_id: str, as_of: datetime) -> DataFrame:
-        kwargs = dict(senders=self.senders, calls_per_minute=self.calls_per_minute, **self.options)
+    def deliver(self, spark, requests: DataFrame, run_id: str, as_of: datetime,
+                earlier: DataFrame | None = None) -> DataFrame:
+        kwargs = dict(senders=self.senders, calls_per_minute=self.calls_per_minute, earlier=earlier, **self.options)
         if self.sleep is not None:
             kwargs["sleep"] = self.sleep
         return dv.deliver_requests(requests, self.send, run_id, **kwargs)
 
-    def deliver_records(self, spark, sends: DataFrame, run_id: str, as_of: datetime) -> DataFrame:
-        """One request per send.
+    def deliver_records(self, spark, sends: DataFrame, run_id: str, as_of: datetime, log_path: str) -> DataFrame:
+        """One request per send, in waves of about a minute's calls.
 
-        The attempt log is written before it is read, so that judging the
-        outcomes never calls the destination again.
+        Each wave's attempts are written under ``log_path`` before the next one
+        starts and before outcomes are read, so judging them never calls the
+        destination again, and a restart resends at most the wave in flight.
         """
-        requests = dv.record_requests(sends, run_id)
-        kwargs = dict(senders=self.senders, calls_per_minute=self.calls_per_minute, **self.options)
-        if self.sleep is not None:
-            kwargs["sleep"] = self.sleep
-        path = new_run_dir(spark, "record-attempts")
-        dv.deliver_requests(requests.drop("entity_id", "transition"), self.send, run_id, **kwargs).write.parquet(path)
-        log = spark.read.schema(dv.LOG_SCHEMA).parquet(path)
-        outcomes = dv.record_outcomes(log)
+        requests = _once(spark, log_path + "/requests", lambda: dv.record_requests(sends, run_id))
+        waves = -(-requests.count() // self.calls_per_minute)
+        log = spark.createDataFrame([], dv.LOG_SCHEMA)
+        for n in range(waves):
+            wave = requests.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == n).drop("entity_id", "transition")
+            log = log.union(_once(spark, f"{log_path}/attempts-{n}", lambda w=wave, e=log: self.deliver(spark, w, run_id, as_of, e)))
         keys = requests.select("request_id", "transition")
-        return outcomes.join(keys, "request_id").select("entity_id", "transition", "succeeded", "message")
+        return dv.record_outcomes(log).join(keys, "request_id").select("entity_id", "transition", "succeeded", "message")
 
 
 @dataclass
@@ -130,12 +127,13 @@ def deliver_in_waves(spark: SparkSession, requests: DataFrame, destination, run:
     requests = _once(spark, run.path("requests"), lambda: requests.withColumn("wave", wave))
     waves = ([r["wave"] for r in requests.select("wave").distinct().orderBy("wave").collect()] if size
              else [0])
+    so_far = None
     for wave in waves:
         _once(spark, run.path(f"attempts/wave={wave}"),
-              lambda w=wave: destination.deliver(spark, requests.where(F.col("wave") == w), run.run_id, run.as_of))
-    if not waves:
-        return spark.createDataFrame([], dv.LOG_SCHEMA)
-    return spark.read.parquet(run.path("attempts")).drop("wave")
+              lambda w=wave, e=so_far: destination.deliver(
+                  spark, requests.where(F.col("wave") == w), run.run_id, run.as_of, e))
+        so_far = spark.read.schema(dv.LOG_SCHEMA).parquet(run.path("attempts"))
+    return spark.createDataFrame([], dv.LOG_SCHEMA) if so_far is None else so_far
 
 
 def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destination, run: OutboxRun,
@@ -250,22 +248,23 @@ def transition_cycle(spark: SparkSession, snapshot: DataFrame, state: DataFrame,
                      stages: DataFrame, destination, run: TransitionRun) -> DataFrame:
     """One transition run; returns the state table it leaves.
 
-    Seeds untracked invoices first (written as the seeded state table), plans
-    every detected transition, delivers the sends once (the plan and the send
-    outcomes are written before the merge), then writes the merged state and
-    the run statistics.  With no transition only the seeding is written.
+    Finds untracked invoices first, plans every detected transition, delivers
+    the sends once (the plan and the send outcomes are written before the
+    merge), then writes the merged state and the run statistics.  With neither
+    a new invoice nor a transition no state table is written.
     """
     run.run_id = run.run_id or os.path.basename(run.run_dir.rstrip("/"))
-    seeded_state = _once(spark, run.path("state_seeded"), lambda: state.select(*STATE_COLUMNS).unionByName(
-        tr.seed_state(snapshot, state, run.as_of)))
+    seeds = _once(spark, run.path("seeds"), lambda: tr.seed_state(snapshot, state, run.as_of))
+    seeded_state = state.select(*STATE_COLUMNS).unionByName(seeds)
     plan = _once(spark, run.path("plan"), lambda: tr.plan_transition_actions(
         tr.staged_transitions(snapshot, seeded_state, records, stages, run.install_property, run.key_property),
         run.as_of, run.install_property))
     if plan.isEmpty():
-        return seeded_state
+        return state.select(*STATE_COLUMNS) if seeds.isEmpty() else _once(
+            spark, run.path("state"), lambda: seeded_state).select(*STATE_COLUMNS)
     sends = plan.where(F.col("action") == "send")
     delivered = _once(spark, run.path("send_outcomes"),
-                      lambda: destination.deliver_records(spark, sends, run.run_id, run.as_of))
+                      lambda: destination.deliver_records(spark, sends, run.run_id, run.as_of, run.path("sends")))
     others = plan.where(F.col("action") != "send").select(
         "entity_id", "transition", (F.col("action") == "noop").alias("succeeded"),
         F.when(F.col("action") == "fail", F.col("reason")).alias("message"))

@@ -30,6 +30,8 @@ OUTBOX_SCHEMA = ("row_id string, object_type string, remote_id string, business_
 DEAD_LETTER_SCHEMA = ("row_id string, object_type string, remote_id string, business_key string, business_key_property string, "
                       "properties string, last_changed_at timestamp, sync_attempted_at timestamp, sync_error string, "
                       "retry_count bigint, dlq_inserted_at timestamp, dlq_date date")
+STATE_SCHEMA = ("id string, last_known_status string, first_seen_at timestamp, last_updated_at timestamp, target_id string, "
+                "last_sync_status string, last_sync_error string, audit_note string")
 STATE_COLUMNS = [
     "id", "last_known_status", "first_seen_at", "last_updated_at", "target_id",
     "last_sync_status", "last_sync_error", "audit_note",
@@ -101,6 +103,11 @@ def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(path).select(*DEAD_LETTER_COLUMNS)
 
 
+def read_state(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written state table of tracked invoices."""
+    return spark.read.schema(STATE_SCHEMA).parquet(path)
+
+
 def write_table(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
     frame.write.mode(mode).parquet(path)
 

@@ -77,7 +77,7 @@ def run_snapshot_stream(spark: SparkSession, snapshots: DataFrame, initial_state
         state = (spark.read.parquet(start) if start else initial_state).select(*STATE_COLUMNS)
         run = TransitionRun(run_dir=folder + "/cycle", as_of=as_of, run_id=f"snapshot-{batch_id}")
         transition_cycle(spark, batch, state, records, stages, destination, run)
-        left = run.path("state") if _exists(spark, run.path("state")) else run.path("state_seeded")
+        left = run.path("state") if _exists(spark, run.path("state")) else start
         _once(spark, folder + "/end", lambda: spark.createDataFrame([(left,)], "state_path string"))
 
     writer = snapshots.writeStream.foreachBatch(cycle).option("checkpointLocation", checkpoint_path)

@@ -45,3 +45,8 @@ def test_counts_read_only_the_columns_they_use(spark, data_dir):
 def test_jobs_stay_in_the_jvm(spark, data_dir, job):
     text = plan_text(job(spark, f"{data_dir}/sf0.001"))
     assert not any(node in text for node in PYTHON_NODES), text
+
+
+def test_transition_plan_reads_each_table_at_most_twice(spark, data_dir):
+    text = plan_text(transition_jobs.plan_transition_actions(spark, f"{data_dir}/sf0.001"))
+    assert 0 < text.count("\nLocation: ") <= 6, text
