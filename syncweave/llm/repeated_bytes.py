@@ -93,7 +93,8 @@ def find_units(data: np.ndarray, text: np.ndarray) -> Units:
     first, last = first[valid], last[valid]
     ends = mix(whole[first] * BASE + whole[last] + (last - first).astype(np.uint64))
     lead = data[:strings].astype(np.uint64) << np.uint64(56) | data[1:strings + 1].astype(np.uint64) << np.uint64(48)
-    return Units(first, last - first + 1, least[first] & HIGH | ends >> np.uint64(32), text[first], lead | whole >> np.uint64(16))
+    part = mix(least[first])  # the smallest of many hashes has few set high bits
+    return Units(first, last - first + 1, part & HIGH | ends >> np.uint64(32), text[first], lead | whole >> np.uint64(16))
 
 
 def open_units(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
