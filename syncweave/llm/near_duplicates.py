@@ -32,6 +32,9 @@ RELATED_PERCENT = 50
 SKETCH = 32
 #: Similar documents share 24 of 32 values on average; fewer than 12 happens once in millions of pairs.
 SHARED = 12
+#: A document whose sketch is its whole set shares at least so much of it with the sketch of a similar larger one:
+#: their union has at most SKETCH / 0.75 shingles, and no more than a quarter of them are not in both.
+SHARED_WITH_LARGER = SKETCH - SKETCH * (100 - SIMILAR_PERCENT) // SIMILAR_PERCENT
 #: Estimates under this are over four standard errors below the limit.
 LEAST_ESTIMATE = 0.4
 BLOCK_DOCS, BLOCK_SHINGLES, COLUMNS = 256, 1 << 18, 4096
@@ -81,7 +84,8 @@ def rare_values(sets: DataFrame) -> DataFrame:
     values = sets.select("doc_id", "n_shingles", F.size("sketch").alias("k"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     shared = values.join(common, "value")
-    need = F.when(F.col("n_shingles") > SKETCH, SHARED).otherwise(F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100))
+    need = F.when(F.col("n_shingles") > SKETCH, SHARED).otherwise(
+        F.least(F.ceil(F.col("n_shingles") * SIMILAR_PERCENT / 100), F.lit(SHARED_WITH_LARGER)))
     own = Window.partitionBy("doc_id")
     alone = F.col("k") - F.count(F.lit(1)).over(own)
     return (shared.withColumn("rank", alone + F.row_number().over(own.orderBy("held", "value")))

@@ -39,6 +39,18 @@ def test_groups_match_all_pairs(spark):
     assert near_duplicates(no_documents(spark)).count() == 0
 
 
+def test_pairs_are_linked_when_only_the_smaller_sketch_is_a_whole_set(spark):
+    rows = []
+    for i in range(120):
+        words, more = prose(5000 + i, 36).split(), prose(6000 + i, 10).split()
+        small, large = [(words, words + more), (words[1:], words[1:] + more), (words, words[:-1] + more[:9])][i % 3]
+        rows += [(2 * i, " ".join(small), None, 0, ""), (2 * i + 1, " ".join(large), None, 0, "")]
+    assert {len(shingles(text)) for _, text, *_ in rows} == {31, 32, 40, 41, 42}
+    found = near_duplicates(spark.createDataFrame(rows, documents(spark).schema).repartition(4)).collect()
+    assert sorted(tuple(r) for r in found) == expected(rows)
+    assert sum(not r.kept for r in found) == 120
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(500 + i, 7) for i in range(50)] + [(3, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
