@@ -1,19 +1,16 @@
 """Find benchmark items in documents, whole or slightly changed.
 
-Documents are cut into windows about as long as the items, and each window gets
-a SimHash of its less common words.  An item is indexed under the windows at its
-first few offsets, so that one of a document's regularly spaced windows meets the
-same words wherever the passage starts.  Fingerprints are split into blocks:
-those within the radius agree in one block up to two bits, so looking up every
-block, with two bits changed in all ways, misses none of them.  What is found is
-compared by its five-word shingles, weighted by how rare their words are.
+A passage is compared with an item by their five-word shingles, weighted by how
+rare their words are.  A similar passage holds most of an item's weight, so it
+can't avoid a set of shingles that weighs more than what may be missing.  Each
+item is indexed under such a set, its rarest shingles.  Where a document holds
+one of them, all passages around it are compared with the item, so none is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,100 +22,68 @@ from syncweave.llm.words import find_words, mix, pieces, utf8
 
 SIMILARITY = 0.75
 SHINGLE_WORDS = 5
-RADIUS = 8
-#: Bits of the three blocks; by the pigeonhole principle one of them differs in at most 8 // 3 bits.
-BLOCKS = ((0, 21), (21, 21), (42, 22))
-#: Window lengths: every length up to 8 words, then about a sixth longer each time.
-LENGTHS = tuple(sorted({*range(1, 9), *(int(8 * 1.17**i) for i in range(1, 40))}))
-COMMON_SHARE = 0.05
-RANGE_WORDS = 30_000
 #: Items that one pass over the documents looks for; more take more passes.
 PASS_ITEMS = 5_000
 SCHEMA = "doc_id {doc}, item_id {item}, start bigint, n_words bigint, similarity double"
 
 
-def stride(length: int) -> int:
-    return max(1, length // 8)
-
-
-def fingerprints(hashes: np.ndarray, counted: np.ndarray, starts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """SimHashes of the windows that begin at ``starts``, by window length."""
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(np.int8) * 2 - 1
-    votes[~counted] = 0
-    sums = np.zeros((len(hashes) + 1, 64), dtype=np.int16)
-    np.cumsum(votes, axis=0, dtype=np.int16, out=sums[1:])
-    return {n: np.packbits(sums[at + n] > sums[at], axis=1).view(np.uint64).ravel() for n, at in starts.items()}
-
-
-def block(prints: np.ndarray, low: int, bits: int) -> np.ndarray:
-    return prints >> np.uint64(low) & np.uint64((1 << bits) - 1)
-
-
 class ItemIndex:
-    """The items of one pass, their shingles and weights, and their fingerprints by window length."""
+    """The items of one pass, the weights of their words, and the shingles that lead to them."""
 
     def __init__(self, ids: list, texts: list[bytes]):
         words = find_words([t.lower() for t in texts])
         hashes, edges = words.hashes(), np.searchsorted(words.text, np.arange(len(texts) + 1))
-        self.ids, self.hashes = ids, [hashes[a:b] for a, b in zip(edges[:-1], edges[1:])]
-        held, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *(np.unique(h) for h in self.hashes)]), return_counts=True)
-        self.words, self.weights = held, np.log2(1 + len(texts) / np.maximum(counts, 1))
-        self.common = held[counts > max(2, COMMON_SHARE * len(texts))]
-        self.shingles = np.unique(np.concatenate([np.empty(0, np.uint64), *(shingles(h) for h in self.hashes)]))
-        found: dict[int, list[tuple[np.ndarray, int, int]]] = {}
-        for item, own in enumerate(self.hashes):
-            if len(own):
-                length = max(n for n in LENGTHS if n + stride(n) - 1 <= len(own))
-                offsets = np.arange(stride(length))
-                prints = fingerprints(own[:RANGE_WORDS], ~among(own[:RANGE_WORDS], self.common), {length: offsets})[length]
-                found.setdefault(length, []).extend((p, item, int(o)) for p, o in zip(prints, offsets))
-        self.tables = {n: self.table(entries) for n, entries in found.items()}
-
-    def table(self, entries: list[tuple]) -> tuple:
-        prints = np.array([p for p, _, _ in entries], dtype=np.uint64)
-        places = []
-        for low, bits in BLOCKS:
-            own = block(prints, low, bits)
-            flips = [0, *(1 << i for i in range(bits)), *(1 << i | 1 << j for i, j in combinations(range(bits), 2))]
-            values = (own[None] ^ np.array(flips, dtype=np.uint64)[:, None]).ravel()
-            order = np.argsort(values, kind="stable")
-            hit = np.zeros(1 << bits, dtype=bool)
-            hit[values] = True
-            places.append((hit, values[order], np.tile(np.arange(len(prints)), len(flips))[order]))
-        return prints, np.array([i for _, i, _ in entries]), np.array([o for _, _, o in entries]), places
-
-    def near(self, length: int, prints: np.ndarray) -> np.ndarray:
-        """(position in ``prints``, entry of the index) of all fingerprints within the radius."""
-        known, _, _, places = self.tables[length]
-        found = [np.empty((0, 2), np.int64)]
-        for (low, bits), (hit, values, entries) in zip(BLOCKS, places):
-            own = block(prints, low, bits)
-            at = np.flatnonzero(hit[own])
-            first, last = np.searchsorted(values, own[at]), np.searchsorted(values, own[at], "right")
-            count = last - first
-            entry = entries[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
-            at = np.repeat(at, count)
-            close = np.bitwise_count(prints[at] ^ known[entry]) <= RADIUS
-            found.append(np.stack([at[close], entry[close]], axis=1))
-        return np.unique(np.concatenate(found), axis=0)
-
-    def weight(self, hashes: np.ndarray) -> dict[int, float]:
-        """The distinct shingles of a word sequence, each with the weight of its words."""
-        rare = np.log2(1 + len(self.ids))
+        each = [hashes[a:b] for a, b in zip(edges[:-1], edges[1:])]
+        self.ids, self.lengths = ids, np.diff(edges)
+        self.words, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *map(np.unique, each)]), return_counts=True)
+        self.weights = np.log2(1 + len(texts) / np.maximum(counts, 1))
+        self.shingles = [self.weighed(h, min(SHINGLE_WORDS, len(h))) for h in each]
+        self.shingles = [(keys[at], weights[at]) for keys, weights in self.shingles for at in [np.unique(keys, return_index=True)[1]]]
+        held, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *(k for k, _ in self.shingles)]), return_counts=True)
+        found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        for item, (keys, weights) in enumerate(self.shingles):
+            if len(keys):
+                order = np.lexsort((-weights, counts[np.searchsorted(held, keys)]))
+                missing = (1 - SIMILARITY + 1e-6) * weights.sum()
+                chosen = keys[order[:np.searchsorted(np.cumsum(weights[order]), missing, side="right") + 1]]
+                found.setdefault(min(SHINGLE_WORDS, int(self.lengths[item])), []).append((chosen, np.full(len(chosen), item)))
+        self.leads = {}
+        for size, parts in found.items():
+            keys, items = (np.concatenate(c) for c in zip(*parts))
+            order = np.argsort(keys, kind="stable")
+            self.leads[size] = keys[order], items[order]
+
+    def weighed(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of a word sequence, each with the weight of its words."""
+        if not size or not len(self.words):
+            return np.empty(0, np.uint64), np.empty(0)
         place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        each = np.where(self.words[place] == hashes, self.weights[place], rare)
-        size = min(SHINGLE_WORDS, len(hashes))
-        return dict(zip(shingles(hashes).tolist(), np.convolve(each, np.ones(size), "valid").tolist()))
-
-    def similarity(self, item: int, words: np.ndarray) -> float:
-        a, b = self.weight(self.hashes[item]), self.weight(words)
-        same = sum(a[k] for k in a.keys() & b.keys())
-        return same / max(sum(a.values()) + sum(b.values()) - same, 1e-9)
-
-
-def shingles(hashes: np.ndarray) -> np.ndarray:
-    size = min(SHINGLE_WORDS, len(hashes))
-    rolled = np.full(len(hashes) - size + 1 if size else 0, size, dtype=np.uint64)
+        each = np.where(self.words[place] == hashes, self.weights[place], np.log2(1 + len(self.ids)))
+        return shingles(hashes, size), np.convolve(each, np.ones(size), "valid")
+
+    def best_place(self, item: int, hashes: np.ndarray, length: int) -> tuple[float, int]:
+        """Similarity and first word of the passage of ``length`` words that is most like the item."""
+        size = min(SHINGLE_WORDS, int(self.lengths[item]))
+        keys, weights = self.weighed(hashes, size)
+        count, at = length - size + 1, np.arange(len(keys))
+        order = np.argsort(keys, kind="stable")
+        before = np.full(len(keys), -1)
+        again = keys[order[1:]] == keys[order[:-1]]
+        before[order[1:][again]] = order[:-1][again]
+        first = np.maximum(before, at - count) + 1  # a passage counts a repeated shingle once
+
+        def inside(weights: np.ndarray) -> np.ndarray:
+            steps = np.bincount(first, weights, len(keys) + 1) - np.bincount(at + 1, weights, len(keys) + 1)
+            return np.cumsum(steps)[:len(keys) - count + 1]
+
+        own, own_weights = self.shingles[item]
+        same = inside(np.where(among(keys, own), weights, 0.0))
+        scores = np.round(same / (own_weights.sum() + inside(weights) - same), 9)
+        return float(scores.max()), int(scores.argmax())
+
+
+def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
+    rolled = np.full(max(len(hashes) - size + 1, 0), size, dtype=np.uint64)
     for i in range(size):
         rolled = mix(rolled + hashes[i:len(rolled) + i])
     return rolled
@@ -129,32 +94,28 @@ def find_items(index: ItemIndex, texts: list[bytes]) -> Iterator[tuple[int, int,
     words = find_words([t.lower() for t in texts])
     hashes = words.hashes()
     edges = np.searchsorted(words.text, np.arange(len(texts) + 1))
-    shared = np.concatenate([[0], np.cumsum(among(shingles(hashes), index.shingles))]) if len(hashes) >= SHINGLE_WORDS else None
-    counted = ~among(hashes, index.common)
-    seen, best = set(), {}
-    for base in range(0, len(hashes), RANGE_WORDS):
-        part = slice(base, base + RANGE_WORDS + max(index.tables, default=0))
-        starts = {n: np.arange(0, min(RANGE_WORDS, len(hashes) - base - n + 1), stride(n)) for n in index.tables}
-        starts = {n: at for n, at in starts.items() if len(at)}
-        if shared is not None:  # without a common shingle, two windows of five words or more can't be similar
-            for n, at in starts.items():
-                if n >= SHINGLE_WORDS:
-                    last = np.minimum(base + at + n - SHINGLE_WORDS + 1, len(shared) - 1)
-                    starts[n] = at[shared[last] > shared[np.minimum(base + at, len(shared) - 1)]]
-        if not any(map(len, starts.values())):
-            continue
-        for n, prints in fingerprints(hashes[part], counted[part], starts).items():
-            for at, entry in index.near(n, prints):
-                item, first = int(index.tables[n][1][entry]), base + int(starts[n][at]) - int(index.tables[n][2][entry])
-                text = int(words.text[base + starts[n][at]])
-                size = len(index.hashes[item])
-                for start in range(max(first - 2, int(edges[text])), min(first + 3, max(int(edges[text + 1]) - size, int(edges[text])) + 1)):
-                    if (start, item) not in seen:
-                        seen.add((start, item))
-                        score = index.similarity(item, hashes[start:min(start + size, edges[text + 1])])
-                        if score >= SIMILARITY and score > best.get((text, item), (0.0,))[0]:
-                            best[text, item] = score, start - int(edges[text]), size
-    return ((text, item, start, size, score) for (text, item), (score, start, size) in best.items())
+    best: dict[tuple[int, int], tuple[float, int]] = {}
+    for size, (keys, items) in index.leads.items():
+        own = shingles(hashes, size)
+        at = np.flatnonzero(among(own, keys))
+        at = at[words.text[at] == words.text[at + size - 1]]
+        first = np.searchsorted(keys, own[at])
+        count = np.searchsorted(keys, own[at], "right") - first
+        item = items[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        at = np.repeat(at, count)
+        order = np.lexsort((at, item, words.text[at]))
+        at, item = at[order], item[order]
+        text = words.text[at]
+        apart = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(at) > index.lengths[item[1:]])
+        borders = np.flatnonzero(np.concatenate([[True], apart, [True]])) if len(at) else []
+        for a, b in zip(borders[:-1], borders[1:]):
+            t, i = int(text[a]), int(item[a])
+            length = min(int(index.lengths[i]), int(edges[t + 1] - edges[t]))
+            low = max(int(edges[t]), int(at[a]) + size - length)
+            score, start = index.best_place(i, hashes[low:min(int(edges[t + 1]), int(at[b - 1]) + length)], length)
+            if score >= SIMILARITY and score > best.get((t, i), (0.0,))[0]:
+                best[t, i] = score, low + start - int(edges[t])
+    return ((t, i, start, int(index.lengths[i]), score) for (t, i), (score, start) in best.items())
 
 
 def benchmark_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -26,6 +26,26 @@ def test_whole_and_slightly_changed_items_are_found(spark):
     assert benchmark_leaks(spark.createDataFrame(rows, "doc_id int, text string, start int"), none).count() == 0
 
 
+def similarity(a, b):
+    a, b = ({tuple(x[i:i + 5]) for i in range(len(x) - 4)} for x in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_every_changed_item_that_is_still_similar_is_found(spark):
+    items = {i: [f"w{i}x{k}" for k in range(30 + 2 * i)] for i in range(90)}
+    rows, want = [], set()
+    for i, words in items.items():
+        for kind, (gone, new) in enumerate([(1, 1), (2, 2), (3, 3), (12, 12), (0, 1), (4, 0), (0, 9)]):
+            at = len(words) // 2 + kind
+            text = [f"a{k}" for k in range(37)] + words[:at] + [f"new{k}" for k in range(new)] + words[at + gone:] + [f"b{k}" for k in range(41)]
+            rows.append((10 * i + kind, " ".join(text)))
+            if max(similarity(words, text[s:s + len(words)]) for s in range(len(text) - len(words) + 1)) >= 0.75:
+                want.add((10 * i + kind, i))
+    found = benchmark_leaks(spark.createDataFrame(rows, "doc_id int, text string"),
+                            spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id int, text string")).collect()
+    assert len(want) > 400 and {(r.doc_id, r.item_id) for r in found} == want
+
+
 def test_pipeline_keeps_clean_documents_and_packs_them(spark, scratch):
     leak, good = prose(1, 30), [prose(100 + i, 120) for i in range(12)]
     texts = [*good, good[0], good[1] + " end", "too short", good[2][:300] + prose(50, 100), leak + " " + prose(51, 90), None]
