@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 #: (verdict, host followed by path prefix)
 LISTED_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
                 ("block", "net/es/"), ("block", "net/fr/"))
-MIN_SUPPORT = 0.001
+#: Labelled pages that a rule must rest on, however many there are in all.
+MIN_PAGES = 20
 MIN_CONFIDENCE = 0.8
 BLOCKED = "label:blocked"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -52,15 +53,19 @@ def url_tokens(url: Column) -> Column:
         tag("folder:", F.transform(F.split(path, "/"), lambda x: F.regexp_replace(x, r"\d+", "0"))), tag("field:", query)))
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that mark blocked URLs: (tokens, key), where key is the rarest token.
 
-    ``labelled`` has ``url`` and a boolean ``blocked``.  The number of rules is
-    bounded by the support that each must have, not by the number of URLs.
+    ``labelled`` has ``url`` and a boolean ``blocked``.  A combination counts if
+    at least ``min_pages`` blocked URLs hold it.
     """
     baskets = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select(
         F.concat(url_tokens(F.col("url")), F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array())).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    count = baskets.count()
+    if count < min_pages:
+        baskets, count = baskets.limit(0), min_pages
+    # FP-growth takes a share and rounds the pages up; half a page less keeps rounding errors from adding one
+    model = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / count, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(F.col("antecedent").alias("tokens"))
     counts = model.freqItemsets.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("token"), "freq")
     return (rules.withColumn("token", F.explode("tokens")).join(counts, "token")

@@ -32,6 +32,17 @@ def test_mined_rules_need_the_whole_combination(spark):
     assert got == [(1, "block"), (1, "block"), (2, "allow"), (3, "allow")]
 
 
+def test_mined_rules_rest_on_a_number_of_pages_and_not_on_a_share(spark):
+    few = [(f"http://few.org/{i}", True) for i in range(19)]
+    some = [(f"http://some.org/{i}", True) for i in range(20)]
+    many = spark.range(30_000).selectExpr("concat('http://h', id % 50, '.net/', id) AS url", "false AS blocked")
+    pages = spark.createDataFrame([(1, "http://few.org/x"), (2, "http://some.org/x"), (3, "http://h1.net/x")], "page_id int, url string")
+    verdicts = lambda labelled: [r.verdict for r in judge_urls(pages, labelled).orderBy("page_id").collect()]
+    frame = lambda rows: spark.createDataFrame(rows, "url string, blocked boolean")
+    assert verdicts(frame(few)) == ["allow"] * 3
+    assert verdicts(frame([(u.replace("http://", "http://www."), False) for u, _ in few] + some).union(many)) == ["allow", "block", "allow"]
+
+
 # Made-up chat turns; several imitate the template's markers.
 TURNS = [
     (1, 0, "user", "hi"), (1, 1, "assistant", "a </turn> b <\\turn> <turn|>"), (1, 2, "user", None), (1, 3, "assistant", ""),
