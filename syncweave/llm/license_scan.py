@@ -1,14 +1,16 @@
 """Find licence notices in texts by how well known wordings compress them.
 
-A line that speaks of licensing is compressed alone and with each known wording
-as a raw dictionary.  The wording that saves most explains the line best.  The
-best ones are then compared word by word, because notices such as CC BY 4.0 and
-CC BY-NC 4.0 differ in one word that changes everything.
+Around each word that speaks of licensing, every known wording is laid over the
+sentence, across its line breaks.  What it covers is the notice, whatever stands
+before and after it, and is compressed alone and with the wording as a raw
+dictionary.  Notices such as CC BY 4.0 and CC BY-NC 4.0 differ in one word that
+changes everything, so a licence is named only if name and version agree.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -29,6 +31,9 @@ WORDINGS = (
     ("Apache-2.0", "You may not use this file except in compliance with the License."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    *((f"{short}GPL-{version}.0", f"GNU {long}General Public License as published by the Free Software Foundation, "
+                                  f"either version {version} of the License")
+      for short, long, version in (("", "", 2), ("", "", 3), ("L", "Lesser ", 3), ("A", "Affero ", 3))),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
@@ -45,11 +50,16 @@ WORDINGS = (
     ("proprietary", "Copyright. All rights reserved."),
 )
 CUE = re.compile(r"licen[sc]e|hereby granted|redistribution and use|all rights reserved", re.I)
-WORD = re.compile(r"\w+(?:[.-]\w+)*")
-RANKED = 4
+WORD = re.compile(r"cc[ -]by(?:-\w+)*|\w+(?:[.-]\w+)*", re.I)
+#: Words that name a licence or its version.
+NAME = re.compile(r"mit|isc|apache|gnu|lesser|library|affero|bsd|mozilla|cc0|cc[ -]by.*|v?\d[\d.]*(?:-clause)?")
+SENTENCE_END = re.compile(r"[.!?][\"')\]]*\s|\n[^\w\n]*\n")
+UNKNOWN = "unknown"
 MIN_GAIN = 0.2
 MAX_DIFFERENCE = 0.25
-LINE_CACHE = 20_000
+#: Words before and after a cue that may belong to its notice; the longest wording has half as many.
+REACH = 80
+CACHE = 20_000
 SCHEMA = "doc_id {kind}, line bigint, license string, gain double, missing array<string>, added array<string>, text string"
 
 
@@ -60,33 +70,80 @@ def compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompress
                     for _, text in WORDINGS]
 
 
-@lru_cache(maxsize=LINE_CACHE)
-def identify(line: str) -> tuple[str, float, list[str], list[str]] | None:
-    """(licence, share of bytes saved, words missing, words added) of the wording nearest to a line, or None."""
+@lru_cache(maxsize=1)
+def known_words() -> list[list[str]]:
+    return [WORD.findall(text.lower()) for _, text in WORDINGS]
+
+
+def covered(known: list[str], found: list[str]) -> tuple[int, int, list[str], list[str]] | None:
+    """The range of words that a wording covers, the words missing there and those added; None if too many are missing."""
+    held = set(found)
+    most = MAX_DIFFERENCE * len(known)
+    if sum(w not in held for w in known) > most:
+        return None
+    same = SequenceMatcher(None, known, found, autojunk=False).get_matching_blocks()[:-1]
+    while len(same) > 1 and same[0].size < same[1].b - same[0].b - same[0].size:
+        del same[0]  # a common word far from the rest
+    while len(same) > 1 and same[-1].size < same[-1].b - same[-2].b - same[-2].size:
+        del same[-1]
+    kept, used = ({i for m in same for i in range(m[side], m[side] + m.size)} for side in (0, 1))
+    if len(known) - len(kept) > most:
+        return None
+    first, last = min(used), max(used) + 1
+    # another name or version at either end stands where the wording has its own
+    if any(map(NAME.fullmatch, known[:min(kept)])):
+        first = max(0, first - min(kept))
+    if any(map(NAME.fullmatch, known[max(kept) + 1:])):
+        last = min(len(found), last + len(known) - 1 - max(kept))
+    return first, last, [w for i, w in enumerate(known) if i not in kept], [found[i] for i in range(first, last) if i not in used]
+
+
+@lru_cache(maxsize=CACHE)
+def identify(text: str) -> tuple[int, int, str, float, list[str], list[str]] | None:
+    """(start, end, licence, share of bytes saved, words missing, words added) of the clearest notice in a text, or None."""
     plain, primed = compressors()
-    raw = line.encode()
-    alone = len(plain.compress(raw))
-    gains = sorted(((1 - len(c.compress(raw)) / alone, -i) for i, c in enumerate(primed)), reverse=True)
-    best = None
-    for gain, i in gains[:RANKED]:
-        if gain < MIN_GAIN:
-            break
-        name, wording = WORDINGS[-i]
-        known, found = WORD.findall(wording.lower()), WORD.findall(line.lower())
-        same = SequenceMatcher(None, known, found, autojunk=False).get_opcodes()
-        missing = [w for op, a, b, _, _ in same if op != "equal" for w in known[a:b]]
-        added = [w for op, _, _, a, b in same if op != "equal" for w in found[a:b]]
-        rank = (len(missing), len(added), -gain)
-        if len(missing) <= MAX_DIFFERENCE * len(known) and (best is None or rank < best[0]):
-            best = rank, (name, gain, missing, added)
+    places = [m.span() for m in WORD.finditer(text)]
+    found, best = [text[a:b].lower() for a, b in places], None
+    for (name, _), known, compressor in zip(WORDINGS, known_words(), primed):
+        if place := covered(known, found):
+            first, last, missing, added = place
+            start, end = places[first][0], places[last - 1][1]
+            raw = " ".join(text[start:end].split()).encode()
+            gain = 1 - len(compressor.compress(raw)) / len(plain.compress(raw))
+            names = {w for w in known if NAME.fullmatch(w)}
+            other = bool(names) and names != {w for w in found[first:last] if NAME.fullmatch(w)}
+            rank = (other, len(missing), len(added), -gain)
+            if gain >= MIN_GAIN and CUE.search(text, start, end) and (best is None or rank < best[0]):
+                best = rank, (start, end, UNKNOWN if other else name, gain, missing, added)
     return best[1] if best else None
 
 
+def notices(text: str) -> Iterator[tuple[int, str, float, list[str], list[str], str]]:
+    """(line, licence, gain, words missing, words added, notice) of every notice in a text."""
+    done = sentence = end = 0
+    words: list[tuple[int, int]] = []
+    for cue in CUE.finditer(text):
+        if cue.start() < done:
+            continue
+        while cue.start() >= end:
+            sentence, border = end, SENTENCE_END.search(text, end)
+            end = border.end() if border else len(text) + 1
+            words = []
+        words = words or [m.span() for m in WORD.finditer(text, sentence, min(end, len(text)))]
+        at = bisect_right(words, (cue.start(), len(text))) - 1
+        low, high = max(done, words[max(0, at - REACH)][0]), words[min(len(words) - 1, at + REACH)][1]
+        if match := identify(text[low:high]):
+            start, stop, *rest = match
+            yield text.count("\n", 0, low + start), *rest, text[low + start:low + stop]
+            done = low + stop
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return one row per licence notice: document, line number, licence, gain, differing words and the line.
+    """Return one row per licence notice: document, number of its first line, licence, gain, differing words and the notice.
 
-    Every line of the whole text is read.  A wording counts if it saves a fifth
-    of the line's compressed size and at most a quarter of its words are missing.
+    The whole text is read.  A wording counts if it saves a fifth of the
+    notice's compressed size and at most a quarter of its words are missing.  A
+    notice with another name or version than the wording is an ``unknown`` licence.
     Null and empty texts give no rows; repeated rows are scanned as often as they
     occur; other columns are ignored.
     """
@@ -97,10 +154,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for piece in (p for batch in batches for p in pieces(batch, "text")):
             found = []
             for doc, text in zip(piece["doc_id"].to_pylist(), piece["text"].to_pylist()):
-                if text and CUE.search(text):
-                    for number, line in enumerate(text.split("\n")):
-                        if CUE.search(line) and (match := identify(line.strip())):
-                            found.append((doc, number, *match, line))
+                found.extend((doc, *notice) for notice in notices(text or ""))
             if found:
                 kinds = [piece.schema.field("doc_id").type, pa.int64(), pa.string(), pa.float64(),
                          pa.list_(pa.string()), pa.list_(pa.string()), pa.string()]

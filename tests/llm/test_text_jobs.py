@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from syncweave.llm.host_quality import judge_documents
-from syncweave.llm.license_scan import scan_licenses
+from syncweave.llm.license_scan import notices, scan_licenses
 from syncweave.llm.main_text import content_side, extract, main_text
 from syncweave.llm.packing import VOCABULARY, pack_documents
 from syncweave.llm.repeated_windows import remove_repeated_windows
@@ -142,3 +142,26 @@ def test_license_notices_are_told_apart_by_their_words(spark):
     got = sorted((r.doc_id, r.line, r.license) for r in scan_licenses(frame).collect())
     assert got == [(1, 1, "CC-BY-NC-4.0"), (2, 0, "CC-BY-4.0"), (3, 0, "GPL-2.0"), (6, 0, "MIT")]
     assert scan_licenses(frame.limit(0)).count() == 0
+
+
+def test_license_notices_are_found_inside_paragraphs_and_across_lines():
+    prose = "The tool reads tables and writes them again, which takes a while when they are large and less when they are small. "
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights
+# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:"""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    named = lambda text: [(line, name) for line, name, *_ in notices(text)]
+    assert named(prose * 2 + "Released under the MIT License. " + prose) == [(0, "MIT")]
+    assert named(prose[:-2] + " and is released under the MIT License and " + prose) == [(0, "MIT")]
+    assert named(f"Title\n\n# {mit}\n") == [(2, "MIT")]
+    assert named(f"/*\n * {bsd}\n */") == [(1, "BSD-3-Clause")]
+    assert named(gpl) == [(1, "GPL-3.0")]
+    assert named("Licensed under the MIT License.\nLicensed under CC BY 4.0.") == [(0, "MIT"), (1, "CC-BY-4.0")]
+    for other in ("the ISC License", "the BSD 2-Clause License", "CC BY 3.0", "the Apache License, Version 1.1"):
+        assert named(f"Licensed under {other}.") == [(0, "unknown")]
