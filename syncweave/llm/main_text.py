@@ -38,8 +38,10 @@ FRAME_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "consent", "cookie", "cookies", "disqus", "footer", "form", "header", "menu", "modal", "nav", "navbar",
                "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share",
                "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
-#: Costs: being inside an article or a frame element outweighs all ties of a block together.
-STRUCTURE, LOOKS, NEIGHBOUR, SIBLING = 8.0, 2.0, 1.0, 0.5
+#: Those of them that page builders also put around running text.
+WEAK_NAMES = {"widget"}
+#: Costs.  Each is evidence that is added up, so that text and neighbours can outweigh a tag or a name.
+FRAMED, NAMED, ARTICLE_TEXT, LOOKS, NEIGHBOUR, SIBLING = 8.0, 0.5, 4.0, 2.0, 1.0, 0.5
 LONG_BLOCK = 80
 
 
@@ -47,8 +49,18 @@ LONG_BLOCK = 80
 class Element:
     name: str
     order: int
-    article: bool
-    frame: bool
+    outer: Element | None = None
+    article: Element | None = None
+    frame: float = 0.0
+    text: int = 0
+    title: bool = False
+
+    def around(self) -> Iterator[Element]:
+        """The element and all that it stands in."""
+        at: Element | None = self
+        while at:
+            yield at
+            at = at.outer
 
 
 @dataclass
@@ -60,10 +72,13 @@ class Block:
     def text(self) -> str:
         return " ".join("".join(self.runs).split())
 
+    def size(self) -> int:
+        return sum(map(len, self.runs))
+
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, each with the element it stands in."""
-    open_elements = [Element("", 0, False, False)]
+    open_elements = [Element("", 0)]
     found = [Block(open_elements[0])]
     at = order = links = 0
     while at < len(page):
@@ -92,24 +107,44 @@ def blocks(page: str) -> list[Block]:
                     open_elements.pop()  # its end tag may be left out
                 outer, order = open_elements[-1], order + 1
                 names = {w for m in NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-                frame = name in FRAME or bool(names & FRAME_NAMES) and name not in ("html", "body")
-                open_elements.append(Element(name, order, name in ARTICLE or outer.article, frame or outer.frame))
+                names &= FRAME_NAMES if name not in ("html", "body") else set()
+                frame = FRAMED if name in FRAME or names - WEAK_NAMES else NAMED if names else 0.0
+                open_elements.append(Element(name, order, outer, outer.article, frame))
+                if name in ARTICLE:
+                    open_elements[-1].article = open_elements[-1]
             found.append(Block(open_elements[-1]))
     return [b for b in found if b.text()]
 
 
-def costs(block: Block, has_article: bool) -> tuple[float, float]:
-    """What it costs to call the block boilerplate, and to call it content."""
-    if block.element.frame:
-        return 0.0, STRUCTURE
-    if block.element.article:
-        return STRUCTURE, 0.0
-    if has_article:
-        return 0.0, STRUCTURE
-    size = sum(map(len, block.runs))
-    prose = min(size / LONG_BLOCK, 2.0) * (1 - min(1.0, 2 * block.linked / size))
-    heading = 1.0 if re.fullmatch(r"h[1-6]", block.element.name) else 0.0
-    return LOOKS * max(prose, heading), LOOKS * 0.75
+def costs(found: list[Block]) -> list[tuple[float, float]]:
+    """What it costs to call each block boilerplate, and to call it content.
+
+    A frame element or name counts unless it is around most of the page's text and
+    its title.  An article counts by its text, compared with the page's largest:
+    small ones beside a long text are cards that lead to other pages.
+    """
+    plain = [max(0, b.size() - b.linked) for b in found]
+    for block, size in zip(found, plain):
+        for element in block.element.around():
+            element.text += size
+            element.title |= block.element.name == "h1"
+    total, titled = sum(plain), any(b.element.name == "h1" for b in found)
+    frames = [max(0.0 if 2 * e.text > total and e.title == titled else e.frame for e in b.element.around()) for b in found]
+    texts: dict[int, int] = {}
+    for block, size, frame in zip(found, plain, frames):
+        if frame < FRAMED:
+            part = block.element.article.order if block.element.article else 0
+            texts[part] = texts.get(part, 0) + size
+    largest, pairs = max(texts.values(), default=0) or 1, []
+    for block, size, frame in zip(found, plain, frames):
+        article = block.element.article
+        share = texts.get(article.order if article else 0, 0) / largest
+        unlinked = 1 - min(1.0, 2 * block.linked / block.size())
+        heading = 1.0 if re.fullmatch(r"h[1-6]", block.element.name) else 0.0
+        content = LOOKS * max(min(block.size() / LONG_BLOCK, 2.0), heading) * unlinked + (ARTICLE_TEXT * share if article else 0.0)
+        beside = 0.0 if article and article.name == "main" else ARTICLE_TEXT * (1 - share)
+        pairs.append((content, LOOKS * 0.75 + beside + frame))
+    return pairs
 
 
 def content_side(kept: list[float], dropped: list[float], ties: list[tuple[int, int, float]]) -> list[bool]:
@@ -176,8 +211,7 @@ def content_side(kept: list[float], dropped: list[float], ties: list[tuple[int,
 def extract(page: str | None) -> str:
     """The main text of one page, one line per block; empty for a null or textless page."""
     found = blocks(page or "")
-    has_article = any(b.element.article and not b.element.frame for b in found)
-    pairs = [costs(b, has_article) for b in found]
+    pairs = costs(found)
     ties = [(i, i + 1, NEIGHBOUR) for i in range(len(found) - 1)]
     last: dict[int, int] = {}
     for i, b in enumerate(found):

@@ -123,6 +123,19 @@ def test_main_text_keeps_the_article_only(spark):
     assert main_text(rows.limit(0)).count() == 0
 
 
+def test_text_and_neighbours_outweigh_tags_and_class_names():
+    line = "A paragraph of running text without links that goes on for a while, as the text of articles does, and then ends. "
+    body = f"<h1>Title</h1><p>{line * 3}</p><p>Short.</p><p>{line * 2}</p>"
+    want = f"Title\n{(line * 3).strip()}\nShort.\n{(line * 2).strip()}"
+    menu = "<nav><a href=/>Home</a></nav>"
+    cards = "".join(f'<article class="card"><h3><a href="/{i}">Post {i}</a></h3><p>What post {i} is about.</p></article>' for i in range(6))
+    assert extract(f"<body>{menu}<div>{body}</div>{cards}<footer>About us</footer></body>") == want
+    assert extract(f'<body>{menu}<div class="content with-sidebar"><article>{body}</article><div class="sidebar">Side</div></div></body>') == want
+    widgets = body.replace("<p>", '<div class="elementor-widget"><p>').replace("</p>", "</p></div>")
+    assert extract(f'<body>{menu}<div class="elementor-widget">{body}</div></body>') == want
+    assert extract(f"<body>{menu}<div>{widgets}</div></body>") == want
+
+
 def test_the_cut_is_minimal():
     pick = np.random.default_rng(0)
     for _ in range(60):
