@@ -14,6 +14,8 @@ are sorted only where a repeat can begin or end:
    their leading bytes, sorted within each range, and equal neighbours found.
    A suffix travels as its first two bytes and a fingerprint of its 50, so equal
    suffixes sort together and fall in one range: no match is cut by a border.
+   It travels a second time with an independent fingerprint, and only what
+   repeats by both is removed.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ SCAN_BYTES = 1 << 18
 TASK_UNITS = 2_000_000
 SAMPLED_TEXTS, SAMPLED_CHARS = 200, 20_000
 HIGH = np.uint64(0xFFFFFFFF00000000)
+LEAD = np.uint64(0xFFFF000000000000)
 RESULT = "doc_id bigint, kept binary, n_bytes bigint, removed array<struct<start:bigint,length:bigint>>"
 ARROW_RESULT = pa.schema([
     ("doc_id", pa.int64()), ("kept", pa.binary()), ("n_bytes", pa.int64()),
@@ -43,6 +46,11 @@ ARROW_RESULT = pa.schema([
 FACTOR = {size: np.uint64(pow(int(BASE), size, 2**64)) for size in (1, 2, 4, 8, 16, 18)}
 
 
+#: A second hash of a string, unrelated to the polynomial one: a factor for each place, and a value for each byte.
+PLACE_FACTOR = mix(np.arange(1, MATCH_BYTES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)) | np.uint64(1)
+OTHER_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
+
+
 @dataclass
 class Units:
     """The units of one stretch of text: first string, number of strings, identity and text of each."""
@@ -52,6 +60,14 @@ class Units:
     keys: np.ndarray
     text: np.ndarray
     suffixes: np.ndarray
+    data: np.ndarray
+
+    def confirming(self, at: np.ndarray) -> np.ndarray:
+        """The suffixes at these positions with their second fingerprint."""
+        total = np.zeros(len(at), dtype=np.uint64)
+        for place, factor in enumerate(PLACE_FACTOR):
+            total += OTHER_VALUE[self.data[at + place]] * factor
+        return self.suffixes[at] & LEAD | mix(total) >> np.uint64(16)
 
     def spread(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of all strings of the chosen units, and the text of each."""
@@ -94,7 +110,7 @@ def find_units(data: np.ndarray, text: np.ndarray) -> Units:
     ends = mix(whole[first] * BASE + whole[last] + (last - first).astype(np.uint64))
     lead = data[:strings].astype(np.uint64) << np.uint64(56) | data[1:strings + 1].astype(np.uint64) << np.uint64(48)
     part = mix(least[first])  # the smallest of many hashes has few set high bits
-    return Units(first, last - first + 1, part & HIGH | ends >> np.uint64(32), text[first], lead | whole >> np.uint64(16))
+    return Units(first, last - first + 1, part & HIGH | ends >> np.uint64(32), text[first], lead | whole >> np.uint64(16), data)
 
 
 def open_units(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -150,8 +166,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             for _, found in scan(utf8(piece["text"])):
                 is_open = holders.among(holders.pairs(mix(found.keys), own[found.text]), known)
                 at, text = found.spread(is_open)
-                keys.append(found.suffixes[at])
-                ids.append(own[text])
+                keys += [found.suffixes[at], found.confirming(at)]
+                ids += [own[text]] * 2
         blocks = holders.settle(np.concatenate(keys), np.concatenate(ids), suffix_ranges)
         return pa.concat_tables([holders.merged(told), pa.Table.from_batches(blocks, holders.ARROW_BLOCKS)])
 
@@ -168,7 +184,9 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             np.add.at(steps, base + found.first[whole], 1)
             np.add.at(steps, base + (found.first + found.count)[whole] + MATCH_BYTES - 1, -1)
             at, text = found.spread(holders.among(holders.pairs(mix(found.keys), ids), known))
-            at = base + at[holders.among(holders.pairs(found.suffixes[at], own[text]), known)]
+            repeated = holders.among(holders.pairs(found.suffixes[at], own[text]), known)
+            at, text = at[repeated], text[repeated]
+            at = base + at[holders.among(holders.pairs(found.confirming(at), own[text]), known)]
             np.add.at(steps, at, 1)
             np.add.at(steps, at + MATCH_BYTES, -1)
         gone, start, rows = np.cumsum(steps) > 0, 0, []

@@ -28,3 +28,15 @@ def test_repeated_bytes_match_a_plain_search(spark):
     got = [(r.doc_id, bytes(r.kept), r.n_bytes, sum(x.length for x in r.removed), len(r.removed)) for r in found]
     assert sorted(got, key=str) == sorted(expected(rows), key=str)
     assert remove_repeated_bytes(no_documents(spark)).count() == 0
+
+
+def test_different_strings_with_equal_fingerprints_stay(spark):
+    # made up so that the first two bytes and the first fingerprint agree in each pair
+    pairs = [("aaabbbabaaaababbbaaabbbaaaabaabbabbaaabbaaabbbbaba", "aaaabbbbbaaabaaabbaabbabbbabaabaabaabbabaaababbbba"),
+             ("aaaaaabbaabbbbabbaabbaabaaabaaaaabbabaaaabbbaaabab", "aaaabaaaabaaabaaaababababbababababaaaabababbabbbba"),
+             ("ababaabbabbaababaabbabbbbbaabababaaabbbbaaabbababa", "ababbbabaabbbbbabbbaaabbabaababbabababaaaaaabaabab"),
+             ("baaaaaabbbbaabbbbbaabaaaaabaaaaabbbabbbabbabbbbbbb", "babbabaaaaabababababaaaaaaaabbaaabaaabaaaababbabbb")]
+    texts = [t for pair in pairs for t in pair]
+    rows = [(i, t, None, 0, "") for i, t in enumerate(texts)] + [(100 + i, f"{t[:49]}{i}" + prose(i, 9), None, 0, "") for i, t in enumerate(texts)]
+    found = remove_repeated_bytes(spark.createDataFrame(rows, documents(spark).schema)).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == {doc: text for doc, text, *_ in rows}
