@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before it kept.  Its result is
 written as Parquet and read again, so a stage can be repeated on its own.
+
+Rows are told apart by a key of their own, not by ``doc_id``: rows without an id
+or with a repeated one are judged each by their own text.  Keys follow the order
+of the ids, so the document with the smallest id counts as the first, and one
+without an id comes last.  Of equal rows one is kept.
 """
 
 from __future__ import annotations
@@ -18,19 +23,33 @@ from syncweave.llm.saved import saved
 from syncweave.sources.tables import read_table
 
 
+KEY = "row_key"
+
+
+def with_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a unique key for each row, written once so that it stays the same."""
+    if KEY in docs.columns:
+        return docs
+    place = F.monotonically_increasing_id()
+    ordered = docs.withColumn(KEY, place).orderBy(F.col("doc_id").asc_nulls_last(), KEY)  # many rows may share an id
+    return saved(ordered.withColumn(KEY, place), "documents")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not among the rejected ones."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose key is not among the rejected ones, which operators return as ``doc_id``."""
+    return docs.join(rejected.select(F.col("doc_id").alias(KEY)).distinct(), KEY, "left_anti").select(*docs.columns)
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules and don't share the faults of a bad source."""
-    return without(docs, judge_documents(docs).where("NOT kept"))
+    docs = with_keys(docs)
+    return without(docs, judge_documents(docs, KEY).where("NOT kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near-duplicates."""
-    return without(docs, near_duplicates(docs).where("NOT kept"))
+    docs = with_keys(docs)
+    return without(docs, near_duplicates(docs, KEY).where("NOT kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,15 +57,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A cut inside a character removes the whole character.
     """
+    docs = with_keys(docs)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    left = remove_repeated_bytes(docs).select("doc_id", text.alias("text")).where("text <> ''").dropDuplicates(["doc_id"])
-    return (docs.drop("text", "n_chars").join(left, "doc_id")
+    left = remove_repeated_bytes(docs, KEY).select(F.col("doc_id").alias(KEY), text.alias("text")).where("text <> ''")
+    return (docs.drop("text", "n_chars").join(left, KEY)
             .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without(docs, benchmark_leaks(docs, read_table(spark, folder, "benchmark")))
+    docs = with_keys(docs)
+    return without(docs, benchmark_leaks(docs, read_table(spark, folder, "benchmark"), KEY))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -55,3 +55,15 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, scratch):
     packed = corpus_pipeline.run(spark, scratch).collect()
     assert {r.doc_id for r in packed} == {*range(12), 15}
     assert all(r.ids for r in packed)
+
+
+def test_pipeline_judges_rows_without_an_id_or_with_a_repeated_one_by_their_own_text(spark, scratch):
+    leak, other, good = prose(1, 30), prose(2, 30), [prose(100 + i, 120) for i in range(6)]
+    rows = [(None, good[0]), (None, "too short"), (7, good[1]), (7, good[2]), (7, "too short"), (8, good[3]), (8, good[3]),
+            (None, other + " " + prose(51, 90)), (9, good[4]), (9, leak + " " + prose(52, 90)), (2, good[5]), (1, good[5] + " end")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    spark.createDataFrame([(1, leak), (2, other)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+    got = sorted(((r.doc_id or 0, r.text) for r in docs.collect()))
+    assert got == sorted([(0, good[0]), (7, good[1]), (7, good[2]), (8, good[3]), (9, good[4]), (1, good[5] + " end")])
