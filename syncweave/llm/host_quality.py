@@ -38,7 +38,7 @@ def count_texts(texts: list[bytes]) -> np.ndarray:
     keys, at = words.windows(words.hashes(), REPEAT_WINDOW)
     order = np.lexsort((keys, words.text[at]))
     same = np.concatenate([[False], (keys[order][1:] == keys[order][:-1]) & (np.diff(words.text[at][order]) == 0), [False]])
-    repeated = at[order[same[1:] | same[:-1]]]
+    repeated = at[order[(same[1:] | same[:-1])[:len(order)]]]
     in_repeat = np.zeros(len(words.starts), dtype=bool)
     for i in range(REPEAT_WINDOW):
         in_repeat[repeated + i] = True
