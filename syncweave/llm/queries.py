@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from syncweave.llm import (
     decontamination,
+    fill_in_middle,
     host_quality,
+    importance_sampling,
     license_scan,
     main_text,
     near_duplicates,
@@ -15,7 +17,9 @@ from syncweave.llm import (
     repeated_bytes,
     repeated_windows,
     url_rules,
+    web_archives,
 )
+from syncweave.session import new_run_dir
 from syncweave.sources.tables import read_table
 
 
@@ -74,3 +78,28 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold a benchmark item, and where."""
     return decontamination.benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def importance_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document looks like the benchmark, and the tenth of them drawn by it."""
+    ranked = importance_sampling.rank_by_importance(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The fill-in-the-middle example of every document as a digest, and that of the text restored from it."""
+    examples = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"))
+    return fill_in_middle.restore_documents(examples).select(
+        "doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record in the written archives tells it."""
+    pages = read_table(spark, folder, "pages")
+    path = new_run_dir(spark, "archives")
+    web_archives.write_archives(pages, path)
+    page_id = pages.schema["page_id"].dataType
+    return web_archives.read_archives(spark, path, with_payload=False).select(
+        F.col("page_id").cast(page_id).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast(page_id).alias("refers_to"), "url", "problem")
