@@ -126,10 +126,12 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     facts = saved(chosen.select("page_id", "digest", "size"), "payloads")
     again = shared_payloads(facts.where(F.col("size") >= min_shared_bytes).drop("size"))
     archives = (facts.agg(F.sum("size")).first()[0] or 0) // archive_bytes + 1
-    # One key for both sides, dealt beforehand into as many parts as there are archives.
     key = F.concat("digest", F.coalesce(F.concat(F.lit(":"), F.col("page_id").cast("string")), F.lit("")))
-    again = again.select(key.alias("key"), F.col("first_id").cast("string").alias("refers_to")).repartition(archives, "key")
-    rows = (chosen.withColumn("key", key).repartition(archives, "key").join(again.hint("shuffle_hash"), "key", "left")
+    again = again.select(key.alias("key"), F.col("first_id").cast("string").alias("refers_to"))
+    chosen = chosen.withColumn("key", key)
+    if archives > int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")):  # else the join's own parts are small enough
+        chosen, again = chosen.repartition(archives, "key"), again.repartition(archives, "key")
+    rows = (chosen.join(again.hint("shuffle_hash"), "key", "left")
             .select(F.col("page_id").cast("string").alias("page_id"), "url", "digest", "size", "refers_to",
                     F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload")))
 

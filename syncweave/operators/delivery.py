@@ -6,8 +6,8 @@ Two destinations share one log format (the delivery log read by
 * :func:`deliver_requests` calls a caller-supplied ``send`` function from
   ``mapInPandas`` tasks.  The number of sending tasks is fixed and each gets an
   equal share of the per-minute quota; 429 and 5xx answers are retried with
-  exponential backoff.  Delivery is at least once, so request ids are stable
-  and ``send`` should treat a repeated request id as the same request.
+  exponential backoff.  A stop between a call and the storing of its answer
+  still repeats that one call, so ``send`` should accept a repeated request.
 * :func:`table_delivery` applies the requests to a records table instead and
   writes the response each request would get, as joins, with no Python.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import time
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
 
 from pyspark import TaskContext
@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 from syncweave import settings
 from syncweave.functions.columns import ts
 from syncweave.operators.targets import record_index
+from syncweave.sources.answers import AnswerStore
 
 LOG_SCHEMA = StructType([
     StructField("request_id", StringType(), False),
@@ -45,6 +46,10 @@ LOG_SCHEMA = StructType([
 ])
 LOG_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
+MINUTE_MS = 60_000
+#: Slept beyond the end of a full minute, so that the oldest call has surely left it.
+QUOTA_MARGIN_MS = 100
+
 # send(object_type, body) -> (http_status, retry_after, response_body); raising means no answer.
 Sender = Callable[[str, str], tuple]
 
@@ -55,13 +60,64 @@ def request_ids(requests: DataFrame, run_id: str) -> DataFrame:
         "request_id", F.format_string("%s-%s-%05d", F.lit(run_id), F.col("object_type"), F.col("batch_no")))
 
 
-def _backoff(attempt: int) -> float:
-    return min(max(settings.BACKOFF_MIN_S * 2 ** (attempt - 1), settings.BACKOFF_MIN_S), settings.BACKOFF_MAX_S)
+class PacedSender:
+    """Sends requests one after another within a call quota, and repeats those that may still succeed.
 
+    A rate-limited call is repeated after the wait it asks for, a server error
+    after a growing pause; other errors and missing answers are final.  Time is
+    counted in whole milliseconds, so waits add up exactly.
+    """
 
-def _retry_after(value) -> float:
+    def __init__(self, send: Sender, calls_per_minute: int, max_attempts: int = settings.MAX_ATTEMPTS,
+                 sleep: Callable[[float], None] = time.sleep, clock: Callable[[], float] = time.time,
+                 recent: Iterable[float] = ()):
+        self.send, self.cap, self.max_attempts = send, calls_per_minute, max_attempts
+        self.sleep, self.clock = sleep, clock
+        self.recent = deque(round(1000 * t) for t in recent)
+
+    def free_call(self) -> int:
+        """Wait until the quota has room, and return the time of the call that takes it."""
+        now = self.now()
+        if len(self.recent) >= self.cap:
+            self.sleep((MINUTE_MS - (now - self.recent[0]) + QUOTA_MARGIN_MS) / 1000)
+            now = self.now()
+        self.recent.append(now)
+        return now
+
+    def now(self) -> int:
+        now = round(1000 * self.clock())
+        while self.recent and now - self.recent[0] >= MINUTE_MS:
+            self.recent.popleft()
+        return now
+
+    def attempts(self, object_type: str, body: str, made: int = 0) -> Iterator[dict]:
+        """The calls for one request, each as soon as it is answered; ``made`` were made earlier."""
+        for attempt in range(made + 1, self.max_attempts + 1):
+            called = self.free_call()
+            status = after = answer = error = None
+            try:
+                status, after, answer = self.send(object_type, body)
+            except Exception as exc:
+                error = str(exc)
+            if status is not None and status not in (200, 207):
+                error = f"HTTP {status}"
+            yield {"attempt": attempt, "sent_at": called / 1000, "http_status": status, "retry_after": after,
+                   "error": error, "response_body": answer}
+            if status == 429:
+                self.sleep(retry_after_s(after))
+            if not may_retry(status) or attempt == self.max_attempts:
+                return
+            self.sleep(min(settings.BACKOFF_MIN_S * 2 ** (attempt - 1), settings.BACKOFF_MAX_S))
+
+
+def may_retry(status: int | None) -> bool:
+    return status is not None and (status == 429 or status >= 500)
+
+
+def retry_after_s(value) -> float:
+    """The wait that a rate limit asks for: whole seconds in plain digits, else the default."""
     text = "" if value is None else str(value)
-    return float(text) if text.isdigit() else settings.DEFAULT_RETRY_AFTER_S
+    return float(text) if text.isascii() and text.isdigit() else settings.DEFAULT_RETRY_AFTER_S
 
 
 def calls_since(log: DataFrame, start: float) -> list[float]:
@@ -74,7 +130,7 @@ def deliver_requests(requests: DataFrame, send: Sender, run_id: str, senders: in
                      calls_per_minute: int = settings.CALLS_PER_MINUTE,
                      max_attempts: int = settings.MAX_ATTEMPTS, earlier: DataFrame | None = None,
                      sleep: Callable[[float], None] = time.sleep,
-                     clock: Callable[[], float] = time.time) -> DataFrame:
+                     clock: Callable[[], float] = time.time, answers: str | None = None) -> DataFrame:
     """Send every request (one row per request) and return the attempt log.
 
     ``requests`` needs object_type, body, row_ids, sent_ids and either a
@@ -83,10 +139,11 @@ def deliver_requests(requests: DataFrame, send: Sender, run_id: str, senders: in
     Spark.  The caller persists the returned log before reading it twice.
     ``earlier`` is the log of the calls made so far; those of the last minute,
     at most ``calls_per_minute``, are dealt to the tasks and count against their
-    shares.
+    shares.  With ``answers``, a shared folder, every answer is kept there as it
+    arrives: a repeated task or a restarted run takes it from there and calls
+    only for what was never answered.
     """
     senders = max(1, min(senders, calls_per_minute))
-    share = calls_per_minute // senders
     framed = (requests if "request_id" in requests.columns else request_ids(requests, run_id)).select(
         "request_id", "object_type", "body", "row_ids", "sent_ids")
     past = calls_since(earlier, clock() - 60) if earlier is not None else []
@@ -94,39 +151,21 @@ def deliver_requests(requests: DataFrame, send: Sender, run_id: str, senders: in
     def run(batches):
         import pandas as pd
 
-        recent: deque = deque(past[TaskContext.get().partitionId() % senders::senders])
+        kept = AnswerStore(answers) if answers else None
+        sender = PacedSender(send, calls_per_minute // senders, max_attempts, sleep, clock,
+                             past[TaskContext.get().partitionId() % senders::senders])
         for pdf in batches:
             out = []
             for req in pdf.itertuples(index=False):
-                for attempt in range(1, max_attempts + 1):
-                    now = clock()
-                    while recent and now - recent[0] >= 60:
-                        recent.popleft()
-                    if len(recent) >= share:
-                        sleep(60 - (now - recent[0]) + 0.1)
-                        now = clock()
-                        while recent and now - recent[0] >= 60:
-                            recent.popleft()
-                    recent.append(now)
-                    status = after = body = error = None
-                    try:
-                        status, after, body = send(req.object_type, req.body)
-                    except Exception as exc:
-                        error = str(exc)
-                    if status is not None and status not in (200, 207) and error is None:
-                        error = f"HTTP {status}"
-                    out.append({
-                        "request_id": req.request_id, "run_id": run_id, "object_type": req.object_type,
-                        "attempt": attempt, "sent_at": datetime.fromtimestamp(now, timezone.utc),
-                        "http_status": status, "retry_after": after, "error": error,
-                        "row_ids": list(req.row_ids), "sent_ids": list(req.sent_ids), "response_body": body,
-                    })
-                    retryable = status == 429 or (status is not None and status >= 500)
-                    if status == 429:
-                        sleep(_retry_after(after))
-                    if not retryable or attempt == max_attempts:
-                        break
-                    sleep(_backoff(attempt))
+                calls = kept.attempts(req.request_id) if kept else []
+                if not calls or may_retry(calls[-1]["http_status"]):
+                    for call in sender.attempts(req.object_type, req.body, made=len(calls)):
+                        calls.append(call)
+                        if kept:
+                            kept.keep(req.request_id, calls)
+                out += [call | {"request_id": req.request_id, "run_id": run_id, "object_type": req.object_type,
+                                "sent_at": datetime.fromtimestamp(call["sent_at"], timezone.utc),
+                                "row_ids": list(req.row_ids), "sent_ids": list(req.sent_ids)} for call in calls]
             frame = pd.DataFrame(out, columns=LOG_COLUMNS)
             frame["http_status"] = frame["http_status"].astype("Int32")
             frame["attempt"] = frame["attempt"].astype("int32")
