@@ -247,6 +247,14 @@ def staged_transitions(snapshot: DataFrame, state: DataFrame, records: DataFrame
     return with_won_stage(with_target_state(resolved, records, install_property), stages)
 
 
+def already_applied(sends: DataFrame, records: DataFrame) -> DataFrame:
+    """(entity_id, transition) of planned updates whose record holds the value by now."""
+    held = records.select("target_id", "properties")
+    return (sends.join(held, "target_id")
+            .where(F.try_element_at("properties", F.col("property")) == F.col("value"))
+            .select("entity_id", "transition").distinct())
+
+
 def stand_in_outcomes(plan: DataFrame) -> DataFrame:
     """Outcomes against the records table: a send succeeds when its record exists."""
     ok = (F.col("action") == "noop") | ((F.col("action") == "send") & F.col("target_found"))

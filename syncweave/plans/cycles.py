@@ -13,10 +13,11 @@ the next step reads it, so lineage is cut at each step and a restarted run
 from __future__ import annotations
 
 import os
+import time
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncweave import settings
@@ -49,6 +50,11 @@ def _once(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _since(started: float) -> Column:
+    """Milliseconds that a run has taken so far; one that was restarted counts from its restart."""
+    return F.lit(round(1000 * (time.monotonic() - started))).cast("bigint")
+
+
 @dataclass
 class TableDestination:
     """Deliver to a records table: outcomes by lookup.  It has no quota, so one wave suffices."""
@@ -56,10 +62,11 @@ class TableDestination:
     wave_size: int | None = None
 
     def deliver(self, spark, requests: DataFrame, run_id: str, as_of: datetime,
-                earlier: DataFrame | None = None) -> DataFrame:
+                earlier: DataFrame | None = None, answers: str | None = None) -> DataFrame:
         return dv.table_delivery(requests, self.records, run_id, as_of)
 
-    def deliver_records(self, spark, sends: DataFrame, run_id: str, as_of: datetime, log_path: str) -> DataFrame:
+    def deliver_records(self, spark, sends: DataFrame, run_id: str, as_of: datetime, log_path: str,
+                        applied: DataFrame | None = None) -> DataFrame:
         """A send succeeds when its deal record exists."""
         exists = self.records.select("target_id").distinct().withColumn("_found", F.lit(True))
         judged = sends.join(exists, "target_id", "left")
@@ -79,27 +86,38 @@ class SenderDestination:
     wave_size: int | None = 10
 
     def deliver(self, spark, requests: DataFrame, run_id: str, as_of: datetime,
-                earlier: DataFrame | None = None) -> DataFrame:
-        kwargs = dict(senders=self.senders, calls_per_minute=self.calls_per_minute, earlier=earlier, **self.options)
+                earlier: DataFrame | None = None, answers: str | None = None) -> DataFrame:
+        kwargs = dict(senders=self.senders, calls_per_minute=self.calls_per_minute, earlier=earlier, answers=answers,
+                      **self.options)
         if self.sleep is not None:
             kwargs["sleep"] = self.sleep
         return dv.deliver_requests(requests, self.send, run_id, **kwargs)
 
-    def deliver_records(self, spark, sends: DataFrame, run_id: str, as_of: datetime, log_path: str) -> DataFrame:
+    def deliver_records(self, spark, sends: DataFrame, run_id: str, as_of: datetime, log_path: str,
+                        applied: DataFrame | None = None) -> DataFrame:
         """One request per send, in waves of about a minute's calls.
 
         Each wave's attempts are written under ``log_path`` before the next one
         starts and before outcomes are read, so judging them never calls the
-        destination again, and a restart resends at most the wave in flight.
+        destination again.  Every answer is kept as it arrives, so a restart
+        sends only what was never answered; updates in ``applied``, which the
+        records already show, are not sent again either and count as successes.
         """
         requests = _once(spark, log_path + "/requests", lambda: dv.record_requests(sends, run_id))
         waves = -(-requests.count() // self.calls_per_minute)
+        open_requests = requests if applied is None else requests.join(applied, ["entity_id", "transition"], "left_anti")
         log = spark.createDataFrame([], dv.LOG_SCHEMA)
         for n in range(waves):
-            wave = requests.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == n).drop("entity_id", "transition")
-            log = log.union(_once(spark, f"{log_path}/attempts-{n}", lambda w=wave, e=log: self.deliver(spark, w, run_id, as_of, e)))
+            wave = open_requests.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == n).drop("entity_id", "transition")
+            _once(spark, f"{log_path}/attempts/wave={n}",
+                  lambda w=wave, e=log: self.deliver(spark, w, run_id, as_of, e, log_path + "/answers"))
+            log = spark.read.schema(dv.LOG_SCHEMA).parquet(log_path + "/attempts")
         keys = requests.select("request_id", "transition")
-        return dv.record_outcomes(log).join(keys, "request_id").select("entity_id", "transition", "succeeded", "message")
+        outcomes = dv.record_outcomes(log).join(keys, "request_id").select("entity_id", "transition", "succeeded", "message")
+        if applied is None:
+            return outcomes
+        return outcomes.join(applied, ["entity_id", "transition"], "left_anti").unionByName(
+            applied.select("entity_id", "transition", F.lit(True).alias("succeeded"), F.lit(None).cast("string").alias("message")))
 
 
 @dataclass
@@ -119,8 +137,9 @@ class OutboxRun:
 def deliver_in_waves(spark: SparkSession, requests: DataFrame, destination, run: OutboxRun) -> DataFrame:
     """Deliver requests in waves of the destination's ``wave_size`` batches per type.
 
-    Each wave's attempt log is written before the next wave starts, so a
-    restart resends at most the wave that was in flight.
+    Each wave's attempt log is written before the next wave starts.  Inside a
+    wave every answer is kept as it arrives, so a restart sends only what was
+    never answered.
     """
     size = getattr(destination, "wave_size", None)
     wave = F.floor(F.col("batch_no") / size).cast("bigint") if size else F.lit(0).cast("bigint")
@@ -131,20 +150,21 @@ def deliver_in_waves(spark: SparkSession, requests: DataFrame, destination, run:
     for wave in waves:
         _once(spark, run.path(f"attempts/wave={wave}"),
               lambda w=wave, e=so_far: destination.deliver(
-                  spark, requests.where(F.col("wave") == w), run.run_id, run.as_of, e))
+                  spark, requests.where(F.col("wave") == w), run.run_id, run.as_of, e, run.path("answers")))
         so_far = spark.read.schema(dv.LOG_SCHEMA).parquet(run.path("attempts"))
     return spark.createDataFrame([], dv.LOG_SCHEMA) if so_far is None else so_far
 
 
 def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destination, run: OutboxRun,
-                 live_path: str | None = None) -> DataFrame | None:
+                 live_path: str | None = None, visible_claim: bool = False) -> DataFrame | None:
     """One outbox run; returns the new outbox, or None when no row was eligible.
 
     Steps: fetch the oldest eligible rows and write them as the run's claim;
     map, batch and assemble the fetched rows and write the requests; deliver
     wave by wave; match responses; write the new outbox and the run statistics.
     The claim lives in the run folder until the outbox is written, which is
-    safe because one writer at a time owns an outbox.
+    enough where one job owns the outbox; with ``visible_claim`` the live table
+    shows the claimed rows as in progress before anything is delivered.
 
     With ``live_path`` (a table written by :func:`write_outbox`, read as
     ``outbox``) only the change-date partitions holding fetched rows are
@@ -154,12 +174,16 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
     since the swap replaces its partition folders.
     Without it a whole new outbox is written in the run folder.
     """
+    started = time.monotonic()
     run.run_id = run.run_id or os.path.basename(run.run_dir.rstrip("/"))
     fetched = _once(spark, run.path("fetched"),
                     lambda: ob.pending_oldest_first(outbox, run.as_of, run.window_minutes, run.max_rows)
                     .withColumn("change_date", utc_date(F.col("last_changed_at"))))
     if fetched.isEmpty():
         return None
+    if live_path and visible_claim:
+        _once(spark, run.path("claimed"), lambda: _claim(spark, outbox, fetched, live_path, run))
+        outbox = read_outbox(spark, live_path)
     # Semi-join first, then dedupe: only the fetched rows are shuffled, and on a
     # date-partitioned outbox the change_date key lets the scan skip other days.
     keys = ["change_date", "row_id"] if "change_date" in outbox.columns else ["row_id"]
@@ -187,10 +211,19 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
         _once(spark, run.path("swapped"), lambda: _swap(spark, staged, live_path))
         result = read_outbox(spark, live_path).select(*OUTBOX_COLUMNS)
     _once(spark, run.path("stats"), lambda: outbox_cycle_stats(
-        fetched, spark.read.parquet(run.path("requests")), log, reconciled, resolved))
+        fetched, spark.read.parquet(run.path("requests")), log, reconciled, resolved).withColumn("duration_ms", _since(started)))
     return result
 
 
+def _claim(spark: SparkSession, outbox: DataFrame, fetched: DataFrame, live_path: str, run: OutboxRun) -> DataFrame:
+    """Mark the fetched rows as in progress in the live table, by way of a staged copy of their dates."""
+    staged = run.path("outbox_claimed")
+    if not _exists(spark, staged):
+        touched = outbox.join(fetched.select("change_date").distinct(), "change_date", "left_semi")
+        write_outbox(ob.claim_rows(touched, fetched, run.as_of), staged, mode="overwrite")
+    return _swap(spark, staged, live_path)
+
+
 def _swap(spark: SparkSession, staged: str, live_path: str) -> DataFrame:
     replace_partitions(spark, staged, live_path)
     return spark.range(0)
@@ -253,9 +286,11 @@ def transition_cycle(spark: SparkSession, snapshot: DataFrame, state: DataFrame,
     merge), then writes the merged state and the run statistics.  With neither
     a new invoice nor a transition no state table is written.
     """
+    started = time.monotonic()
     run.run_id = run.run_id or os.path.basename(run.run_dir.rstrip("/"))
     seeds = _once(spark, run.path("seeds"), lambda: tr.seed_state(snapshot, state, run.as_of))
     seeded_state = state.select(*STATE_COLUMNS).unionByName(seeds)
+    stopped = _exists(spark, run.path("plan")) and not _exists(spark, run.path("send_outcomes"))
     plan = _once(spark, run.path("plan"), lambda: tr.plan_transition_actions(
         tr.staged_transitions(snapshot, seeded_state, records, stages, run.install_property, run.key_property),
         run.as_of, run.install_property))
@@ -263,8 +298,10 @@ def transition_cycle(spark: SparkSession, snapshot: DataFrame, state: DataFrame,
         return state.select(*STATE_COLUMNS) if seeds.isEmpty() else _once(
             spark, run.path("state"), lambda: seeded_state).select(*STATE_COLUMNS)
     sends = plan.where(F.col("action") == "send")
-    delivered = _once(spark, run.path("send_outcomes"),
-                      lambda: destination.deliver_records(spark, sends, run.run_id, run.as_of, run.path("sends")))
+    # A stopped run may have changed records without keeping the answer; those that hold the value are done.
+    applied = tr.already_applied(sends, records) if stopped else None
+    delivered = _once(spark, run.path("send_outcomes"), lambda: destination.deliver_records(
+        spark, sends, run.run_id, run.as_of, run.path("sends"), applied))
     others = plan.where(F.col("action") != "send").select(
         "entity_id", "transition", (F.col("action") == "noop").alias("succeeded"),
         F.when(F.col("action") == "fail", F.col("reason")).alias("message"))
@@ -273,7 +310,7 @@ def transition_cycle(spark: SparkSession, snapshot: DataFrame, state: DataFrame,
     state_path = run.path("state")
     if not _exists(spark, state_path):
         tr.merge_state(seeded_state, outcomes, run.as_of).write.mode("overwrite").parquet(state_path)
-    _once(spark, run.path("stats"), lambda: tr.transition_run_stats(outcomes))
+    _once(spark, run.path("stats"), lambda: tr.transition_run_stats(outcomes).withColumn("duration_ms", _since(started)))
     return spark.read.parquet(state_path).select(*STATE_COLUMNS)
 
 
