@@ -39,6 +39,12 @@ def value_kind(v: Column) -> Column:
             .otherwise(F.lit("string")))
 
 
+def json_text_kind(text: Column) -> Column:
+    """'array' or 'object' for such JSON text, else the :func:`value_kind` of its value."""
+    first = F.substring(F.ltrim(text), 1, 1)
+    return F.when(first == "[", F.lit("array")).when(first == "{", F.lit("object")).otherwise(value_kind(F.try_parse_json(text)))
+
+
 def is_scalar_string(v: Column) -> Column:
     return F.schema_of_variant(v) == "STRING"
 
@@ -70,3 +76,15 @@ def delivery_value(v: Column, raw: Column | None = None) -> Column:
 
 def is_json_null(v: Column) -> Column:
     return F.is_variant_null(v)
+
+
+def same_json(a: Column, b: Column) -> Column:
+    """Whether two texts are the same JSON value: key order, blanks and ways to write a number don't count.
+
+    Text that isn't JSON equals nothing.  Inside arrays and objects, a number with
+    an exponent equals only another number that is written with one.
+    """
+    left, right = F.try_parse_json(a), F.try_parse_json(b)
+    numbers = (value_kind(left) == "number") & (value_kind(right) == "number")
+    equal = F.when(numbers, left.try_cast("double") == right.try_cast("double")).otherwise(F.to_json(left) == F.to_json(right))
+    return F.coalesce(equal & is_json(a) & is_json(b), F.lit(False))

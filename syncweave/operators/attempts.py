@@ -21,7 +21,8 @@ def distinct_calls(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(CALL_KEY)
 
 
-def _outcome(status):
+def call_outcome(status):
+    """Label of an HTTP status; no status means that no answer came."""
     return (F.when(status.isNull(), F.lit("timeout"))
             .when(status == 429, F.lit("rate_limited"))
             .when(status >= 500, F.lit("server_error"))
@@ -33,7 +34,7 @@ def _outcome(status):
 def with_classification(calls: DataFrame, default_wait_s: float = settings.DEFAULT_RETRY_AFTER_S) -> DataFrame:
     """Add outcome, wait_s (rate limits only) and retryable to each call."""
     status = F.col("http_status")
-    outcome = _outcome(status)
+    outcome = call_outcome(status)
     after = F.col("retry_after")
     wait = F.when(after.rlike("^[0-9]+$"), after.try_cast("double")).otherwise(F.lit(default_wait_s))
     return (calls.withColumn("outcome", outcome)

@@ -129,6 +129,12 @@ def unmapped_property_keys(outbox: DataFrame, maps: DataFrame) -> DataFrame:
                 F.min("row_id").alias("example_row_id")))
 
 
+def payload_body():
+    """The update that a row sends: its record's id and the ``delivered`` values."""
+    return F.to_json(F.struct(F.col("target_key").alias("id"), F.col("id_property").alias("idProperty"),
+                              F.col("delivered").alias("properties")))
+
+
 def payload_frame(rows: DataFrame, maps: DataFrame) -> DataFrame:
     """Payload, skip reason and identity of each outbox row (rows already one per row_id).
 
@@ -136,16 +142,13 @@ def payload_frame(rows: DataFrame, maps: DataFrame) -> DataFrame:
     'bad_json', 'empty_properties', 'no_identity'.
     """
     framed = with_mapped(with_identity(with_bag(rows)), mapping_by_type(maps))
-    delivered = F.col("delivered")
     n_props = F.when(F.col("mapped").isNull(), F.lit(0)).otherwise(F.size(F.col("mapped")))
     skip = (F.when(F.col("bag").isNull(), F.lit("bad_json"))
             .when(n_props == 0, F.lit("empty_properties"))
             .when(F.col("target_key").isNull(), F.lit("no_identity")))
-    body = F.to_json(F.struct(F.col("target_key").alias("id"), F.col("id_property").alias("idProperty"),
-                              delivered.alias("properties")))
     return (framed.withColumn("skip_reason", skip)
             .withColumn("n_properties", n_props.cast("int"))
-            .withColumn("payload", F.when(F.col("skip_reason").isNull(), body)))
+            .withColumn("payload", F.when(F.col("skip_reason").isNull(), payload_body())))
 
 
 PAYLOAD_COLUMNS = ["row_id", "object_type", "last_changed_at", "target_key", "id_property",

@@ -46,19 +46,17 @@ def record_index(records: DataFrame, identities: DataFrame) -> DataFrame:
     match on (object_type, target_id); alternate keys match records whose
     property equals the key exactly.  Records are semi-joined to the wanted
     identities before grouping, so only matching records are shuffled, and of
-    each record only the key properties that identities of its type name are
-    exploded (the per-type list of key property names is small).
+    each record only the key properties that identities name are exploded (there
+    are few such names, whatever the number of identities).
     """
     keys = ["object_type", "target_key", "_idp"]
     ids = identities.select("object_type", "target_key", _idp_key(F.col("id_property")).alias("_idp")).distinct()
     by_id = (records.select("object_type", F.col("target_id").alias("target_key"),
                             F.lit(_NO_PROPERTY).alias("_idp"), F.col("target_id").alias("record_id"))
              .join(ids, keys, "left_semi"))
-    wanted = (ids.where(F.col("_idp") != _NO_PROPERTY)
-              .groupBy("object_type").agg(F.collect_set("_idp").alias("_wanted")))
+    wanted = ids.where(F.col("_idp") != _NO_PROPERTY).select(F.collect_set("_idp")).scalar()
     named = F.map_filter("properties", lambda k, v: F.array_contains(F.col("_wanted"), k))
-    by_key = (records.join(wanted, "object_type")
-              .select("object_type", "target_id", F.explode(named).alias("_idp", "target_key"))
+    by_key = (records.withColumn("_wanted", wanted).select("object_type", "target_id", F.explode(named).alias("_idp", "target_key"))
               .join(ids, keys, "left_semi")
               .select("object_type", "target_key", "_idp", F.col("target_id").alias("record_id")))
     index = (by_id.unionByName(by_key)

@@ -43,7 +43,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
 
 
-def _once(spark: SparkSession, path: str, build) -> DataFrame:
+def once(spark: SparkSession, path: str, build) -> DataFrame:
     """Write ``build()`` to ``path`` unless a finished write is already there; read it back."""
     if not _exists(spark, path):
         build().write.mode("overwrite").parquet(path)
@@ -103,13 +103,13 @@ class SenderDestination:
         sends only what was never answered; updates in ``applied``, which the
         records already show, are not sent again either and count as successes.
         """
-        requests = _once(spark, log_path + "/requests", lambda: dv.record_requests(sends, run_id))
+        requests = once(spark, log_path + "/requests", lambda: dv.record_requests(sends, run_id))
         waves = -(-requests.count() // self.calls_per_minute)
         open_requests = requests if applied is None else requests.join(applied, ["entity_id", "transition"], "left_anti")
         log = spark.createDataFrame([], dv.LOG_SCHEMA)
         for n in range(waves):
             wave = open_requests.where(F.pmod(F.xxhash64("request_id"), F.lit(waves)) == n).drop("entity_id", "transition")
-            _once(spark, f"{log_path}/attempts/wave={n}",
+            once(spark, f"{log_path}/attempts/wave={n}",
                   lambda w=wave, e=log: self.deliver(spark, w, run_id, as_of, e, log_path + "/answers"))
             log = spark.read.schema(dv.LOG_SCHEMA).parquet(log_path + "/attempts")
         keys = requests.select("request_id", "transition")
@@ -134,8 +134,8 @@ class OutboxRun:
         return os.path.join(self.run_dir, name)
 
 
-def deliver_in_waves(spark: SparkSession, requests: DataFrame, destination, run: OutboxRun) -> DataFrame:
-    """Deliver requests in waves of the destination's ``wave_size`` batches per type.
+def deliver_in_waves(spark: SparkSession, build, destination, run: OutboxRun) -> DataFrame:
+    """Deliver the requests that ``build()`` gives, in waves of the destination's ``wave_size`` batches per type.
 
     Each wave's attempt log is written before the next wave starts.  Inside a
     wave every answer is kept as it arrives, so a restart sends only what was
@@ -143,12 +143,12 @@ def deliver_in_waves(spark: SparkSession, requests: DataFrame, destination, run:
     """
     size = getattr(destination, "wave_size", None)
     wave = F.floor(F.col("batch_no") / size).cast("bigint") if size else F.lit(0).cast("bigint")
-    requests = _once(spark, run.path("requests"), lambda: requests.withColumn("wave", wave))
+    requests = once(spark, run.path("requests"), lambda: build().withColumn("wave", wave))
     waves = ([r["wave"] for r in requests.select("wave").distinct().orderBy("wave").collect()] if size
              else [0])
     so_far = None
     for wave in waves:
-        _once(spark, run.path(f"attempts/wave={wave}"),
+        once(spark, run.path(f"attempts/wave={wave}"),
               lambda w=wave, e=so_far: destination.deliver(
                   spark, requests.where(F.col("wave") == w), run.run_id, run.as_of, e, run.path("answers")))
         so_far = spark.read.schema(dv.LOG_SCHEMA).parquet(run.path("attempts"))
@@ -176,13 +176,13 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
     """
     started = time.monotonic()
     run.run_id = run.run_id or os.path.basename(run.run_dir.rstrip("/"))
-    fetched = _once(spark, run.path("fetched"),
+    fetched = once(spark, run.path("fetched"),
                     lambda: ob.pending_oldest_first(outbox, run.as_of, run.window_minutes, run.max_rows)
                     .withColumn("change_date", utc_date(F.col("last_changed_at"))))
     if fetched.isEmpty():
         return None
     if live_path and visible_claim:
-        _once(spark, run.path("claimed"), lambda: _claim(spark, outbox, fetched, live_path, run))
+        once(spark, run.path("claimed"), lambda: _claim(spark, outbox, fetched, live_path, run))
         outbox = read_outbox(spark, live_path)
     # Semi-join first, then dedupe: only the fetched rows are shuffled, and on a
     # date-partitioned outbox the change_date key lets the scan skip other days.
@@ -190,11 +190,10 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
     rows = ob.distinct_rows(outbox.join(fetched.select(*keys), keys, "left_semi"))
     payloads = mp.payload_frame(rows, maps).drop("bag", "mapped", "delivered", "texts")
     batched = bt.assign_batches(payloads, run.batch_size, bounded=run.max_rows is not None)
-    requests = bt.assemble_requests(batched)
-    log = deliver_in_waves(spark, requests, destination, run)
+    log = deliver_in_waves(spark, lambda: bt.assemble_requests(batched), destination, run)
     # Both are bounded by the rows sent; written once, they feed the outbox write and the stats.
-    resolved = _once(spark, run.path("resolved"), lambda: at.resolve_attempts(log))
-    reconciled = _once(spark, run.path("reconciled"), lambda: rs.reconcile_responses(log))
+    resolved = once(spark, run.path("resolved"), lambda: at.resolve_attempts(log))
+    reconciled = once(spark, run.path("reconciled"), lambda: rs.reconcile_responses(log))
     outcomes = rs.logged_outcomes(log, reconciled, resolved)
     if live_path is None:
         new_path = run.path("outbox")
@@ -208,9 +207,9 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
             touched = outbox.join(dates, "change_date", "left_semi")
             write_outbox(rs.apply_run(touched, fetched, outcomes, resolved, run.as_of, unique=True),
                          staged, mode="overwrite")
-        _once(spark, run.path("swapped"), lambda: _swap(spark, staged, live_path))
+        once(spark, run.path("swapped"), lambda: _swap(spark, staged, live_path))
         result = read_outbox(spark, live_path).select(*OUTBOX_COLUMNS)
-    _once(spark, run.path("stats"), lambda: outbox_cycle_stats(
+    once(spark, run.path("stats"), lambda: outbox_cycle_stats(
         fetched, spark.read.parquet(run.path("requests")), log, reconciled, resolved).withColumn("duration_ms", _since(started)))
     return result
 
@@ -288,19 +287,19 @@ def transition_cycle(spark: SparkSession, snapshot: DataFrame, state: DataFrame,
     """
     started = time.monotonic()
     run.run_id = run.run_id or os.path.basename(run.run_dir.rstrip("/"))
-    seeds = _once(spark, run.path("seeds"), lambda: tr.seed_state(snapshot, state, run.as_of))
+    seeds = once(spark, run.path("seeds"), lambda: tr.seed_state(snapshot, state, run.as_of))
     seeded_state = state.select(*STATE_COLUMNS).unionByName(seeds)
     stopped = _exists(spark, run.path("plan")) and not _exists(spark, run.path("send_outcomes"))
-    plan = _once(spark, run.path("plan"), lambda: tr.plan_transition_actions(
+    plan = once(spark, run.path("plan"), lambda: tr.plan_transition_actions(
         tr.staged_transitions(snapshot, seeded_state, records, stages, run.install_property, run.key_property),
         run.as_of, run.install_property))
     if plan.isEmpty():
-        return state.select(*STATE_COLUMNS) if seeds.isEmpty() else _once(
+        return state.select(*STATE_COLUMNS) if seeds.isEmpty() else once(
             spark, run.path("state"), lambda: seeded_state).select(*STATE_COLUMNS)
     sends = plan.where(F.col("action") == "send")
     # A stopped run may have changed records without keeping the answer; those that hold the value are done.
     applied = tr.already_applied(sends, records) if stopped else None
-    delivered = _once(spark, run.path("send_outcomes"), lambda: destination.deliver_records(
+    delivered = once(spark, run.path("send_outcomes"), lambda: destination.deliver_records(
         spark, sends, run.run_id, run.as_of, run.path("sends"), applied))
     others = plan.where(F.col("action") != "send").select(
         "entity_id", "transition", (F.col("action") == "noop").alias("succeeded"),
@@ -310,7 +309,7 @@ def transition_cycle(spark: SparkSession, snapshot: DataFrame, state: DataFrame,
     state_path = run.path("state")
     if not _exists(spark, state_path):
         tr.merge_state(seeded_state, outcomes, run.as_of).write.mode("overwrite").parquet(state_path)
-    _once(spark, run.path("stats"), lambda: tr.transition_run_stats(outcomes).withColumn("duration_ms", _since(started)))
+    once(spark, run.path("stats"), lambda: tr.transition_run_stats(outcomes).withColumn("duration_ms", _since(started)))
     return spark.read.parquet(state_path).select(*STATE_COLUMNS)
 
 

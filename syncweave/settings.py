@@ -43,3 +43,11 @@ UNKNOWN_ERROR_MESSAGE = "unknown CRM error"
 NOT_FOUND_MESSAGE = "not found"
 # Alternate key property of each object type in the records table.
 RECORD_KEY_PROPERTIES = {"contacts": "email", "companies": "domain", "deals": "job_ref"}
+# Deal properties that transition updates write as well, so the outbox alone doesn't decide their value.
+SHARED_DEAL_PROPERTIES = ("dealstage", INSTALL_PROPERTY, "audit_note")
+# The UTC day whose deliveries a rollback undoes by default.
+ROLLBACK_DAY = datetime(2026, 4, 12, tzinfo=timezone.utc)
+# Later than any change.
+END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
+# Quotas, in calls per minute, that a delivery rehearsal compares.
+REHEARSED_QUOTAS = (10, 100)

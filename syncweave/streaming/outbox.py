@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from syncweave import settings
 from syncweave.operators import outbox as ob
-from syncweave.plans.cycles import OutboxRun, TableDestination, _exists, _once, outbox_cycle
+from syncweave.plans.cycles import OutboxRun, TableDestination, _exists, once, outbox_cycle
 from syncweave.session import new_run_dir
 from syncweave.sources.streams import table_stream
 from syncweave.sources.tables import OUTBOX_COLUMNS, Tables, read_outbox, write_outbox
@@ -37,10 +37,10 @@ def run_outbox_stream(spark: SparkSession, changes: DataFrame, maps: DataFrame,
             staged = folder + "/arrived"
             write_outbox(arrived, staged, mode="overwrite")
             write_outbox(read_outbox(spark, staged), live_path, mode="append")
-            _once(spark, folder + "/appended", lambda: spark.range(0))
+            once(spark, folder + "/appended", lambda: spark.range(0))
         run = OutboxRun(run_dir=folder + "/cycle", as_of=as_of, run_id=f"stream-{batch_id}", **run_options)
         outbox_cycle(spark, read_outbox(spark, live_path), maps, destination, run, live_path)
-        _once(spark, folder + "/done", lambda: spark.range(0))
+        once(spark, folder + "/done", lambda: spark.range(0))
 
     writer = changes.writeStream.foreachBatch(cycle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")

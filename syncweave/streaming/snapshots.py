@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from syncweave import settings
-from syncweave.plans.cycles import TableDestination, TransitionRun, _exists, _once, transition_cycle
+from syncweave.plans.cycles import TableDestination, TransitionRun, _exists, once, transition_cycle
 from syncweave.session import new_run_dir
 from syncweave.sources.streams import table_stream
 from syncweave.sources.tables import STATE_COLUMNS, Tables
@@ -72,13 +72,13 @@ def run_snapshot_stream(spark: SparkSession, snapshots: DataFrame, initial_state
         folder = f"{base}/batch_id={batch_id}"
         if _exists(spark, folder + "/end"):
             return
-        start = _once(spark, folder + "/start", lambda: spark.createDataFrame(
+        start = once(spark, folder + "/start", lambda: spark.createDataFrame(
             [(current_state_path(spark, base, batch_id),)], "state_path string")).first()["state_path"]
         state = (spark.read.parquet(start) if start else initial_state).select(*STATE_COLUMNS)
         run = TransitionRun(run_dir=folder + "/cycle", as_of=as_of, run_id=f"snapshot-{batch_id}")
         transition_cycle(spark, batch, state, records, stages, destination, run)
         left = run.path("state") if _exists(spark, run.path("state")) else start
-        _once(spark, folder + "/end", lambda: spark.createDataFrame([(left,)], "state_path string"))
+        once(spark, folder + "/end", lambda: spark.createDataFrame([(left,)], "state_path string"))
 
     writer = snapshots.writeStream.foreachBatch(cycle).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
