@@ -36,7 +36,7 @@ from syncweave.sources.tables import (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def finished(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,7 +45,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def once(spark: SparkSession, path: str, build) -> DataFrame:
     """Write ``build()`` to ``path`` unless a finished write is already there; read it back."""
-    if not _exists(spark, path):
+    if not finished(spark, path):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -197,12 +197,12 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
     outcomes = rs.logged_outcomes(log, reconciled, resolved)
     if live_path is None:
         new_path = run.path("outbox")
-        if not _exists(spark, new_path):
+        if not finished(spark, new_path):
             write_outbox(rs.apply_run(outbox, fetched, outcomes, resolved, run.as_of), new_path, mode="overwrite")
         result = read_outbox(spark, new_path).select(*OUTBOX_COLUMNS)
     else:
         staged = run.path("outbox_touched")
-        if not _exists(spark, staged):
+        if not finished(spark, staged):
             dates = fetched.select("change_date").distinct()
             touched = outbox.join(dates, "change_date", "left_semi")
             write_outbox(rs.apply_run(touched, fetched, outcomes, resolved, run.as_of, unique=True),
@@ -217,7 +217,7 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
 def _claim(spark: SparkSession, outbox: DataFrame, fetched: DataFrame, live_path: str, run: OutboxRun) -> DataFrame:
     """Mark the fetched rows as in progress in the live table, by way of a staged copy of their dates."""
     staged = run.path("outbox_claimed")
-    if not _exists(spark, staged):
+    if not finished(spark, staged):
         touched = outbox.join(fetched.select("change_date").distinct(), "change_date", "left_semi")
         write_outbox(ob.claim_rows(touched, fetched, run.as_of), staged, mode="overwrite")
     return _swap(spark, staged, live_path)
@@ -289,7 +289,7 @@ def transition_cycle(spark: SparkSession, snapshot: DataFrame, state: DataFrame,
     run.run_id = run.run_id or os.path.basename(run.run_dir.rstrip("/"))
     seeds = once(spark, run.path("seeds"), lambda: tr.seed_state(snapshot, state, run.as_of))
     seeded_state = state.select(*STATE_COLUMNS).unionByName(seeds)
-    stopped = _exists(spark, run.path("plan")) and not _exists(spark, run.path("send_outcomes"))
+    stopped = finished(spark, run.path("plan")) and not finished(spark, run.path("send_outcomes"))
     plan = once(spark, run.path("plan"), lambda: tr.plan_transition_actions(
         tr.staged_transitions(snapshot, seeded_state, records, stages, run.install_property, run.key_property),
         run.as_of, run.install_property))
@@ -307,7 +307,7 @@ def transition_cycle(spark: SparkSession, snapshot: DataFrame, state: DataFrame,
     results = others.unionByName(delivered.select("entity_id", "transition", "succeeded", "message"))
     outcomes = plan.join(results, ["entity_id", "transition"])
     state_path = run.path("state")
-    if not _exists(spark, state_path):
+    if not finished(spark, state_path):
         tr.merge_state(seeded_state, outcomes, run.as_of).write.mode("overwrite").parquet(state_path)
     once(spark, run.path("stats"), lambda: tr.transition_run_stats(outcomes).withColumn("duration_ms", _since(started)))
     return spark.read.parquet(state_path).select(*STATE_COLUMNS)

@@ -94,8 +94,18 @@ def write_dead_letters(rows: DataFrame, path: str, mode: str = "append") -> None
 
 
 def read_outbox(spark: SparkSession, path: str) -> DataFrame:
-    """Read an outbox written by :func:`write_outbox`, columns in table order."""
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(path).select(*OUTBOX_COLUMNS, "change_date")
+    """Read an outbox written by :func:`write_outbox`, columns in table order, without its place holders."""
+    return spark.read.schema(OUTBOX_SCHEMA).parquet(path).select(*OUTBOX_COLUMNS, "change_date").where("row_id IS NOT NULL")
+
+
+def place_holders(dates: DataFrame) -> DataFrame:
+    """One row without a row id per change date.
+
+    A partition swap replaces only dates that it has rows for; with these, a
+    date whose rows have all moved away is replaced as well.
+    """
+    nothing = dates.sparkSession.createDataFrame([], OUTBOX_SCHEMA)
+    return nothing.unionByName(dates.select("change_date").distinct(), allowMissingColumns=True)
 
 
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from syncweave import settings
 from syncweave.operators import outbox as ob
-from syncweave.plans.cycles import OutboxRun, TableDestination, _exists, once, outbox_cycle
+from syncweave.plans.cycles import OutboxRun, TableDestination, finished, once, outbox_cycle
 from syncweave.session import new_run_dir
 from syncweave.sources.streams import table_stream
 from syncweave.sources.tables import OUTBOX_COLUMNS, Tables, read_outbox, write_outbox
@@ -28,12 +28,12 @@ def run_outbox_stream(spark: SparkSession, changes: DataFrame, maps: DataFrame,
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{base}/batch_id={batch_id}"
-        if _exists(spark, folder + "/done"):
+        if finished(spark, folder + "/done"):
             return
         arrived = ob.distinct_rows(batch.select(*OUTBOX_COLUMNS))
-        if _exists(spark, live_path):
+        if finished(spark, live_path):
             arrived = arrived.join(read_outbox(spark, live_path).select("row_id"), "row_id", "left_anti")
-        if not _exists(spark, folder + "/appended"):
+        if not finished(spark, folder + "/appended"):
             staged = folder + "/arrived"
             write_outbox(arrived, staged, mode="overwrite")
             write_outbox(read_outbox(spark, staged), live_path, mode="append")

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from syncweave import settings
-from syncweave.plans.cycles import TableDestination, TransitionRun, _exists, once, transition_cycle
+from syncweave.plans.cycles import TableDestination, TransitionRun, finished, once, transition_cycle
 from syncweave.session import new_run_dir
 from syncweave.sources.streams import table_stream
 from syncweave.sources.tables import STATE_COLUMNS, Tables
@@ -33,7 +33,7 @@ def _finished_batches(spark: SparkSession, base: str) -> list[int]:
     ids = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and _exists(spark, f"{base}/{name}/end"):
+        if name.startswith("batch_id=") and finished(spark, f"{base}/{name}/end"):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
@@ -51,7 +51,7 @@ def current_state_path(spark: SparkSession, base: str, before: int | None = None
     """
     if before is not None:
         for b in range(before - 1, -1, -1):
-            if _exists(spark, f"{base}/batch_id={b}/end"):
+            if finished(spark, f"{base}/batch_id={b}/end"):
                 return _pointer(spark, f"{base}/batch_id={b}/end")
         return _INITIAL
     done = _finished_batches(spark, base)
@@ -70,14 +70,14 @@ def run_snapshot_stream(spark: SparkSession, snapshots: DataFrame, initial_state
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{base}/batch_id={batch_id}"
-        if _exists(spark, folder + "/end"):
+        if finished(spark, folder + "/end"):
             return
         start = once(spark, folder + "/start", lambda: spark.createDataFrame(
             [(current_state_path(spark, base, batch_id),)], "state_path string")).first()["state_path"]
         state = (spark.read.parquet(start) if start else initial_state).select(*STATE_COLUMNS)
         run = TransitionRun(run_dir=folder + "/cycle", as_of=as_of, run_id=f"snapshot-{batch_id}")
         transition_cycle(spark, batch, state, records, stages, destination, run)
-        left = run.path("state") if _exists(spark, run.path("state")) else start
+        left = run.path("state") if finished(spark, run.path("state")) else start
         once(spark, folder + "/end", lambda: spark.createDataFrame([(left,)], "state_path string"))
 
     writer = snapshots.writeStream.foreachBatch(cycle).option("checkpointLocation", checkpoint_path)
