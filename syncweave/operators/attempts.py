@@ -56,26 +56,25 @@ def backoff_s(attempt, base: float = settings.BACKOFF_MIN_S, low: float = settin
 
 
 def resolve_attempts(log: DataFrame, max_attempts: int = settings.MAX_ATTEMPTS,
-                     keep_response: bool = False) -> DataFrame:
+                     with_content: bool = False) -> DataFrame:
     """Each request's final outcome, attempts used, total wait and final error.
 
-    A request has at most ``max_attempts`` attempts, so collecting its attempts
+    The log is grouped once; repeated lines collapse before the exchange.  A
+    request has at most ``max_attempts`` attempts, so collecting its attempts
     into one array is bounded; the terminal attempt is the first that is not
     retryable or is the last allowed, else the last logged (then 'unfinished').
+    ``with_content`` adds the ids that were sent and the final response.
     """
-    cols = ["request_id", "run_id", "object_type", "attempt", "sent_at", "http_status", "retry_after", "error"]
-    if keep_response:
-        cols.append("response_body")
-    calls = with_classification(distinct_calls(log.select(*cols)))
-    fields = ["attempt", "http_status", "error", "retryable", "wait_s", "sent_at"] + (
-        ["response_body"] if keep_response else [])
+    content = ["response_body", "row_ids", "sent_ids"] if with_content else []
+    calls = with_classification(log.select("request_id", "run_id", "object_type", "attempt", "sent_at", "http_status",
+                                           "retry_after", "error", *content))
     grouped = calls.groupBy("request_id").agg(
         F.first("run_id").alias("run_id"), F.first("object_type").alias("object_type"),
-        F.array_sort(F.collect_list(F.struct(*fields))).alias("_a"))
+        F.array_sort(F.collect_set(F.struct("attempt", "http_status", "error", "retryable", "wait_s", "sent_at", *content))).alias("_a"))
     stops = F.filter("_a", lambda x: ~x["retryable"] | (x["attempt"] >= max_attempts))
-    finished = F.size(stops) > 0
-    terminal = F.when(finished, stops[0]).otherwise(F.element_at("_a", -1))
-    framed = grouped.withColumn("_t", terminal).withColumn("_finished", finished)
+    is_finished = F.size(stops) > 0
+    terminal = F.when(is_finished, stops[0]).otherwise(F.element_at("_a", -1))
+    framed = grouped.withColumn("_t", terminal).withColumn("_finished", is_finished)
     t = F.col("_t")
     before = F.filter("_a", lambda x: x["attempt"] < t["attempt"])
     upto = F.filter("_a", lambda x: x["attempt"] <= t["attempt"])
@@ -86,15 +85,13 @@ def resolve_attempts(log: DataFrame, max_attempts: int = settings.MAX_ATTEMPTS,
              .when(delivered, F.lit("delivered")).otherwise(F.lit("failed")))
     error = F.when(final == "delivered", F.lit(None).cast("string")).otherwise(
         F.coalesce(t["error"], F.concat(F.lit("HTTP "), t["http_status"].cast("string"))))
-    out = [
+    sent = [t["response_body"].alias("response_body"), F.col("_a")[0]["row_ids"].alias("row_ids"),
+            F.col("_a")[0]["sent_ids"].alias("sent_ids")] if with_content else []
+    return framed.select(
         "request_id", "run_id", "object_type", final.alias("final_outcome"),
         t["http_status"].alias("final_status"), t["attempt"].cast("int").alias("attempts_used"),
         (backoff_total + limit_total).alias("total_wait_s"), error.alias("error"),
-        t["sent_at"].alias("terminal_sent_at"),
-    ]
-    if keep_response:
-        out.append(t["response_body"].alias("response_body"))
-    return framed.select(*out)
+        t["sent_at"].alias("terminal_sent_at"), *sent)
 
 
 def request_rate_window(log: DataFrame, limit: int = settings.CALLS_PER_MINUTE) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncweave import settings
-from syncweave.operators import attempts as at
 from syncweave.operators import batching as bt
 from syncweave.operators import delivery as dv
 from syncweave.operators import mapping as mp
@@ -191,26 +190,25 @@ def outbox_cycle(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destin
     payloads = mp.payload_frame(rows, maps).drop("bag", "mapped", "delivered", "texts")
     batched = bt.assign_batches(payloads, run.batch_size, bounded=run.max_rows is not None)
     log = deliver_in_waves(spark, lambda: bt.assemble_requests(batched), destination, run)
-    # Both are bounded by the rows sent; written once, they feed the outbox write and the stats.
-    resolved = once(spark, run.path("resolved"), lambda: at.resolve_attempts(log))
-    reconciled = once(spark, run.path("reconciled"), lambda: rs.reconcile_responses(log))
-    outcomes = rs.logged_outcomes(log, reconciled, resolved)
+    # Bounded by the rows sent; written once, it feeds the outbox write and the stats.
+    results = once(spark, run.path("results"), lambda: rs.request_results(log))
+    outcomes = rs.row_outcomes(results)
     if live_path is None:
         new_path = run.path("outbox")
         if not finished(spark, new_path):
-            write_outbox(rs.apply_run(outbox, fetched, outcomes, resolved, run.as_of), new_path, mode="overwrite")
+            write_outbox(rs.apply_run(outbox, fetched, outcomes, run.as_of), new_path, mode="overwrite")
         result = read_outbox(spark, new_path).select(*OUTBOX_COLUMNS)
     else:
         staged = run.path("outbox_touched")
         if not finished(spark, staged):
             dates = fetched.select("change_date").distinct()
             touched = outbox.join(dates, "change_date", "left_semi")
-            write_outbox(rs.apply_run(touched, fetched, outcomes, resolved, run.as_of, unique=True),
+            write_outbox(rs.apply_run(touched, fetched, outcomes, run.as_of, unique=True),
                          staged, mode="overwrite")
         once(spark, run.path("swapped"), lambda: _swap(spark, staged, live_path))
         result = read_outbox(spark, live_path).select(*OUTBOX_COLUMNS)
     once(spark, run.path("stats"), lambda: outbox_cycle_stats(
-        fetched, spark.read.parquet(run.path("requests")), log, reconciled, resolved).withColumn("duration_ms", _since(started)))
+        fetched, spark.read.parquet(run.path("requests")), results).withColumn("duration_ms", _since(started)))
     return result
 
 
@@ -228,8 +226,7 @@ def _swap(spark: SparkSession, staged: str, live_path: str) -> DataFrame:
     return spark.range(0)
 
 
-def outbox_cycle_stats(fetched: DataFrame, requests: DataFrame, log: DataFrame,
-                       reconciled: DataFrame | None = None, resolved: DataFrame | None = None) -> DataFrame:
+def outbox_cycle_stats(fetched: DataFrame, requests: DataFrame, results: DataFrame) -> DataFrame:
     """One row of run counters; fetched = skipped + rows_sent, and rows_sent splits by outcome.
 
     The three inputs are stacked and summed in one aggregation, so the row is
@@ -237,7 +234,7 @@ def outbox_cycle_stats(fetched: DataFrame, requests: DataFrame, log: DataFrame,
     """
     counters = ("requests", "rows_sent", "successes", "failures", "unresolved", "shadowed", "unfinished")
     zero = F.lit(0).cast("bigint")
-    sent = rs.outbox_run_stats(log, reconciled, resolved).select(F.lit(0).cast("bigint").alias("_f"), zero.alias("_b"),
+    sent = rs.outbox_run_stats(results).select(F.lit(0).cast("bigint").alias("_f"), zero.alias("_b"),
                                           *[F.col(c).cast("bigint").alias(c) for c in counters])
     stacked = (fetched.select(F.lit(1).cast("bigint").alias("_f"), zero.alias("_b"), *[zero.alias(c) for c in counters])
                .unionByName(requests.select(zero.alias("_f"), F.col("n_inputs").cast("bigint").alias("_b"),

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from syncweave import settings
 from syncweave.functions.columns import ts
-from syncweave.operators import attempts as at
 from syncweave.operators import batching as bt
 from syncweave.operators import mapping as mp
 from syncweave.operators import record_values as rv
@@ -26,12 +25,10 @@ UNANSWERED = "no answer"
 
 def settled_claims(claims: DataFrame, log: DataFrame) -> DataFrame:
     """(row_id, _failed, _error) of claimed rows that the log shows as answered since they were claimed."""
-    resolved = at.resolve_attempts(log)
-    outcomes = rs.shared_outcomes(log, rs.reconcile_responses(log), resolved)
+    outcomes = rs.row_outcomes(rs.request_results(log), shared=True)
     since = (outcomes.join(claims.select("row_id", "sync_attempted_at"), "row_id")
-             .join(resolved.select("request_id", "terminal_sent_at"), "request_id")
              .where("sync_attempted_at IS NULL OR terminal_sent_at >= sync_attempted_at"))
-    return rs.one_outcome_per_row(since.drop("terminal_sent_at", "sync_attempted_at"), resolved)
+    return rs.one_outcome_per_row(since)
 
 
 def without_later_values(payloads: DataFrame, outbox: DataFrame, maps: DataFrame, records: DataFrame) -> DataFrame:
@@ -66,8 +63,7 @@ def recover_claims(spark: SparkSession, outbox: DataFrame, log: DataFrame, maps:
         "row_id", "object_type", "last_changed_at", "target_key", "id_property", "delivered", "skip_reason")
     answers = deliver_in_waves(spark, lambda: bt.assemble_requests(bt.assign_batches(
         without_later_values(again, outbox, maps, records).drop("delivered", "_later"), run.batch_size)), destination, run)
-    resolved = at.resolve_attempts(answers)
-    answered = rs.one_outcome_per_row(rs.shared_outcomes(answers, rs.reconcile_responses(answers), resolved), resolved)
+    answered = rs.one_outcome_per_row(rs.row_outcomes(rs.request_results(answers), shared=True))
     sent = again.select("row_id").join(answered, "row_id", "left").select(
         "row_id", F.coalesce("_failed", F.lit(True)).alias("_failed"),
         F.when(F.col("_failed").isNull(), F.lit(UNANSWERED)).otherwise(F.col("_error")).alias("_error"))

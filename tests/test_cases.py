@@ -161,7 +161,7 @@ def test_failed_request_fails_every_row_and_merge_keeps_row_count(spark):
     outbox = spark.createDataFrame([outbox_row(f"r{i}", "{}", remote_id=str(i), status="IN_PROGRESS")
                                     for i in range(1, 5)] + [outbox_row("r1", "{}", remote_id="1",
                                                                         status="IN_PROGRESS")], OUTBOX_DDL)
-    merged = rs.merge_outcomes(outbox, rs.logged_outcomes(log), at.resolve_attempts(log), AS_OF)
+    merged = rs.merge_outcomes(outbox, rs.row_outcomes(rs.request_results(log)), AS_OF)
     rows = {r.row_id: r for r in merged.collect()}
     assert len(rows) == 4
     assert (rows["r1"].sync_status, rows["r1"].retry_count) == ("FAILED", 1)
