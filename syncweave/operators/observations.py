@@ -86,6 +86,24 @@ def emitted_transitions(observations: DataFrame, rules=DEFAULT_RULES) -> DataFra
     return _fired(taken_observations(observations), rules).drop("_step")
 
 
+def carried_readings(states: DataFrame) -> DataFrame:
+    """Tracked states as the first reading of each invoice, so that new readings go on from there."""
+    return states.select("id", "status", F.col("ahead_at").alias("observed_at"),
+                         F.lit("0001-01-01 00:00:00").cast("timestamp").alias("received_at"))
+
+
+def fired_transitions(taken: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """The listed transitions that taken readings fire, with their place in the chain as ``step``."""
+    return _fired(taken, rules).withColumnRenamed("_step", "step")
+
+
+def states_after(taken: DataFrame, fired: DataFrame) -> DataFrame:
+    """(id, status, ahead_at): where each invoice stands after its taken readings, and the latest time observed."""
+    first = taken.groupBy("id").agg(F.min(F.struct(*ORDER))["status"].alias("first_status"), F.max("observed_at").alias("ahead_at"))
+    last = fired.groupBy("id").agg(F.max_by("current_status", "step").alias("last_status"))
+    return first.join(last, "id", "left").select("id", F.coalesce("last_status", "first_status").alias("status"), "ahead_at")
+
+
 def state_rebuild_from_observations(observations: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """Each invoice's tracked status after its whole observation history."""
     taken = taken_observations(observations)

@@ -1,85 +1,71 @@
 """Invoice status observations as a stream of emitted transitions.
 
-State per invoice is its last accepted status and the latest observation time
-taken; each micro-batch's readings of an invoice are applied in
-(received_at, observed_at, status) order.  The first reading sets the state;
-only listed changes emit, once each, and move it.  Emitted rows are appended to
-a file sink whose commit log, with the query checkpoint, keeps a restart from
-emitting anything twice.
+Each invoice's last accepted status and the latest time observed are kept in a
+state table, dealt into buckets by invoice id.  A micro-batch puts the states of
+its invoices before their new readings and finds the transitions as the batch
+job does, with sorts and grouped minima, so an invoice with a million readings
+is spread over many tasks.  Results are staged in a folder named by the batch
+id; a replayed batch emits the same transitions again into the same place.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from syncweave.operators import observations as ov
 from syncweave.operators.transitions import DEFAULT_RULES
+from syncweave.plans.cycles import finished, once
 from syncweave.session import new_run_dir
 from syncweave.sources.streams import table_stream
+from syncweave.sources.tables import replace_partitions
 
+BUCKETS = 256
 EMITTED_SCHEMA = "id long, previous_status string, current_status string, transition string, observed_at timestamp"
-STATE_SCHEMA = "status string, ahead_ns long"
-
-
-def _advance(rules):
-    pairs = {(r.from_status, r.to_status): r.label for r in rules}
-
-    def advance(key, frames, state):
-        import pandas as pd
-
-        parts = [f for f in frames if len(f)]
-        status, ahead = (state.get if state.exists else (None, None))
-        out = []
-        if parts:
-            frame = pd.concat(parts, ignore_index=True).sort_values(
-                ["received_at", "observed_at", "status"], na_position="first", kind="mergesort")
-            for status_now, observed in zip(frame["status"], frame["observed_at"]):
-                if status_now is None or pd.isna(status_now):
-                    continue
-                at = int(pd.Timestamp(observed).value)
-                if ahead is not None and at < ahead:
-                    continue
-                ahead = at if ahead is None else max(ahead, at)
-                if status is None:
-                    status = status_now
-                    continue
-                label = pairs.get((status, status_now))
-                if label:
-                    out.append((key[0], status, status_now, label, observed))
-                    status = status_now
-            state.update((status, ahead))
-        yield pd.DataFrame(out, columns=["id", "previous_status", "current_status", "transition", "observed_at"])
-
-    return advance
-
-
-def emit_transitions(observations: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
-    """The streaming plan: observations grouped by invoice through the state function.
-
-    Readings without a status change nothing (they neither set, move nor age
-    the state), so they are dropped in the JVM before the shuffle.
-    """
-    return (observations.select("id", "status", "observed_at", "received_at")
-            .where(F.col("status").isNotNull())
-            .groupBy("id")
-            .applyInPandasWithState(_advance(rules), EMITTED_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+STATE_SCHEMA = "id long, status string, ahead_at timestamp, bucket int"
+
+
+def advance(spark: SparkSession, readings: DataFrame, batch_id: int, base: str, rules=DEFAULT_RULES) -> None:
+    """Emit the transitions that one micro-batch fires, then store the states it leaves."""
+    folder, states_path = f"{base}/batches/{batch_id}", base + "/states"
+    if finished(spark, folder + "/done"):
+        return
+    # Readings without a status neither set nor move a state.
+    readings = readings.select("id", "status", "observed_at", "received_at").where("status IS NOT NULL")
+    ids = once(spark, folder + "/ids", lambda: readings.select("id").distinct().withColumn(
+        "bucket", F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int")))
+    buckets = [r.bucket for r in ids.select("bucket").distinct().collect()]
+    stored = spark.read.schema(STATE_SCHEMA).parquet(states_path).where(F.col("bucket").isin(buckets))
+    taken = once(spark, folder + "/taken", lambda: ov.taken_observations(
+        readings.unionByName(ov.carried_readings(stored.join(ids.select("id"), "id", "left_semi")))))
+    fired = once(spark, folder + "/fired", lambda: ov.fired_transitions(taken, rules))
+    once(spark, f"{base}/emitted/batch_id={batch_id}", lambda: fired.drop("step"))
+    states = once(spark, folder + "/states", lambda: stored.join(ids.select("id"), "id", "left_anti").unionByName(
+        ov.states_after(taken, fired).join(ids, "id")).repartition("bucket"))
+    if not states.isEmpty():
+        replace_partitions(spark, folder + "/states", states_path, "bucket")
+    once(spark, folder + "/done", lambda: spark.range(0))
+
+
+def run_transition_stream(observations: DataFrame, base: str, rules=DEFAULT_RULES, available_now: bool = True):
+    """Start the stream, which keeps its transitions and states under ``base``; returns the query."""
+    spark = observations.sparkSession
+    once(spark, base + "/states", lambda: spark.createDataFrame([], STATE_SCHEMA))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        advance(spark, batch, batch_id, base, rules)
+
+    writer = observations.writeStream.foreachBatch(write).option("checkpointLocation", base + "/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
-def run_transition_stream(observations: DataFrame, sink_path: str, checkpoint_path: str,
-                          rules=DEFAULT_RULES, available_now: bool = True):
-    """Start the stream appending emitted transitions to ``sink_path``; returns the query."""
-    writer = (emit_transitions(observations, rules).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint_path).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(sink_path)
+def read_emitted(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.schema(EMITTED_SCHEMA).option("recursiveFileLookup", "true").parquet(base + "/emitted")
 
 
 def transition_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stream over a folder's observation table until caught up; returns the emitted rows."""
     run = new_run_dir(spark, "transition-stream")
-    query = run_transition_stream(table_stream(spark, folder, "status_observations"),
-                                  run + "/emitted", run + "/checkpoint")
-    query.awaitTermination()
-    return spark.read.schema(EMITTED_SCHEMA).parquet(run + "/emitted")
+    run_transition_stream(table_stream(spark, folder, "status_observations"), run).awaitTermination()
+    return read_emitted(spark, run)
