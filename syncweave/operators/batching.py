@@ -9,6 +9,10 @@ from syncweave import settings
 from syncweave.functions.ordinals import ordinal_within
 
 
+#: What numbering keeps of a payload row; parsed property bags are left behind.
+NUMBERED_COLUMNS = ["row_id", "object_type", "last_changed_at", "target_key", "id_property", "payload"]
+
+
 def assign_batches(payloads: DataFrame, batch_size: int = settings.BATCH_SIZE,
                    bounded: bool = False) -> DataFrame:
     """Number each type's unskipped payloads by (last_changed_at, row_id) and cut them.
@@ -18,7 +22,7 @@ def assign_batches(payloads: DataFrame, batch_size: int = settings.BATCH_SIZE,
     rows is still numbered by many tasks.  ``bounded`` says the caller has
     capped the input (a run's row limit), so a plain window is cheaper.
     """
-    sendable = payloads.where(F.col("skip_reason").isNull())
+    sendable = payloads.where(F.col("skip_reason").isNull()).select(*(c for c in NUMBERED_COLUMNS if c in payloads.columns))
     if bounded:
         order = Window.partitionBy("object_type").orderBy("last_changed_at", "row_id")
         numbered = sendable.withColumn("_n", F.row_number().over(order) - 1)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -49,6 +50,14 @@ def once(spark: SparkSession, path: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def instant(spark: SparkSession, path: str, as_of: datetime | Callable[[], datetime]) -> datetime:
+    """``as_of``, or what it returns when it is a clock: asked once and kept at ``path`` for a restart."""
+    if isinstance(as_of, datetime):
+        return as_of
+    told = once(spark, path, lambda: spark.createDataFrame([(as_of().isoformat(),)], "as_of string"))
+    return datetime.fromisoformat(told.first()["as_of"])
+
+
 def _since(started: float) -> Column:
     """Milliseconds that a run has taken so far; one that was restarted counts from its restart."""
     return F.lit(round(1000 * (time.monotonic() - started))).cast("bigint")

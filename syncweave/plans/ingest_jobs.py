@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from syncweave.operators import ingest as ig
+from syncweave.plans.cycles import finished, once
 from syncweave.session import new_run_dir
 from syncweave.sources.tables import Tables, read_outbox, write_outbox, write_table
 
+LOG = logging.getLogger(__name__)
+
 
-def append_changes(spark: SparkSession, feed: DataFrame, outbox: DataFrame, outbox_path: str,
-                   quarantine_path: str) -> DataFrame:
+def append_changes(feed: DataFrame, outbox: DataFrame, outbox_path: str, quarantine_path: str) -> DataFrame:
     """Quarantine rejected feed rows, then append accepted ones to the outbox at ``outbox_path``.
 
     The append is partitioned by change_date and clustered by object type and
-    status.  Returns the appended rows as written.
+    status.  Returns the appended rows as written.  A rerun quarantines only what
+    the quarantine doesn't hold yet.
     """
-    write_table(ig.quarantined(feed), quarantine_path, mode="append")
+    spark, rejected = feed.sparkSession, ig.quarantined(feed)
+    if finished(spark, quarantine_path):
+        rejected = rejected.exceptAll(spark.read.schema(rejected.schema).parquet(quarantine_path))
+    write_table(rejected, quarantine_path, mode="append")
     rows = ig.change_ingest(feed, outbox)
     write_outbox(rows, outbox_path, mode="append")
     return rows
@@ -26,7 +34,9 @@ def change_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Admit the change feed into a new outbox partition set; returns the appended rows."""
     t = Tables(spark, folder)
     run = new_run_dir(spark, "change-ingest")
-    append_changes(spark, t.change_feed, t.change_rows, run + "/outbox", run + "/quarantine")
+    append_changes(t.change_feed, t.change_rows, run + "/outbox", run + "/quarantine")
+    counts = once(spark, run + "/counts", lambda: ig.ingest_counts(t.change_feed)).first()
+    LOG.info("change feed: %s", counts.asDict())
     return read_outbox(spark, run + "/outbox")
 
 

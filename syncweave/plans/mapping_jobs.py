@@ -49,7 +49,8 @@ def build_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
-    batched = bt.assign_batches(_payloads(Tables(spark, folder)))
+    rows = _payloads(Tables(spark, folder)).select("row_id", "object_type", "last_changed_at", "skip_reason")
+    batched = bt.assign_batches(rows)
     return batched.select("row_id", "object_type", "batch_no", "seq")
 
 

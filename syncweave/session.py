@@ -17,8 +17,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "syncweave",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session with UTC time and adaptive execution on."""
+                  shuffle_partitions: int | None = None, work_folder: str | None = None) -> SparkSession:
+    """Create or reuse a session with UTC time and adaptive execution on.
+
+    ``work_folder`` is the shared folder for intermediate tables.  Spark takes it
+    only when a session starts, as ``spark.checkpoint.dir``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -29,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "syncweave",
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if work_folder:
+        builder = builder.config("spark.checkpoint.dir", work_folder)
     return builder.getOrCreate()
 
 
@@ -51,10 +57,8 @@ def work_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", sc.master or ""):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    folder = tempfile.mkdtemp(prefix="syncweave-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="syncweave-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

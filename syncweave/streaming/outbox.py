@@ -9,22 +9,26 @@ batch neither appends, claims nor sends twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from syncweave import settings
 from syncweave.operators import outbox as ob
-from syncweave.plans.cycles import OutboxRun, TableDestination, finished, once, outbox_cycle
+from syncweave.plans.cycles import OutboxRun, TableDestination, finished, instant, once, outbox_cycle
 from syncweave.session import new_run_dir
 from syncweave.sources.streams import table_stream
 from syncweave.sources.tables import OUTBOX_COLUMNS, Tables, read_outbox, write_outbox
 
 
 def run_outbox_stream(spark: SparkSession, changes: DataFrame, maps: DataFrame, destination, live_path: str,
-                      base: str, checkpoint_path: str, as_of: datetime = settings.DEFAULT_AS_OF,
+                      base: str, checkpoint_path: str, as_of: datetime | Callable[[], datetime] = settings.DEFAULT_AS_OF,
                       available_now: bool = True, **run_options):
-    """Start the stream; every micro-batch grows the live outbox and runs one cycle on it."""
+    """Start the stream; every micro-batch grows the live outbox and runs one cycle on it.
+
+    A long-running stream passes a clock as ``as_of``, so that the lookback window moves with each micro-batch.
+    """
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{base}/batch_id={batch_id}"
@@ -38,7 +42,7 @@ def run_outbox_stream(spark: SparkSession, changes: DataFrame, maps: DataFrame,
             write_outbox(arrived, staged, mode="overwrite")
             write_outbox(read_outbox(spark, staged), live_path, mode="append")
             once(spark, folder + "/appended", lambda: spark.range(0))
-        run = OutboxRun(run_dir=folder + "/cycle", as_of=as_of, run_id=f"stream-{batch_id}", **run_options)
+        run = OutboxRun(run_dir=folder + "/cycle", as_of=instant(spark, folder + "/as_of", as_of), run_id=f"stream-{batch_id}", **run_options)
         outbox_cycle(spark, read_outbox(spark, live_path), maps, destination, run, live_path)
         once(spark, folder + "/done", lambda: spark.range(0))
 

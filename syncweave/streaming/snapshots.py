@@ -10,12 +10,13 @@ state, and the cycle's restartable steps send nothing twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from syncweave import settings
-from syncweave.plans.cycles import TableDestination, TransitionRun, finished, once, transition_cycle
+from syncweave.plans.cycles import TableDestination, TransitionRun, finished, instant, once, transition_cycle
 from syncweave.session import new_run_dir
 from syncweave.sources.streams import table_stream
 from syncweave.sources.tables import STATE_COLUMNS, Tables
@@ -65,8 +66,11 @@ def read_current_state(spark: SparkSession, base: str, initial_state: DataFrame)
 
 def run_snapshot_stream(spark: SparkSession, snapshots: DataFrame, initial_state: DataFrame, records: DataFrame,
                         stages: DataFrame, destination, base: str, checkpoint_path: str,
-                        as_of: datetime = settings.DEFAULT_AS_OF, available_now: bool = True):
-    """Start the stream; every micro-batch runs one transition cycle on the state left before it."""
+                        as_of: datetime | Callable[[], datetime] = settings.DEFAULT_AS_OF, available_now: bool = True):
+    """Start the stream; every micro-batch runs one transition cycle on the state left before it.
+
+    ``as_of`` may be a clock, which every micro-batch asks once.
+    """
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{base}/batch_id={batch_id}"
@@ -75,7 +79,7 @@ def run_snapshot_stream(spark: SparkSession, snapshots: DataFrame, initial_state
         start = once(spark, folder + "/start", lambda: spark.createDataFrame(
             [(current_state_path(spark, base, batch_id),)], "state_path string")).first()["state_path"]
         state = (spark.read.parquet(start) if start else initial_state).select(*STATE_COLUMNS)
-        run = TransitionRun(run_dir=folder + "/cycle", as_of=as_of, run_id=f"snapshot-{batch_id}")
+        run = TransitionRun(run_dir=folder + "/cycle", as_of=instant(spark, folder + "/as_of", as_of), run_id=f"snapshot-{batch_id}")
         transition_cycle(spark, batch, state, records, stages, destination, run)
         left = run.path("state") if finished(spark, run.path("state")) else start
         once(spark, folder + "/end", lambda: spark.createDataFrame([(left,)], "state_path string"))

@@ -9,10 +9,6 @@ from syncweave.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", app_name="syncweave-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="syncweave-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -147,17 +147,21 @@ def test_dead_letter_move_loses_no_row(spark, data_dir, folder_name, scratch):
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 def test_ingesting_the_same_feed_twice_appends_nothing(spark, data_dir, folder_name, scratch):
+    from syncweave.operators.ingest import ingest_counts
     from syncweave.plans.ingest_jobs import append_changes
     from syncweave.sources.tables import read_outbox, write_outbox
 
     t = Tables(spark, f"{data_dir}/{folder_name}")
     path = f"{scratch}/outbox"
     write_outbox(ob.distinct_rows(t.change_rows), path)
-    first = append_changes(spark, t.change_feed, read_outbox(spark, path), path, f"{scratch}/q1")
+    first = append_changes(t.change_feed, read_outbox(spark, path), path, f"{scratch}/quarantine")
     n_first = first.count()
     after_first = read_outbox(spark, path).count()
-    second = append_changes(spark, t.change_feed, read_outbox(spark, path), path, f"{scratch}/q2")
-    assert second.count() == 0
+    rejected = spark.read.parquet(f"{scratch}/quarantine").count()
+    counts = ingest_counts(t.change_feed).first()
+    assert rejected == counts.rejected and counts.accepted + counts.rejected + counts.collapsed == t.change_feed.count()
+    second = append_changes(t.change_feed, read_outbox(spark, path), path, f"{scratch}/quarantine")
+    assert second.count() == 0 and spark.read.parquet(f"{scratch}/quarantine").count() == rejected
     assert read_outbox(spark, path).count() == after_first == ob.distinct_rows(t.change_rows).count() + n_first
 
 

@@ -1,6 +1,8 @@
 """Runs that stop midway and are started again: nothing that was answered is sent a second time."""
 
 import os
+import subprocess
+import sys
 import tempfile
 from datetime import timedelta
 
@@ -8,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncweave import settings
-from syncweave.plans.cycles import SenderDestination, TransitionRun, transition_cycle
+from syncweave.plans.cycles import SenderDestination, TransitionRun, instant, transition_cycle
 from syncweave.plans.live_outbox import create_live_outbox, run_live_cycle
 from syncweave.sources.leases import InUse
 from syncweave.sources.tables import Tables
@@ -82,3 +84,24 @@ def test_a_restarted_transition_run_sends_no_applied_update(spark, data_dir, scr
     assert len(bodies) == len(set(bodies)) and unknown.body not in bodies
     assert len(bodies) == requests.count() - requests.where(F.col("sent_ids")[0] == update.target_id).where(F.col("body") == unknown.body).count()
     assert {r.last_sync_status for r in after.where(F.col("id") == unknown.entity_id).collect()} == {"SUCCESS"}
+
+
+def test_a_local_session_needs_no_work_folder(data_dir):
+    """In a process of its own, without Spark's default settings."""
+    code = """
+import sys
+from syncweave.plans.cycles import outbox_cycle_job
+from syncweave.session import build_session
+spark = build_session("local[2]", shuffle_partitions=2)
+assert not spark.conf.get("spark.checkpoint.dir", None)
+print("rows", outbox_cycle_job(spark, sys.argv[1]).count())
+"""
+    settings_free = os.environ | {"SPARK_CONF_DIR": tempfile.mkdtemp(prefix="syncweave-conf-"), "PYTHONPATH": os.pathsep.join(sys.path)}
+    told = subprocess.run([sys.executable, "-c", code, f"{data_dir}/sf0.001"], env=settings_free, capture_output=True, text=True, timeout=300)
+    assert "rows" in told.stdout, told.stderr[-2000:]
+
+
+def test_a_clock_is_asked_once_per_batch(spark, scratch):
+    times = iter([AS_OF, AS_OF + timedelta(hours=1)])
+    assert instant(spark, f"{scratch}/first", lambda: next(times)) == instant(spark, f"{scratch}/first", lambda: next(times)) == AS_OF
+    assert instant(spark, f"{scratch}/second", lambda: next(times)) == AS_OF + timedelta(hours=1)
