@@ -35,18 +35,33 @@ class WordTokens:
     """Token ids of texts, word by word.
 
     The vocabulary never joins characters across white space, so a word's ids
-    don't depend on its neighbours.  New words are encoded together, with a
-    special token between them; the ids of recent words are remembered.
+    don't depend on its neighbours, nor do those of a run of letters before a
+    comma or full stop.  New words of letters go straight to the tokenizer's
+    model; others are encoded together, with a special token between them.  The
+    ids of recent words are remembered.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.marks = {mark: np.array(self.encode(mark.decode()), dtype="<u4").tobytes() for mark in (b",", b".")} | {b"": b""}
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+        """Remember the ids of new words, which are in small letters unless they hold a special token."""
+        others = set()
+        for word in words:
+            stem = word[:-1] if word[-1:] in self.marks else word
+            if stem.isalpha() and stem.islower():
+                ids = self.known.get(stem) or np.array(
+                    [t.id for t in self.tokenizer.model.tokenize(stem.decode())], dtype="<u4").tobytes()
+                self.known[word] = ids + self.marks[word[len(stem):]]
+            else:
+                others.add(word)
+        if others:
+            self.encode_together(others)
+
+    def encode_together(self, words: set[bytes]) -> None:
         plain = [w for w in words if b"<|" not in w]
         ids = np.array(self.encode(BREAK.join(w.decode() for w in plain)), dtype="<u4")
         ends = np.append(np.flatnonzero(ids == BREAK_ID), len(ids))
