@@ -28,10 +28,13 @@ LAST = np.iinfo(np.int64).max
 
 
 def group_count(docs: DataFrame, text_col: str) -> int:
-    """How many groups keep each near ``GROUP_BYTES`` of text, and all tasks busy."""
+    """How many groups keep each near ``GROUP_BYTES`` of text, and all cores busy.
+
+    Up to one block goes from every key range to every group, so there are no
+    more of them than the text needs.
+    """
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(total // GROUP_BYTES + 1, 2 * tasks)
+    return max(total // GROUP_BYTES + 1, 2 * docs.sparkSession.sparkContext.defaultParallelism)
 
 
 def doc_ids(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -53,7 +56,7 @@ def unsqueeze(block: bytes, kind: type) -> np.ndarray:
 
 
 def grouped_texts(docs: DataFrame, groups: int) -> DataFrame:
-    """The documents (doc_id, text) as compressed blocks per group, which move at about half the size."""
+    """The documents (doc_id, text and any others) as compressed blocks per group, which move at about half the size."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd")
