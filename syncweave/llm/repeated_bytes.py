@@ -20,13 +20,15 @@ are sorted only where a repeat can begin or end:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from syncweave.llm import holders
 from syncweave.llm.intervals import intervals
@@ -131,17 +133,32 @@ def sampled_splitters(texts: DataFrame, groups: int) -> np.ndarray:
     return found[np.arange(1, groups) * len(found) // groups]
 
 
-def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def whole_characters(gone: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The removed bytes, and with them the rest of every character that was cut."""
+    starts = np.flatnonzero((text & 0xC0) != 0x80)
+    if not len(starts) or starts[0]:
+        starts = np.concatenate([[0], starts])
+    return np.repeat(np.logical_or.reduceat(gone, starts), np.diff(np.append(starts, len(text)))) if len(text) else gone
+
+
+def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: Sequence[str] = (),
+                          cut_characters: bool = True) -> DataFrame:
     """Return each document's remaining bytes and the byte intervals that were removed.
 
     A byte is removed if it lies in a 50-byte string that also starts in a
     document with a smaller id; strings are judged on the input texts.  ``kept``
     may split a character at a cut.  A null text is empty; shorter texts lose
     nothing; rows that repeat an id don't count as earlier than each other; a row
-    without an id counts as the last document.  Other columns are ignored.
+    without an id counts as the last document.  Without ``cut_characters``, ``kept``
+    also loses the rest of split characters, and only that.  The columns in
+    ``carry`` come back as the fields of ``carried``, without a join; others are
+    ignored.
     """
     groups = holders.group_count(docs, text_col)
-    chosen = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].cast("string").alias("text"))
+    whole = docs.select(docs[id_col].cast("bigint").alias("doc_id"), docs[text_col].cast("string").alias("text"),
+                        *([F.struct(*(docs[c] for c in carry)).alias("carried")] if carry else []))
+    chosen = whole.select("doc_id", "text")
+    schema = StructType([*docs.sparkSession.createDataFrame([], RESULT).schema, *whole.schema.fields[2:]])
     unit_ranges = holders.even_splitters(groups) & HIGH
     suffix_ranges = sampled_splitters(chosen, groups)
 
@@ -173,7 +190,8 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     def cut(texts: pa.Table, told: pa.Table) -> pa.Table:
         known = holders.told_pairs(told)
-        return pa.concat_tables([as_result([]), *(cut_piece(p, known) for p in holders.stored_texts(texts))])
+        done = [cut_piece(p, known) for p in holders.stored_texts(texts)]
+        return pa.concat_tables(done) if done else to_arrow_schema(schema).empty_table()
 
     def cut_piece(texts: pa.Table, known: np.ndarray) -> pa.Table:
         own, raw = holders.doc_ids(texts["doc_id"]), utf8(texts["text"])
@@ -191,15 +209,17 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
             np.add.at(steps, at + MATCH_BYTES, -1)
         gone, start, rows = np.cumsum(steps) > 0, 0, []
         for doc, text in zip(texts["doc_id"].to_pylist(), raw):
-            mask = gone[start:start + len(text)]
-            rows.append((doc, np.frombuffer(text, np.uint8)[~mask].tobytes(), len(text), intervals(mask)))
+            mask, data = gone[start:start + len(text)], np.frombuffer(text, np.uint8)
+            left = ~(mask if cut_characters else whole_characters(mask, data))
+            rows.append((doc, data[left].tobytes(), len(text), intervals(mask)))
             start += len(text) + 1
-        return as_result(rows)
+        result = as_result(rows)
+        return result.append_column("carried", texts["carried"]) if carry else result
 
-    parted = holders.grouped_texts(chosen, groups)
+    parted = holders.grouped_texts(whole, groups)
     told = holders.answers(chosen.mapInArrow(units, holders.BLOCK_SCHEMA), groups, open_units)
     told = holders.answers(parted.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(suffixes, holders.BLOCK_SCHEMA), groups)
-    return parted.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(cut, RESULT)
+    return parted.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(cut, schema)
 
 
 def as_result(rows: list[tuple]) -> pa.Table:

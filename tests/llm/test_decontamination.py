@@ -67,3 +67,29 @@ def test_pipeline_judges_rows_without_an_id_or_with_a_repeated_one_by_their_own_
         docs = stage(spark, docs, scratch)
     got = sorted(((r.doc_id or 0, r.text) for r in docs.collect()))
     assert got == sorted([(0, good[0]), (7, good[1]), (7, good[2]), (8, good[3]), (9, good[4]), (1, good[5] + " end")])
+
+
+def test_stages_keep_columns_with_working_names_and_odd_characters(spark):
+    passage = prose(50, 30)
+    texts = {1: f"{prose(51, 60)} � {passage}", 2: f"{prose(52, 60)} �", 3: f"{prose(53, 60)}é{passage}中", 4: passage}
+    rows = [(i, t, len(t), "s", 7, "k", 1.5) for i, t in texts.items()]
+    docs = spark.createDataFrame([*rows, (None, *rows[1][1:])],
+                                 "doc_id bigint, text string, n_chars bigint, source string, row_key int, kept string, carried double")
+    stages = dict(corpus_pipeline.STAGES)
+    cut = stages["repeated passages"](spark, docs, "")
+    got = {r.doc_id: r for r in cut.collect()}
+    assert got[1].text == texts[1] and got[2].text == texts[2]
+    assert got[3].text.startswith(prose(53, 60)) and passage not in got[3].text and "�" not in got[3].text
+    assert 4 not in got and None not in got and all((r.row_key, r.kept, r.carried, r.n_chars) == (7, "k", 1.5, len(r.text)) for r in got.values())
+    assert len(cut.columns) == len(docs.columns) + 1
+    kept = stages["quality rules"](spark, docs.where("doc_id < 4 OR doc_id IS NULL"), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 2, 3, None}  # rows with one row_key are judged each by their own text
+
+
+def test_short_texts_alone_and_empty_tables_pass_all_stages(spark, scratch):
+    schema = "doc_id bigint, text string, source string, n_chars bigint"
+    spark.createDataFrame([(1, "words for a benchmark item that nobody has")], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for rows in ([], [(1, None, None, None)], [(1, "", "s", 0)], [(1, "two words", "s", 9)]):
+        docs = spark.createDataFrame(rows, schema).coalesce(1)
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            assert stage(spark, docs, scratch).count() <= len(rows)
