@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -22,7 +22,8 @@ from syncweave.llm.words import pieces
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))", re.S)
+    # a quote opens a value only behind an equals sign; elsewhere it is a character like any other
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+>|[^>]*(?:>|\Z))", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements whose content is not text of the page.
 SILENT = {"script", "style", "template", "noscript", "iframe", "svg", "textarea", "object", "math"}
@@ -52,16 +53,11 @@ class Element:
     outer: Element | None = None
     article: Element | None = None
     frame: float = 0.0
+    #: The header of an article that the element stands in.
+    header: Element | None = None
     text: int = 0
     title: bool = False
 
-    def around(self) -> Iterator[Element]:
-        """The element and all that it stands in."""
-        at: Element | None = self
-        while at:
-            yield at
-            at = at.outer
-
 
 @dataclass
 class Block:
@@ -78,7 +74,7 @@ class Block:
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, each with the element it stands in."""
-    open_elements = [Element("", 0)]
+    open_elements, open_names = [Element("", 0)], Counter()
     found = [Block(open_elements[0])]
     at = order = links = 0
     while at < len(page):
@@ -99,23 +95,42 @@ def blocks(page: str) -> list[Block]:
             found[-1].runs.append(" ")
         elif name and (name not in INLINE):
             if closing:
-                depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].name == name), None)
-                if depth:
-                    del open_elements[depth:]
+                while open_names[name]:
+                    closed = open_elements.pop().name
+                    open_names[closed] -= 1
+                    if closed == name:
+                        break
             elif name not in VOID:
                 if name in ("p", "li") and open_elements[-1].name == name:
                     open_elements.pop()  # its end tag may be left out
+                    open_names[name] -= 1
                 outer, order = open_elements[-1], order + 1
                 names = {w for m in NAMES.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
                 names &= FRAME_NAMES if name not in ("html", "body") else set()
                 frame = FRAMED if name in FRAME or names - WEAK_NAMES else NAMED if names else 0.0
-                open_elements.append(Element(name, order, outer, outer.article, frame))
+                if name == "h1" and outer.header:
+                    outer = outer.header.outer  # an article's title is part of it, unlike the rest of its header
+                open_elements.append(Element(name, order, outer, outer.article, frame, outer.header))
+                open_names[name] += 1
+                if outer.article and not outer.header and (name == "header" or "header" in names):
+                    open_elements[-1].header = open_elements[-1]
                 if name in ARTICLE:
                     open_elements[-1].article = open_elements[-1]
             found.append(Block(open_elements[-1]))
     return [b for b in found if b.text()]
 
 
+def elements(found: list[Block]) -> list[Element]:
+    """The elements that the blocks stand in, outer ones first."""
+    seen: dict[int, Element] = {}
+    for block in found:
+        at: Element | None = block.element
+        while at and at.order not in seen:
+            seen[at.order] = at
+            at = at.outer
+    return [seen[order] for order in sorted(seen)]
+
+
 def costs(found: list[Block]) -> list[tuple[float, float]]:
     """What it costs to call each block boilerplate, and to call it content.
 
@@ -125,11 +140,18 @@ def costs(found: list[Block]) -> list[tuple[float, float]]:
     """
     plain = [max(0, b.size() - b.linked) for b in found]
     for block, size in zip(found, plain):
-        for element in block.element.around():
-            element.text += size
-            element.title |= block.element.name == "h1"
+        block.element.text += size
+        block.element.title |= block.element.name == "h1"
+    nested = elements(found)
+    for element in reversed(nested):
+        if element.outer:
+            element.outer.text += element.text
+            element.outer.title |= element.title
     total, titled = sum(plain), any(b.element.name == "h1" for b in found)
-    frames = [max(0.0 if 2 * e.text > total and e.title == titled else e.frame for e in b.element.around()) for b in found]
+    for element in nested:  # from here on, frame is the strongest one around an element
+        own = 0.0 if 2 * element.text > total and element.title == titled else element.frame
+        element.frame = max(own, element.outer.frame if element.outer else 0.0)
+    frames = [b.element.frame for b in found]
     texts: dict[int, int] = {}
     for block, size, frame in zip(found, plain, frames):
         if frame < FRAMED:

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -178,3 +179,26 @@ the Free Software Foundation, either version 3 of the License, or
     assert named("Licensed under the MIT License.\nLicensed under CC BY 4.0.") == [(0, "MIT"), (1, "CC-BY-4.0")]
     for other in ("the ISC License", "the BSD 2-Clause License", "CC BY 3.0", "the Apache License, Version 1.1"):
         assert named(f"Licensed under {other}.") == [(0, "unknown")]
+
+
+def test_quotes_open_only_behind_an_equals_sign():
+    line = "A paragraph of running text without links that goes on for a while, as the text of articles does, and then ends."
+    page = f"<p data-x=it's>{line}</p><p>Don't stop. {line}</p><p title=\"a > b's\" lang = 'e>n'>{line}</p>"
+    assert extract(page) == f"{line}\nDon't stop. {line}\n{line}"
+
+
+def test_an_article_keeps_its_title_but_not_the_rest_of_its_header():
+    line = "A paragraph of running text without links that goes on for a while, as the text of articles does, and then ends. "
+    page = ("<header><h2>Site</h2></header><article><header class=top><div><h1>Own title</h1></div><p>By A. Writer</p></header>"
+            f"<p>{line * 3}</p></article>")
+    assert extract(page) == f"Own title\n{(line * 3).strip()}"
+
+
+def test_time_grows_in_proportion_to_nested_elements():
+    def seconds(depth):
+        page = "".join(f"<div>text {i}</i>" for i in range(depth)) + "</section>" * depth
+        start = time.process_time()
+        extract(page)
+        return time.process_time() - start
+
+    assert seconds(16_000) < 10 * max(seconds(4_000), 0.05)
