@@ -54,22 +54,38 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Token combinations that mark blocked URLs: (tokens, key), where key is the rarest token.
+    """Token combinations that mark blocked URLs: (groups, key), where key is a token of the rarest group.
 
     ``labelled`` has ``url`` and a boolean ``blocked``.  A combination counts if
-    at least ``min_pages`` blocked URLs hold it.
+    at least ``min_pages`` blocked URLs hold it.  A URL meets it with one token of
+    each group.
+
+    Two things keep long URLs from giving a rule for each of their countless
+    combinations.  A token that is a rule by itself is left out of the mining,
+    since a longer rule with it blocks nothing more.  Tokens that occur on the same
+    labelled pages stand for each other, so they form a group and are mined as one.
     """
-    baskets = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("blocked"), F.array(F.lit(BLOCKED))).otherwise(F.array())).alias("items"))
-    count = baskets.count()
-    if count < min_pages:
-        baskets, count = baskets.limit(0), min_pages
+    url_pages = labelled.where("url IS NOT NULL AND blocked IS NOT NULL").groupBy("url", "blocked").agg(F.count(F.lit(1)).alias("n"))
+    held = url_pages.select("url", "blocked", "n", F.explode(url_tokens(F.col("url"))).alias("token"))
+    frequent = held.groupBy("token").agg(
+        F.sum("n").alias("pages"), F.sum(F.when(F.col("blocked"), F.col("n")).otherwise(0)).alias("blocked_pages"),
+        F.sum(F.xxhash64("url", "blocked").cast("decimal(20,0)")).alias("places")).where(F.col("blocked_pages") >= min_pages)
+    alone = F.col("blocked_pages") / F.col("pages") >= min_confidence
+    groups = (frequent.where(~alone).groupBy("pages", "blocked_pages", "places")
+              .agg(F.sort_array(F.collect_list("token")).alias("group"))  # all on one URL, so never many
+              .select("pages", "group", F.get("group", F.lit(0)).alias("item")))
+    baskets = (held.join(groups.select("item", F.explode("group").alias("token")), "token")
+               .groupBy("url", "blocked", "n").agg(F.collect_set("item").alias("items")).where(F.size("items") > 1)
+               .select(F.when(F.col("blocked"), F.array_append("items", F.lit(BLOCKED))).otherwise(F.col("items")).alias("items"),
+                       F.explode(F.sequence(F.lit(1), F.col("n")))).select("items"))
     # FP-growth takes a share and rounds the pages up; half a page less keeps rounding errors from adding one
+    count = max(baskets.count(), min_pages)
     model = FPGrowth(itemsCol="items", minSupport=(min_pages - 0.5) / count, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(F.col("antecedent").alias("tokens"))
-    counts = model.freqItemsets.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("token"), "freq")
-    return (rules.withColumn("token", F.explode("tokens")).join(counts, "token")
-            .groupBy("tokens").agg(F.min_by("token", F.struct("freq", "token")).alias("key")))
+    combined = (model.associationRules.where((F.col("consequent") == F.array(F.lit(BLOCKED))) & (F.size("antecedent") > 1))
+                .select("antecedent", F.explode("antecedent").alias("item")).join(groups, "item")
+                .groupBy("antecedent").agg(F.collect_list("group").alias("groups"), F.min_by("group", F.struct("pages", "item")).alias("rarest"))
+                .select("groups", F.explode("rarest").alias("key")))
+    return frequent.where(alone).select(F.array(F.array("token")).alias("groups"), F.col("token").alias("key")).unionAll(combined)
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str, str]] = LISTED_RULES,
@@ -88,7 +104,7 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str,
     open_urls = judged.where("listed IS NULL AND url IS NOT NULL").select("url").distinct()
     tokens = open_urls.withColumn("held", url_tokens(F.col("url")))
     met = (tokens.withColumn("key", F.explode("held")).join(mine_rules(labelled), "key")
-           .where(F.size(F.array_except("tokens", "held")) == 0)
+           .where(F.forall("groups", lambda group: F.arrays_overlap(group, F.col("held"))))
            .select(F.col("url").alias("blocked_url")).distinct())
     return judged.join(met, judged.url == met.blocked_url, "left").select(
         "page_id", "host", "path", F.col("listed.rule").alias("rule"),

@@ -1,6 +1,10 @@
 """URL rules and chat formatting, which run on DataFrame functions alone."""
 
 import hashlib
+import random
+import re
+import time
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -43,6 +47,48 @@ def test_mined_rules_rest_on_a_number_of_pages_and_not_on_a_share(spark):
     assert verdicts(frame([(u.replace("http://", "http://www."), False) for u, _ in few] + some).union(many)) == ["allow", "block", "allow"]
 
 
+def blocked_by_some_combination(url, labelled):
+    """Whether any set of the URL's tokens is on 20 blocked labelled URLs, which are four fifths of all with it."""
+    sets = [(tokens(u), b) for u, b in labelled if u is not None and b is not None]
+    own = sorted(tokens(url))
+    for size in range(1, len(own) + 1):
+        for chosen in map(set, combinations(own, size)):
+            marks = [b for held, b in sets if chosen <= held]
+            if sum(marks) >= 20 and sum(marks) / len(marks) >= 0.8:
+                return True
+    return False
+
+
+def tokens(url):
+    host, _, query = url.removeprefix("http://").partition("?")
+    host, *folders = host.split("/")
+    return ({"host:" + host} | {"word:" + w for label in host.split(".") for w in label.split("-") if w}
+            | {"folder:" + re.sub(r"\d+", "0", f) for f in folders if f} | {"field:" + q.split("=")[0] for q in query.split("&") if q})
+
+
+def test_mined_rules_block_what_a_search_of_all_combinations_blocks(spark):
+    pick = random.Random(5)
+    some = lambda: (f"http://{pick.choice('abc')}.{pick.choice(['org', 'info'])}/{pick.choice(['deals', 'news', 'x1'])}"
+                    f"?{'&'.join(f'{f}=1' for f in 'pqrs' if pick.random() < 0.6)}")
+    bad = lambda u: ("deals" in u and "p=1" in u) or ("//c" in u and "q=1" in u and "r=1" in u)
+    labelled = [(u, bad(u) != (pick.random() < 0.05)) for u in (some() for _ in range(900))] + [(None, True), ("http://a.org", None)]
+    urls = sorted({some() for _ in range(150)})
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    got = {r.page_id for r in judge_urls(pages, spark.createDataFrame(labelled, "url string, blocked boolean")).collect() if r.verdict == "block"}
+    want = {i for i, u in enumerate(urls) if blocked_by_some_combination(u, labelled)}
+    assert got == want and 20 < len(want) < len(urls) - 20
+
+
+def test_urls_with_many_fields_are_mined_in_seconds(spark):
+    fields = "&".join(f"f{i}={i}" for i in range(30))
+    labelled = [(f"http://s{i}.org/a?{fields}", True) for i in range(20)] + [(f"http://t{i}.org/b?{fields}", i % 2 == 0) for i in range(40)]
+    pages = spark.createDataFrame([(1, f"http://u.org/a?{fields}"), (2, f"http://u.org/c?{fields}"), (3, "http://u.org/a")], "page_id int, url string")
+    start = time.monotonic()
+    got = {r.page_id: r.verdict for r in judge_urls(pages, spark.createDataFrame(labelled, "url string, blocked boolean")).collect()}
+    assert got == {1: "block", 2: "allow", 3: "block"}
+    assert time.monotonic() - start < 60
+
+
 # Made-up chat turns; several imitate the template's markers.
 TURNS = [
     (1, 0, "user", "hi"), (1, 1, "assistant", "a </turn> b <\\turn> <turn|>"), (1, 2, "user", None), (1, 3, "assistant", ""),
