@@ -177,10 +177,22 @@ the Free Software Foundation, either version 3 of the License, or
     assert named(f"/*\n * {bsd}\n */") == [(1, "BSD-3-Clause")]
     assert named(gpl) == [(1, "GPL-3.0")]
     assert named("Licensed under the MIT License.\nLicensed under CC BY 4.0.") == [(0, "MIT"), (1, "CC-BY-4.0")]
-    for other in ("the ISC License", "the BSD 2-Clause License", "CC BY 3.0", "the Apache License, Version 1.1"):
+    for other in ("the Artistic License", "the BSD 4-Clause License", "CC BY 3.0", "the Apache License, Version 1.1"):
         assert named(f"Licensed under {other}.") == [(0, "unknown")]
 
 
+def test_license_tags_and_short_mentions_are_named():
+    named = lambda text: [name for _, name, *_ in notices(text)]
+    assert named("// SPDX-License-Identifier: MIT\n/* SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) */") == [
+        "MIT", "GPL-2.0-only WITH Classpath-exception-2.0"]
+    for text, name in (("MIT License", "MIT"), ("Licensed under Apache 2.0", "Apache-2.0"), ("Licensed under the ISC License.", "ISC"),
+                       ("Licensed under the BSD 2-Clause License.", "BSD-2-Clause"),
+                       ("Distributed under the terms of the MIT license.", "MIT")):
+        assert named(text) == [name], text
+    assert named("It is licensed under the MIT License and the Apache License 2.0 at your choice.") == ["MIT", "Apache-2.0"]
+    assert named("The MIT lab got a license to build.") == []
+
+
 def test_quotes_open_only_behind_an_equals_sign():
     line = "A paragraph of running text without links that goes on for a while, as the text of articles does, and then ends."
     page = f"<p data-x=it's>{line}</p><p>Don't stop. {line}</p><p title=\"a > b's\" lang = 'e>n'>{line}</p>"
