@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from syncweave.sources.tables import read_table
+from syncweave.sources.tables import read_table, table_path
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
@@ -19,6 +19,18 @@ def folder_stream(spark: SparkSession, folder: str, schema, glob: str | None = N
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One table of a folder read as a stream, with the schema of its stored files."""
-    schema = read_table(spark, folder, name).schema
+    """One table of a folder read as a stream, with the schema of its stored files.
+
+    A table is one file or a folder of files.  A stream reads folders only, so a
+    single file is picked by its name from the folder it lies in.
+    """
+    schema, path = read_table(spark, folder, name).schema, table_path(folder, name)
+    if is_folder(spark, path):
+        return folder_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     return folder_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
