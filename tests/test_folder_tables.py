@@ -1,9 +1,9 @@
 """Streams over tables that are stored as a folder of several files."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from syncweave.sources.tables import OUTBOX_SCHEMA
-from syncweave.streaming import outbox
+from syncweave.streaming import outbox, request_rate
 
 START = datetime(2026, 4, 14, 23, 55, tzinfo=timezone.utc)
 
@@ -22,3 +22,10 @@ def test_an_outbox_in_several_files_is_delivered(spark, scratch):
           "target_id string, object_type string, properties map<string,string>, updated_at timestamp")
     got = {r.row_id: r.sync_status for r in outbox.outbox_stream(spark, scratch).collect()}
     assert got == {f"r{i}": "SUCCESS" if i < 5 else "FAILED" for i in range(6)}
+
+
+def test_calls_of_a_log_in_several_files_are_counted(spark, scratch):
+    calls = [(f"q{i}", 1, START + timedelta(seconds=20 * i), 429 if i == 0 else 200) for i in range(6)]
+    store(spark, scratch, "send_attempts", calls + calls[:2], "request_id string, attempt int, sent_at timestamp, http_status int")
+    got = sorted((r.calls, r.rate_limited) for r in request_rate.request_rate_stream(spark, scratch).collect())
+    assert got == [(3, 0), (3, 1)]
