@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta, timezone
 
 from syncweave.sources.tables import OUTBOX_SCHEMA
-from syncweave.streaming import outbox, request_rate
+from syncweave.streaming import outbox, request_rate, transitions
 
 START = datetime(2026, 4, 14, 23, 55, tzinfo=timezone.utc)
 
@@ -29,3 +29,10 @@ def test_calls_of_a_log_in_several_files_are_counted(spark, scratch):
     store(spark, scratch, "send_attempts", calls + calls[:2], "request_id string, attempt int, sent_at timestamp, http_status int")
     got = sorted((r.calls, r.rate_limited) for r in request_rate.request_rate_stream(spark, scratch).collect())
     assert got == [(3, 0), (3, 1)]
+
+
+def test_readings_in_several_files_emit_their_transitions(spark, scratch):
+    readings = [(i, status, START + timedelta(minutes=m), START + timedelta(minutes=m)) for i in range(4) for m, status in enumerate(("QO", "WO", "IN"))]
+    store(spark, scratch, "status_observations", readings, "id long, status string, observed_at timestamp, received_at timestamp")
+    got = sorted((r.id, r.transition) for r in transitions.transition_stream(spark, scratch).collect())
+    assert got == [(i, t) for i in range(4) for t in ("QO_TO_WO", "WO_TO_IN")]
