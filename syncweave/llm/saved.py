@@ -2,13 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from syncweave.session import saved
 
-from syncweave.session import new_run_dir
-
-
-def saved(frame: DataFrame, label: str) -> DataFrame:
-    """Write a step's rows once and read them back, so that later steps and lost tasks don't repeat it."""
-    path = new_run_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+__all__ = ["saved"]

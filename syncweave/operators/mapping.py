@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncweave import settings
-from syncweave.functions.columns import with_identity
+from syncweave.functions.columns import with_identity, with_value
 from syncweave.functions.json_values import (
     delivery_value, is_json_null, json_object, raw_texts, value_kind, value_text,
 )
@@ -62,7 +62,7 @@ def mapping_by_type(maps: DataFrame, validate: bool = True) -> DataFrame:
 
 def with_bag(rows: DataFrame) -> DataFrame:
     """Add ``bag``, the parsed ``map<string, variant>`` of ``properties`` (null if unusable)."""
-    return rows.withColumn("bag", json_object(F.col("properties")))
+    return with_value(rows, "bag", json_object(F.col("properties")))
 
 
 def with_mapped(rows: DataFrame, folded: DataFrame) -> DataFrame:
@@ -72,9 +72,10 @@ def with_mapped(rows: DataFrame, folded: DataFrame) -> DataFrame:
     ``delivered`` their delivery form.  Rows of an object type without a
     mapping get empty maps; unusable bags stay null.
     """
-    joined = rows.join(folded, "object_type", "left").withColumn("_raw", raw_texts(F.col("properties")))
     m = F.coalesce(F.col("mapping"), F.create_map().cast("map<string,string>"))
-    kept = F.map_filter(F.col("bag"), lambda k, v: F.map_contains_key(m, k) & ~is_json_null(v))
+    joined = with_value(rows.join(folded, "object_type", "left"), "_raw", raw_texts(F.col("properties")))
+    joined = with_value(joined, "_kept", F.map_filter("bag", lambda k, v: F.map_contains_key(m, k) & ~is_json_null(v)))
+    kept = F.col("_kept")
 
     def rename(c):
         return F.transform_keys(c, lambda k, v: F.element_at(m, k))
@@ -85,7 +86,7 @@ def with_mapped(rows: DataFrame, folded: DataFrame) -> DataFrame:
     return (joined.withColumn("mapped", rename(kept))
             .withColumn("texts", rename(texts))
             .withColumn("delivered", rename(delivered))
-            .drop("mapping", "_raw"))
+            .drop("mapping", "_raw", "_kept"))
 
 
 def outbox_scan(outbox: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from syncweave.functions.json_values import json_text_kind, same_json
 from syncweave.operators.mapping import payload_frame
 from syncweave.operators.outbox import distinct_rows
 from syncweave.operators.targets import record_index
+from syncweave.session import saved
 
 PROPERTY = ["object_type", "target_key", "_idp", "dest_key"]
 
@@ -45,7 +46,8 @@ def latest_writes(outbox: DataFrame, maps: DataFrame, records: DataFrame, as_of:
     if not also_shared:
         named = named.where(~((F.col("object_type") == "deals") & F.col("dest_key").isin(*settings.SHARED_DEAL_PROPERTIES)))
     good = F.when(~F.col("write.waiting") & ~F.col("write.bad"), F.col("write"))
-    latest = named.groupBy(*PROPERTY).agg(F.max("write").alias("latest"), F.max(good).alias("good"))
+    # Read several times below: by the record lookup, for the identities that it wants, and by its join.
+    latest = saved(named.groupBy(*PROPERTY).agg(F.max("write").alias("latest"), F.max(good).alias("good")), "latest-writes")
     matches = record_index(records, latest.withColumn("id_property", F.when(F.col("_idp") != "", F.col("_idp"))))
     return (latest.join(matches.where("record_id IS NOT NULL"), PROPERTY[:3])
             .groupBy("object_type", "record_id", "dest_key").agg(F.max("latest").alias("latest"), F.max("good").alias("good")))
@@ -67,7 +69,7 @@ def drifted_values(writes: DataFrame, records: DataFrame) -> DataFrame:
 
 def undone_values(writes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Properties last written by a bad delivery: those to put back, with the good value, and those without one."""
-    spoilt = writes.where("latest.bad")
+    spoilt = saved(writes.where("latest.bad"), "spoilt-values")
     back = (spoilt.where("good IS NOT NULL").where(~same_json(F.col("good.original"), F.col("latest.original")))
             .select("object_type", "record_id", "dest_key", "good.original"))
     return back, spoilt.where("good IS NULL").select("object_type", "record_id", "dest_key", "latest.original")
