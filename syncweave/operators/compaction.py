@@ -28,14 +28,13 @@ def folded_changes(outbox: DataFrame, maps: DataFrame, as_of: datetime = setting
 
     ``kept_row_id`` is the record's latest waiting row, which takes
     ``properties``: each key's latest waiting value, unless a later delivery has
-    set that key.  Both are null where no mapped key is left.  Only the records
-    that have waiting rows are read in full, and values are reduced before they
-    are exchanged, so a record with very many changes fills no task.
+    set that key.  Both are null where no mapped key is left.  Changes are reduced
+    to one value per record and key before they are exchanged, so a record with
+    very many changes fills no task.
     """
     waiting = F.coalesce(eligible(as_of, None), F.lit(False))
     rows = with_record_key(distinct_rows(outbox.where(waiting | (F.col("sync_status") == "SUCCESS")))).withColumn("waits", waiting)
-    wanted = rows.where("waits").select(*RECORD).distinct()
-    usable = payload_frame(rows.join(wanted, RECORD, "left_semi"), maps).where("skip_reason IS NULL")
+    usable = payload_frame(rows, maps).where("skip_reason IS NULL")
     value = F.struct(*ORDER, F.to_json("value").alias("json"))
     keys = (usable.select(*RECORD, *ORDER, "waits", F.explode("bag").alias("key", "value")).where(~is_json_null(F.col("value")))
             .groupBy(*RECORD, "key").agg(F.max(F.when(F.col("waits"), value)).alias("new"),

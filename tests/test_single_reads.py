@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-from syncweave.operators import record_values
+from syncweave.operators import compaction, record_values
 from syncweave.sources.tables import OUTBOX_SCHEMA
 
 START = datetime(2026, 4, 12, 12, tzinfo=timezone.utc)
@@ -26,3 +26,11 @@ def test_latest_writes_are_worked_out_once(spark):
     writes = record_values.latest_writes(*tables(spark))
     assert "parse_json" not in plan(writes)
     assert [(r.record_id, r.latest.row_id, r.good.row_id) for r in writes.collect()] == [("1", "r3", "r1")]
+
+
+def test_changes_are_not_dealt_by_record_before_they_are_reduced(spark):
+    outbox, maps, _ = tables(spark)
+    folded = compaction.folded_changes(outbox, maps)
+    assert "LeftSemi" not in plan(folded)
+    assert {(r.row_id, r.kept_row_id, r.new_properties) for r in folded.collect()} == {
+        ("r2", "r3", None), ("r3", "r3", '{"wh_email":"3@b.example"}')}
