@@ -2,7 +2,8 @@
 
 from datetime import datetime, timezone
 
-from syncweave.operators import compaction, record_values
+from syncweave.operators import compaction, record_values, responses
+from syncweave.operators.delivery import LOG_SCHEMA
 from syncweave.sources.tables import OUTBOX_SCHEMA
 
 START = datetime(2026, 4, 12, 12, tzinfo=timezone.utc)
@@ -34,3 +35,11 @@ def test_changes_are_not_dealt_by_record_before_they_are_reduced(spark):
     assert "LeftSemi" not in plan(folded)
     assert {(r.row_id, r.kept_row_id, r.new_properties) for r in folded.collect()} == {
         ("r2", "r3", None), ("r3", "r3", '{"wh_email":"3@b.example"}')}
+
+
+def test_a_response_is_parsed_once_per_request(spark):
+    # A call and its answer are made up for the test.
+    log = spark.createDataFrame([("q", "run", "contacts", 1, START, 200, None, None, ["a", "b"], ["1", "2"], '{"results": [{"id": "1"}, {"id": "2"}]}')], LOG_SCHEMA)
+    outcomes = responses.row_outcomes(responses.request_results(log))
+    assert plan(outcomes).count("from_json") == 1
+    assert {(r.row_id, r.failed) for r in outcomes.collect()} == {("a", False), ("b", False)}
