@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,27 +43,29 @@ def deliver_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).select(*dv.LOG_COLUMNS)
 
 
-def drain_backlog(spark: SparkSession, live_path: str, maps: DataFrame, destination, base: str,
-                  max_rows: int | None = None, **run_options) -> DataFrame:
-    """Repeat outbox cycles on the live outbox at ``live_path``, window off, until no row is eligible.
+def drain_backlog(spark: SparkSession, outbox: DataFrame, maps: DataFrame, destination, base: str,
+                  max_rows: int | None = None, as_of: datetime = AS_OF, **run_options) -> DataFrame:
+    """Repeat outbox cycles, window off, until no row is eligible; returns the outbox written to ``<base>/outbox``.
 
     By default a cycle takes the whole backlog (no per-run row limit), so the
     number of cycles is bounded by the retry limit, not by the backlog size.
     Every cycle moves each fetched row out of eligibility (claimed, delivered,
-    or one retry closer to exhaustion), so the loop ends.  Each cycle rewrites
-    only the partitions it touched.
+    or one retry closer to exhaustion), so the loop ends.  A cycle is given only
+    the rows that are still eligible; all others are written once, at the end.
     """
+    waits = F.coalesce(ob.eligible(as_of, None), F.lit(False))
+    closed, waiting = ob.distinct_rows(outbox.where(~waits)).select(*OUTBOX_COLUMNS), outbox.where(waits)
     for n in count():
         run = OutboxRun(run_dir=f"{base}/cycle-{n:04d}", window_minutes=None, run_id=f"backfill-{n:04d}",
-                        max_rows=max_rows, **run_options)
-        after = outbox_cycle(spark, read_outbox(spark, live_path), maps, destination, run, live_path)
+                        max_rows=max_rows, as_of=as_of, **run_options)
+        after = outbox_cycle(spark, waiting, maps, destination, run)
         if after is None:
-            return read_outbox(spark, live_path).select(*OUTBOX_COLUMNS)
+            write_outbox(closed, base + "/outbox", mode="overwrite")
+            return read_outbox(spark, base + "/outbox").select(*OUTBOX_COLUMNS)
+        closed, waiting = closed.unionByName(after.where(~waits)), after.where(waits)
 
 
 def outbox_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Drain a copy of a folder's whole outbox backlog into its records table; returns the final outbox."""
+    """Drain a folder's whole outbox backlog into its records table; returns the final outbox, a table of its own."""
     t = Tables(spark, folder)
-    base = new_run_dir(spark, "outbox-backfill")
-    write_outbox(ob.distinct_rows(t.change_rows), base + "/outbox")
-    return drain_backlog(spark, base + "/outbox", t.property_maps, TableDestination(t.crm_records), base)
+    return drain_backlog(spark, t.change_rows, t.property_maps, TableDestination(t.crm_records), new_run_dir(spark, "outbox-backfill"))
