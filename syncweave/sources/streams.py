@@ -21,13 +21,13 @@ def folder_stream(spark: SparkSession, folder: str, schema, glob: str | None = N
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One table of a folder read as a stream, with the schema of its stored files.
 
-    A table is one file or a folder of files.  A stream reads folders only, so a
-    single file is picked by its name from the folder it lies in.
+    A table is one file or a folder of files.  A stream takes a single file only by
+    a pattern, which matches just that file, whatever lies beside it.
     """
     schema, path = read_table(spark, folder, name).schema, table_path(folder, name)
-    if is_folder(spark, path):
-        return folder_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
-    return folder_stream(spark, folder, schema, f"{name}.parquet", max_files_per_trigger)
+    if not is_folder(spark, path):
+        path = table_path(folder, f"{{{name}}}")
+    return folder_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
