@@ -55,3 +55,10 @@ def test_readings_in_several_files_emit_their_transitions(spark, scratch):
     store(spark, scratch, "status_observations", readings, "id long, status string, observed_at timestamp, received_at timestamp")
     got = sorted((r.id, r.transition) for r in transitions.transition_stream(spark, scratch).collect())
     assert got == [(i, t) for i in range(4) for t in ("QO_TO_WO", "WO_TO_IN")]
+
+
+def test_readings_in_one_file_beside_a_partitioned_table_emit_their_transitions(spark, scratch):
+    readings = [(i, status, START + timedelta(minutes=m), START + timedelta(minutes=m)) for i in range(4) for m, status in enumerate(("QO", "WO", "IN"))]
+    folder = store_as_file(spark, scratch, "status_observations", readings, "id long, status string, observed_at timestamp, received_at timestamp")
+    got = sorted((r.id, r.transition) for r in transitions.transition_stream(spark, folder).collect())
+    assert got == [(i, t) for i in range(4) for t in ("QO_TO_WO", "WO_TO_IN")]
